@@ -29,16 +29,23 @@ def on_time_overall(purchase_orders: DataFrame) -> DataFrame:
     return _on_time_counts(purchase_orders).select("total_pos", "on_time_pos", "on_time_rate_pct")
 
 
-def on_time_by_category(purchase_orders: DataFrame, categories: DataFrame) -> DataFrame:
-    """On-time rate per material category beside the category's target."""
-    counts = _on_time_counts(purchase_orders.filter(F.col("cat_id").isNotNull()), "cat_id")
+def on_time_by_category_from_counts(counts: DataFrame, categories: DataFrame) -> DataFrame:
+    """Category rows from per-cat_id total_pos, on_time_pos and on_time_rate_pct."""
     return counts.join(F.broadcast(categories), "cat_id").select(
-        "cat_id", F.col("name").alias("material_category"), "total_pos", "on_time_pos",
+        "cat_id", F.col("name").alias("material_category"),
+        F.col("total_pos").cast("long").alias("total_pos"),
+        F.col("on_time_pos").cast("long").alias("on_time_pos"),
         "on_time_rate_pct",
         (F.col("on_time_target") * F.lit(100)).cast(T.DecimalType(4, 1)).alias("paper_target_pct"),
     )
 
 
+def on_time_by_category(purchase_orders: DataFrame, categories: DataFrame) -> DataFrame:
+    """On-time rate per material category beside the category's target."""
+    counts = _on_time_counts(purchase_orders.filter(F.col("cat_id").isNotNull()), "cat_id")
+    return on_time_by_category_from_counts(counts, categories)
+
+
 def on_time_by_project(purchase_orders: DataFrame, projects: DataFrame) -> DataFrame:
     """On-time rate per project site, grouped by id so same-named sites stay apart."""
     counts = _on_time_counts(purchase_orders.filter(F.col("project_id").isNotNull()), "project_id")
@@ -64,14 +71,19 @@ def lead_time_by_category(purchase_orders: DataFrame, categories: DataFrame) ->
     )
 
 
+def monthly_po_activity_from_sums(sums: DataFrame) -> DataFrame:
+    """Month rows from per-month pos_raised and total_value_inr."""
+    return sums.select(
+        "month", F.col("pos_raised").cast("long").alias("pos_raised"),
+        F.col("total_value_inr").cast(T.DecimalType(38, 2)).alias("total_value_inr"),
+        lakhs(F.col("total_value_inr")).alias("value_lakhs"))
+
+
 def monthly_po_activity(purchase_orders: DataFrame) -> DataFrame:
     """Orders raised and their value per calendar month of the order date."""
-    return (
+    return monthly_po_activity_from_sums(
         purchase_orders.groupBy(F.date_format("order_date", MONTH).alias("month"))
-        .agg(F.count(F.lit(1)).alias("pos_raised"),
-             F.sum("total_value_inr").cast(T.DecimalType(38, 2)).alias("total_value_inr"))
-        .withColumn("value_lakhs", lakhs(F.col("total_value_inr")))
-    )
+        .agg(F.count(F.lit(1)).alias("pos_raised"), F.sum("total_value_inr").alias("total_value_inr")))
 
 
 def monthly_kpi_trend(purchase_orders: DataFrame) -> DataFrame:

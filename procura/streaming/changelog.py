@@ -1,0 +1,146 @@
+"""Per-order stateful operators that turn raw feeds into changelogs.
+
+Both run with ``applyInPandasWithState`` keyed by po_id: Spark groups each
+micro-batch by order, hands one order's new rows to the function, and keeps the
+returned state in its checkpointed state store. Only the few rows of one order
+are in Python at a time; everything before and after is built-in Spark.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import sys
+from decimal import Decimal
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupStateTimeout
+
+from procura.operators.derive import ORDER_FEED_COLUMNS
+from procura.schemas import RAW_SCHEMAS
+
+# The functions below run in Python workers; ship them by value so executors
+# need no installed copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+ORDER_FIELDS = [f for f in RAW_SCHEMAS["po_feed"].fields if f.name in ORDER_FEED_COLUMNS]
+ORDER_VERSION = T.StructType([f for f in ORDER_FIELDS if f.name != "po_id"])
+ORDER_CHANGE = T.StructType(
+    [T.StructField("po_id", T.StringType())] + ORDER_VERSION.fields
+    + [T.StructField("sign", T.IntegerType())])
+
+COUNT_VERSION = T.StructType([
+    T.StructField("count_id", T.LongType()), T.StructField("counted_us", T.LongType()),
+    T.StructField("system_qty", T.LongType()), T.StructField("issued_qty", T.LongType())])
+RECEIPT_STATE = T.StructType(ORDER_VERSION.fields + COUNT_VERSION.fields)
+RECEIPT_CHANGE = T.StructType([T.StructField("po_id", T.StringType())] + RECEIPT_STATE.fields)
+
+
+def _python_value(v, dtype: T.DataType):
+    """A pandas cell as the plain Python value Spark expects for `dtype` (None for nulls)."""
+    if v is None or (not isinstance(v, (str, Decimal, dt.date)) and pd.isna(v)):
+        return None
+    if isinstance(dtype, (T.LongType, T.IntegerType)):
+        return int(v)
+    if isinstance(dtype, T.DateType) and isinstance(v, pd.Timestamp):
+        return v.date()
+    if isinstance(dtype, T.DecimalType) and not isinstance(v, Decimal):
+        return Decimal(str(v))
+    return v
+
+
+def _row(pdf: pd.DataFrame, i: int, schema: T.StructType) -> tuple:
+    """Row `i` of `pdf` as a tuple of Python values in the order of `schema`."""
+    values = pdf.to_numpy(dtype=object)[i]
+    positions = pdf.columns.get_indexer(schema.fieldNames())
+    return tuple(_python_value(values[p], f.dataType) for p, f in zip(positions, schema.fields))
+
+
+def _frame(rows: list[tuple], schema: T.StructType) -> pd.DataFrame:
+    """Output rows as one object block (much cheaper to build than typed columns)."""
+    block = np.empty((len(rows), len(schema.fields)), dtype=object)
+    for n, r in enumerate(rows):
+        block[n] = r
+    return pd.DataFrame(block, columns=schema.fieldNames(), copy=False)
+
+
+def _order_versions(key, batches, state):
+    """Emit (-old, +new) when a newer version of the order arrives; nothing otherwise."""
+    newest, newest_seq = None, None
+    for pdf in batches:
+        if len(pdf) == 0:
+            continue
+        seqs = pdf["feed_seq"].to_numpy()
+        i = int(seqs.argmax())
+        if newest_seq is None or int(seqs[i]) > newest_seq:
+            newest, newest_seq = _row(pdf, i, ORDER_VERSION), int(seqs[i])
+    if newest is None:
+        return
+    old = state.get if state.exists else None
+    if old is not None and old[0] >= newest_seq:
+        return  # a repeated row or a stale version that arrived late
+    rows = [(key[0], *newest, 1)]
+    if old is not None:
+        rows.insert(0, (key[0], *old, -1))
+    state.update(newest)
+    yield _frame(rows, ORDER_CHANGE)
+
+
+def order_changes(feed: DataFrame) -> DataFrame:
+    """Changelog of current order versions from a stream of po_feed rows.
+
+    Each row carries a sign: +1 for a version that became current, -1 for the
+    version it replaced. Summing signed contributions gives exact aggregates
+    over current versions only.
+    """
+    return feed.select(*ORDER_FEED_COLUMNS).groupBy("po_id").applyInPandasWithState(
+        _order_versions, ORDER_CHANGE, ORDER_VERSION, "append", GroupStateTimeout.NoTimeout)
+
+
+def _receipt_inputs(key, batches, state):
+    """Track the current order version and current stock count of one order.
+
+    Emits the combined row whenever either changes; the receipt it implies
+    (or its absence) replaces whatever was derived before.
+    """
+    n_order = len(ORDER_VERSION.fields)
+    old = state.get if state.exists else (None,) * len(RECEIPT_STATE.fields)
+    order, count = tuple(old[:n_order]), tuple(old[n_order:])
+    changed = False
+    for pdf in batches:
+        orders = pdf[pdf["kind"] == "order"]
+        if len(orders):
+            seqs = orders["feed_seq"].to_numpy()
+            i = int(seqs.argmax())
+            if order[0] is None or int(seqs[i]) > order[0]:
+                order, changed = _row(orders, i, ORDER_VERSION), True
+        counts = pdf[(pdf["kind"] == "count") & pdf["issued_qty"].notna()]
+        if len(counts):
+            ranked = counts.sort_values(["counted_us", "count_id"])
+            latest = _row(ranked, len(ranked) - 1, COUNT_VERSION)
+            # Newer means a later count, then a larger count_id.
+            if count[0] is None or (latest[1], latest[0]) > (count[1], count[0]):
+                count, changed = latest, True
+    if not changed:
+        return
+    state.update(order + count)
+    yield _frame([(key[0], *order, *count)], RECEIPT_CHANGE)
+
+
+def receipt_changes(feed: DataFrame, stock_counts: DataFrame) -> DataFrame:
+    """Changelog of (current order version, current count) per order, from two streams."""
+    order_cols = [f.name for f in ORDER_VERSION.fields]
+    count_cols = [f.name for f in COUNT_VERSION.fields]
+    orders = feed.select(
+        "po_id", F.lit("order").alias("kind"), *order_cols,
+        *[F.lit(None).cast(COUNT_VERSION[c].dataType).alias(c) for c in count_cols])
+    counts = stock_counts.select(
+        "po_id", F.lit("count").alias("kind"),
+        *[F.lit(None).cast(ORDER_VERSION[c].dataType).alias(c) for c in order_cols],
+        "count_id", F.unix_micros("counted_at").alias("counted_us"), "system_qty", "issued_qty")
+    return orders.unionByName(counts).groupBy("po_id").applyInPandasWithState(
+        _receipt_inputs, RECEIPT_CHANGE, RECEIPT_STATE, "append", GroupStateTimeout.NoTimeout)
