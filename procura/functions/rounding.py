@@ -85,27 +85,30 @@ def mean_of(total: Column, count: Column, places: int, *, total_scale: int = 0,
 # independent SQL engine (DuckDB) in tests.
 
 def sql_round_ratio(numer: str, denom: str, places: int, *, numer_scale: int = 0,
-                    denom_scale: int = 0, precision: int = 38) -> str:
-    n = f"CAST(({numer}) * {10**numer_scale} AS HUGEINT)"
-    d = f"CAST(({denom}) * {10**denom_scale} AS HUGEINT)"
+                    denom_scale: int = 0, precision: int = 38, dialect: str = "duckdb") -> str:
+    """SQL text of round_ratio; `dialect` is "duckdb" or "spark"."""
+    integer = "HUGEINT" if dialect == "duckdb" else "DECIMAL(38,0)"
+    n = f"CAST(({numer}) * {10**numer_scale} AS {integer})"
+    d = f"CAST(({denom}) * {10**denom_scale} AS {integer})"
     shift = places + denom_scale - numer_scale
     if shift >= 0:
         top, bottom = f"(2 * abs({n}) * {10**shift} + abs({d}))", f"(2 * abs({d}))"
     else:
         top = f"(2 * abs({n}) + abs({d}) * {10**(-shift)})"
         bottom = f"(2 * abs({d}) * {10**(-shift)})"
-    q = f"({top} // NULLIF({bottom}, 0))"
+    div = "//" if dialect == "duckdb" else "div"
+    q = f"({top} {div} NULLIF({bottom}, 0))"
     signed = f"(CASE WHEN sign({n}) * sign({d}) < 0 THEN -{q} ELSE {q} END)"
     unit = format(Decimal(1).scaleb(-places), "f")
     return f"CAST(CAST({signed} AS DECIMAL(30,0)) * {unit} AS DECIMAL({precision},{places}))"
 
 
-def sql_pct(part: str, whole: str, places: int = 1, precision: int = 4) -> str:
-    return sql_round_ratio(f"100 * ({part})", whole, places, precision=precision)
+def sql_pct(part: str, whole: str, places: int = 1, precision: int = 4, dialect: str = "duckdb") -> str:
+    return sql_round_ratio(f"100 * ({part})", whole, places, precision=precision, dialect=dialect)
 
 
-def sql_lakhs(inr: str) -> str:
-    return sql_round_ratio(inr, "100000", 2, numer_scale=2)
+def sql_lakhs(inr: str, dialect: str = "duckdb") -> str:
+    return sql_round_ratio(inr, "100000", 2, numer_scale=2, dialect=dialect)
 
 
 def sql_half_even_div(numer: str, denom: str) -> str:
