@@ -19,11 +19,18 @@ from procura.operators.extracts import (
     delivery_status,
 )
 from procura.operators.inventory import INVENTORY_ACCURACY_BY_CATEGORY_SQL
-from procura.operators.planning import LEAD_TIME_BY_CATEGORY_SQL, ON_TIME_BY_CATEGORY_SQL
+from procura.operators.planning import (
+    LEAD_TIME_BY_CATEGORY_SQL,
+    ON_TIME_BY_CATEGORY_SQL,
+    lead_time_from_sums,
+    on_time_by_category_from_counts,
+)
 from procura.operators.pricing import (
     AVERAGE_CATEGORY_SAVING_SQL,
     BENCHMARK_SAVINGS_SQL,
     PRICE_SPREAD_BY_CATEGORY_SQL,
+    benchmark_savings_from_sums,
+    price_spread_from_stats,
 )
 
 
@@ -96,13 +103,18 @@ def stock_health_matrix(inventory_flow: DataFrame) -> DataFrame:
         *[F.count_if(F.col("stock_health") == label).alias(name) for label, name in bands])
 
 
-def category_performance(categories: DataFrame, on_time: DataFrame, lead_time: DataFrame,
-                         accuracy: DataFrame, spread: DataFrame, savings: DataFrame) -> DataFrame:
+def category_performance(categories: DataFrame, order_sums: DataFrame, accuracy: DataFrame,
+                         price_stats: DataFrame) -> DataFrame:
     """One row per category combining delivery, lead time, accuracy and saving measures.
 
-    Each input is already one row per category, so these joins are between
-    tiny frames.
+    Inputs are one aggregate over orders (planning.category_order_sums), one
+    over receipts (inventory_accuracy_by_category) and one over quotes
+    (pricing.category_price_stats); all joins are between rows per category.
     """
+    on_time = on_time_by_category_from_counts(order_sums, categories)
+    lead_time = lead_time_from_sums(order_sums, categories)
+    spread = price_spread_from_stats(price_stats, categories)
+    savings = benchmark_savings_from_sums(order_sums, price_stats, categories)
     return (
         categories.select("cat_id", F.col("name").alias("material_category"))
         .join(on_time.select("cat_id", "total_pos", "on_time_rate_pct"), "cat_id", "left")

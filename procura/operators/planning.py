@@ -29,6 +29,24 @@ def on_time_overall(purchase_orders: DataFrame) -> DataFrame:
     return _on_time_counts(purchase_orders).select("total_pos", "on_time_pos", "on_time_rate_pct")
 
 
+def category_order_sums(purchase_orders: DataFrame) -> DataFrame:
+    """One aggregate over orders with every per-category order measure.
+
+    On-time counts, lead-time sums and spend come from a single pass, so the
+    reports combining them read the orders once.
+    """
+    return purchase_orders.filter(F.col("cat_id").isNotNull()).groupBy("cat_id").agg(
+        F.count(F.lit(1)).alias("total_pos"),
+        F.coalesce(F.sum("on_time"), F.lit(0)).cast("long").alias("on_time_pos"),
+        F.sum(F.datediff("promised_date", "order_date")).alias("_promised"),
+        F.count("actual_date").alias("_received"),
+        F.sum(F.datediff("actual_date", "order_date")).alias("_actual"),
+        F.sum(F.datediff("actual_date", "promised_date")).alias("_delay"),
+        F.sum("quantity").alias("_qty"),
+        F.sum("total_value_inr").alias("_spend"),
+    ).withColumn("on_time_rate_pct", pct(F.col("on_time_pos"), F.col("total_pos")))
+
+
 def on_time_by_category_from_counts(counts: DataFrame, categories: DataFrame) -> DataFrame:
     """Category rows from per-cat_id total_pos, on_time_pos and on_time_rate_pct."""
     return counts.join(F.broadcast(categories), "cat_id").select(
@@ -54,23 +72,21 @@ def on_time_by_project(purchase_orders: DataFrame, projects: DataFrame) -> DataF
         "on_time_rate_pct")
 
 
-def lead_time_by_category(purchase_orders: DataFrame, categories: DataFrame) -> DataFrame:
-    """Mean promised and actual lead times and mean delay (negative when early) per category."""
-    promised = F.datediff("promised_date", "order_date")
-    actual = F.datediff("actual_date", "order_date")
-    delay = F.datediff("actual_date", "promised_date")
-    sums = purchase_orders.filter(F.col("cat_id").isNotNull()).groupBy("cat_id").agg(
-        F.count(F.lit(1)).alias("_n"), F.sum(promised).alias("_promised"),
-        F.count("actual_date").alias("_received"), F.sum(actual).alias("_actual"),
-        F.sum(delay).alias("_delay"))
+def lead_time_from_sums(sums: DataFrame, categories: DataFrame) -> DataFrame:
+    """Category lead-time rows from category_order_sums."""
     return sums.join(F.broadcast(categories), "cat_id").select(
         "cat_id", F.col("name").alias("material_category"),
-        mean_of(F.col("_promised"), F.col("_n"), 1, precision=10).alias("avg_promised_lead_days"),
+        mean_of(F.col("_promised"), F.col("total_pos"), 1, precision=10).alias("avg_promised_lead_days"),
         mean_of(F.col("_actual"), F.col("_received"), 1, precision=10).alias("avg_actual_lead_days"),
         mean_of(F.col("_delay"), F.col("_received"), 1, precision=10).alias("avg_delay_days"),
     )
 
 
+def lead_time_by_category(purchase_orders: DataFrame, categories: DataFrame) -> DataFrame:
+    """Mean promised and actual lead times and mean delay (negative when early) per category."""
+    return lead_time_from_sums(category_order_sums(purchase_orders), categories)
+
+
 def monthly_po_activity_from_sums(sums: DataFrame) -> DataFrame:
     """Month rows from per-month pos_raised and total_value_inr."""
     return sums.select(

@@ -72,6 +72,26 @@ def vendor_quote_summary(quotes: DataFrame, vendors: DataFrame, categories: Data
     )
 
 
+def benchmark_savings_from_sums(order_sums: DataFrame, price_stats: DataFrame,
+                                categories: DataFrame) -> DataFrame:
+    """Benchmark savings from per-category order sums (_qty, _spend) and quote price stats."""
+    s, c = F.col("price_sum"), F.col("price_count")
+    qs = F.col("_qty").cast(T.DecimalType(38, 0)) * s
+    return (
+        order_sums.select("cat_id", "_qty", "_spend")
+        .join(price_stats.select("cat_id", "price_sum", "price_count"), "cat_id")
+        .join(F.broadcast(categories), "cat_id")
+        .select(
+            "cat_id", F.col("name").alias("material_category"),
+            mean_of(s, c, 2, total_scale=2, precision=18).alias("avg_market_price"),
+            F.col("_spend").cast(T.DecimalType(38, 2)).alias("actual_spend_inr"),
+            round_ratio(qs, c, 2, numer_scale=2).alias("would_have_spent_inr"),
+            round_ratio(F.lit(100) * (qs - c * F.col("_spend")), qs, 1,
+                        numer_scale=2, denom_scale=2, precision=10).alias("cost_saving_pct"),
+        )
+    )
+
+
 def benchmark_savings(purchase_orders: DataFrame, quotes: DataFrame,
                       categories: DataFrame) -> DataFrame:
     """Actual order spend per category against the same quantities at the mean quote.
@@ -83,20 +103,7 @@ def benchmark_savings(purchase_orders: DataFrame, quotes: DataFrame,
     """
     orders = purchase_orders.groupBy("cat_id").agg(
         F.sum("quantity").alias("_qty"), F.sum("total_value_inr").alias("_spend"))
-    prices = _priced(quotes).groupBy("cat_id").agg(
-        F.sum("quoted_price_inr").alias("_s"), F.count(F.lit(1)).alias("_c"))
-    qs = F.col("_qty").cast(T.DecimalType(38, 0)) * F.col("_s")
-    return (
-        orders.join(prices, "cat_id").join(F.broadcast(categories), "cat_id")
-        .select(
-            "cat_id", F.col("name").alias("material_category"),
-            mean_of(F.col("_s"), F.col("_c"), 2, total_scale=2, precision=18).alias("avg_market_price"),
-            F.col("_spend").cast(T.DecimalType(38, 2)).alias("actual_spend_inr"),
-            round_ratio(qs, F.col("_c"), 2, numer_scale=2).alias("would_have_spent_inr"),
-            round_ratio(F.lit(100) * (qs - F.col("_c") * F.col("_spend")), qs, 1,
-                        numer_scale=2, denom_scale=2, precision=10).alias("cost_saving_pct"),
-        )
-    )
+    return benchmark_savings_from_sums(orders, category_price_stats(quotes), categories)
 
 
 def average_category_saving(price_spread: DataFrame) -> DataFrame:
@@ -122,9 +129,13 @@ _DISTRIBUTION_COLUMNS = ["cat_id", "material_category", "quotes", "min_price", "
 
 def price_distribution(price_quotes: DataFrame, categories: DataFrame) -> DataFrame:
     """Box-plot statistics per category with exact, linearly interpolated quartiles."""
-    quartiles = exact_quartiles(_priced(price_quotes), "cat_id", "quoted_price_inr")
-    return _distribution_base(price_quotes, categories).join(quartiles, "cat_id").select(
-        *_DISTRIBUTION_COLUMNS)
+    q = exact_quartiles(_priced(price_quotes), "cat_id", "quoted_price_inr")
+    names = F.broadcast(categories.select("cat_id", F.col("name").alias("material_category")))
+    return q.join(names, "cat_id").select(
+        "cat_id", "material_category", F.col("n").alias("quotes"),
+        F.col("lo").cast(MONEY).alias("min_price"), "q1", "median", "q3",
+        F.col("hi").cast(MONEY).alias("max_price"),
+        (F.col("total") / F.col("n")).cast("double").alias("mean_price"))
 
 
 def price_distribution_approx(price_quotes: DataFrame, categories: DataFrame,

@@ -16,14 +16,15 @@ from pyspark.sql import functions as F
 
 def exact_quartiles(df: DataFrame, key: str, value: str, probs=(0.25, 0.5, 0.75),
                     names=("q1", "median", "q3"), bins: int = 1024) -> DataFrame:
-    """Per key: linear-interpolation quantiles at 0-based position p * (n - 1), as doubles.
+    """Per key: count `n`, minimum `lo`, maximum `hi`, exact sum `total` and the
+    linear-interpolation quantiles at 0-based position p * (n - 1), as doubles.
 
     `df` must hold non-null values. One output row per key.
     """
     vals = df.select(F.col(key).alias("k"), F.col(value).alias("v"))
     # One row per key; the keys here are a bounded dimension (material categories).
     stats = vals.groupBy("k").agg(F.count(F.lit(1)).alias("n"), F.min("v").alias("lo"),
-                                  F.max("v").alias("hi"))
+                                  F.max("v").alias("hi"), F.sum("v").alias("total"))
     span = (F.col("hi") - F.col("lo")).cast("double")
     bin_of = F.when(span > 0, F.least(F.lit(bins - 1), F.floor(
         (F.col("v") - F.col("lo")).cast("double") / span * F.lit(bins)))).otherwise(F.lit(0))
@@ -54,6 +55,6 @@ def exact_quartiles(df: DataFrame, key: str, value: str, probs=(0.25, 0.5, 0.75)
         F.min_by("v", "r").alias("v_lo"), F.max_by("v", "r").alias("v_hi"))
     frac = F.col("pos") - F.floor("pos")
     quantile = F.col("v_lo") + frac * (F.col("v_hi") - F.col("v_lo"))
-    return per_target.groupBy("k").agg(*[
-        F.max(F.when(F.col("i") == i, quantile)).alias(name) for i, name in enumerate(names)
-    ]).withColumnRenamed("k", key)
+    quantiles = per_target.groupBy("k").agg(*[
+        F.max(F.when(F.col("i") == i, quantile)).alias(name) for i, name in enumerate(names)])
+    return stats.join(quantiles, "k").withColumnRenamed("k", key)

@@ -298,14 +298,11 @@ def stock_health_matrix(spark: SparkSession, folder: str, rules: Rules = DEFAULT
 
 def category_performance(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     m = _model(spark, folder, rules)
-    po, cats = m.purchase_orders, m.categories
     return dashboards.category_performance(
-        cats,
-        planning.on_time_by_category(po, cats),
-        planning.lead_time_by_category(po, cats),
-        inventory.inventory_accuracy_by_category(m.inventory, cats),
-        m.price_spread,
-        pricing.benchmark_savings(po, m.quotations, cats),
+        m.categories,
+        planning.category_order_sums(m.purchase_orders),
+        inventory.inventory_accuracy_by_category(m.inventory, m.categories),
+        pricing.category_price_stats(m.quotations),
     )
 
 

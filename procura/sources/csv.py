@@ -4,6 +4,7 @@ Files are UTF-8 with a header line and RFC 4180 quoting (a quote inside a value
 is doubled), so text with commas, quotes, line breaks or non-ASCII characters
 reads back unchanged (read with ``multiLine``). Money is written as plain
 decimals; doubles are written as fixed-point decimals, never in exponent form.
+A null and an empty string are both written as an empty field.
 """
 
 from __future__ import annotations

@@ -93,7 +93,7 @@ def _count_if(cond) -> F.Column:
 class _Report:
     """A streaming report: signed sums per key, then a finishing step per trigger."""
 
-    def __init__(self, name: str, keys: list, sums: Callable[[], list],
+    def __init__(self, name: str, keys: Callable[[], list], sums: Callable[[], list],
                  finish: Callable[[SparkSession, str, DataFrame, Rules], DataFrame]):
         self.name, self.keys, self.sums, self.finish = name, keys, sums, finish
 
@@ -101,7 +101,7 @@ class _Report:
               trigger: Trigger | None = None,
               max_files_per_trigger: int | None = None) -> StreamingQuery:
         signed = _signed_orders(spark, folder, rules, max_files_per_trigger)
-        grouped = signed.groupBy(*self.keys) if self.keys else signed.groupBy()
+        grouped = signed.groupBy(*self.keys())
         sums = grouped.agg(*self.sums())
         write = _write_result(f"{state}/result")
 
@@ -141,17 +141,17 @@ def _finish_scorecards(spark, folder, sums, rules):
 
 
 ON_TIME_BY_CATEGORY = _Report(
-    "stream_on_time_by_category", ["cat_id"],
+    "stream_on_time_by_category", lambda: ["cat_id"],
     lambda: [F.sum("sign").alias("total_pos"), _s(F.col("on_time")).alias("on_time_pos")],
     _finish_on_time_by_category)
 
 MONTHLY_PO_ACTIVITY = _Report(
-    "stream_monthly_po_activity", [F.date_format("order_date", planning.MONTH).alias("month")],
+    "stream_monthly_po_activity", lambda: [F.date_format("order_date", planning.MONTH).alias("month")],
     lambda: [F.sum("sign").alias("pos_raised"), _s(F.col("total_value_inr")).alias("total_value_inr")],
     _finish_monthly)
 
 PO_SUMMARY = _Report(
-    "stream_po_summary", [],
+    "stream_po_summary", lambda: [],
     lambda: [F.sum("sign").alias("total_pos"),
              _count_if(F.col("on_time") == 1).alias("on_time_deliveries"),
              _count_if(F.col("three_way_match") == "Pass").alias("three_way_pass"),
@@ -162,7 +162,7 @@ PO_SUMMARY = _Report(
     _finish_po_summary)
 
 VENDOR_SCORECARDS = _Report(
-    "stream_vendor_scorecards", ["vendor_id"],
+    "stream_vendor_scorecards", lambda: ["vendor_id"],
     lambda: [F.sum("sign").alias("_orders"), _s(F.col("on_time")).alias("_on_time")],
     _finish_scorecards)
 
