@@ -14,33 +14,26 @@ built on them, which cuts their lineage and avoids deriving them twice.
 
 from __future__ import annotations
 
-import datetime as dt
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from procura.config import DEFAULT_RULES, Rules
 from procura.operators import derive, quality
-from procura.sources.paths import exists, job_folder
+from procura.sources.paths import job_folder
+from procura.sources.runs import commit_run, latest_run, new_run_id, run_folder
 from procura.sources.tables import load_raw_tables
 
 MODEL_TABLES = ("purchase_orders", "vendor_quotations", "inventory", "vendor_scorecards", "vendors",
                 "projects", "material_categories", "po_quarantine")
 
 
-def _new_run_id() -> str:
-    return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%fZ") + "-" + uuid.uuid4().hex[:8]
-
-
 def build_model(spark: SparkSession, source: str, target: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Derive the model from the raw tables in `source` and write it under `target`."""
     raw = load_raw_tables(spark, source)
-    run_id = _new_run_id()
-    run = f"{target}/runs/{run_id}"
+    run_id = new_run_id()
+    run = run_folder(target, run_id)
 
     def write(name: str, df: DataFrame) -> DataFrame:
-        df.write.mode("overwrite").parquet(f"{run}/{name}")
+        df.write.mode("errorifexists").parquet(f"{run}/{name}")
         return spark.read.parquet(f"{run}/{name}")
 
     orders = write("purchase_orders",
@@ -62,20 +55,10 @@ def build_model(spark: SparkSession, source: str, target: str, rules: Rules = DE
     }
     write("constraint_report", quality.check_constraints(raw, orders))
     counts = [(name, tables[name].count()) for name in MODEL_TABLES]
-    spark.createDataFrame([(run_id, dt.datetime.now(dt.timezone.utc))], "run_id string, committed_at timestamp") \
-        .write.mode("overwrite").parquet(f"{run}/committed")
+    commit_run(spark, target, run_id)
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
-def latest_run(spark: SparkSession, target: str) -> str | None:
-    """Folder of the newest committed run under `target`, or None."""
-    if not exists(spark, f"{target}/runs"):
-        return None
-    marks = spark.read.parquet(f"{target}/runs/*/committed")
-    newest = marks.agg(F.max("run_id")).first()[0]
-    return f"{target}/runs/{newest}" if newest else None
-
-
 def read_model(spark: SparkSession, target: str) -> dict[str, DataFrame]:
     """The tables of the newest committed model under `target`."""
     run = latest_run(spark, target)

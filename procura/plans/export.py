@@ -1,7 +1,11 @@
 """Writing the six BI extracts as CSV files.
 
 The model tables the extracts share are materialised once, then each extract
-is counted and written; an empty extract writes nothing.
+is written and counted in the same pass; an empty extract writes nothing.
+Every export writes a new run folder ``<target>/runs/<run id>/`` holding
+``<extract>.csv`` per extract, committed once all are written: a rerun
+replaces the extracts that readers see (``latest_export``) without deleting
+the earlier files, and a failed run leaves the previous export readable.
 """
 
 from __future__ import annotations
@@ -14,6 +18,7 @@ from procura.plans.model import ProcurementModel
 from procura.plans.storage import materialize
 from procura.sources.csv import export_csv
 from procura.sources.paths import job_folder
+from procura.sources.runs import commit_run, latest_run, new_run_id, run_folder
 
 
 class _Materialised(ProcurementModel):
@@ -46,12 +51,20 @@ def bi_extracts(model: ProcurementModel) -> dict[str, DataFrame]:
 
 
 def export_extracts(model: ProcurementModel, target: str, single_file: bool = False) -> DataFrame:
-    """Write each extract to ``<target>/<name>.csv``; returns (extract, row_count)."""
-    counts = [(name, export_csv(df, f"{target}/{name}.csv", single_file))
+    """Write each extract to ``<run>/<name>.csv`` of a new run under `target`; returns (extract, row_count)."""
+    run_id = new_run_id()
+    run = run_folder(target, run_id)
+    counts = [(name, export_csv(df, f"{run}/{name}.csv", single_file))
               for name, df in bi_extracts(model).items()]
+    commit_run(model.spark, target, run_id)
     return model.spark.createDataFrame(counts, "extract string, row_count bigint")
 
 
+def latest_export(spark: SparkSession, target: str) -> str | None:
+    """Folder of the newest complete export under `target` (holding ``<extract>.csv``), or None."""
+    return latest_run(spark, target)
+
+
 def export_bi_extracts(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES,
                        target: str | None = None, single_file: bool = False) -> DataFrame:
     """Export the BI extracts of `folder`; by default into a folder on the session's shared storage."""
@@ -65,5 +78,9 @@ def export_procurement_status_csv(spark: SparkSession, folder: str, rules: Rules
     model = ProcurementModel.load(spark, folder, rules)
     df = extracts.extract_procurement_status(model.purchase_orders, model.projects, model.vendors,
                                              model.categories, rules.value_bands)
-    path = f"{target or job_folder(spark, 'csv_export', folder)}/procurement_status.csv"
-    return spark.createDataFrame([(path, export_csv(df, path))], "path string, row_count bigint")
+    target = target or job_folder(spark, "csv_export", folder)
+    run_id = new_run_id()
+    path = f"{run_folder(target, run_id)}/procurement_status.csv"
+    rows = export_csv(df, path)
+    commit_run(spark, target, run_id)
+    return spark.createDataFrame([(path, rows)], "path string, row_count bigint")

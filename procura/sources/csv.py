@@ -5,14 +5,19 @@ is doubled), so text with commas, quotes, line breaks or non-ASCII characters
 reads back unchanged (read with ``multiLine``). Money is written as plain
 decimals; doubles are written as fixed-point decimals, never in exponent form.
 A null and an empty string are both written as an empty field.
+
+A file is always written to a new path, never over an existing one; jobs that
+refresh extracts write each refresh into a new run folder (``procura.sources.runs``).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from procura.sources.paths import remove_own_output
+
 CSV_OPTIONS = {"header": "true", "encoding": "UTF-8", "quote": '"', "escape": '"',
                "lineSep": "\n"}
 READ_OPTIONS = {**CSV_OPTIONS, "multiLine": "true"}
@@ -29,20 +34,22 @@ def _plain_numbers(df: DataFrame) -> DataFrame:
 
 
 def export_csv(df: DataFrame, path: str, single_file: bool = False) -> int:
-    """Write `df` as CSV at `path`, replacing an earlier copy; returns the rows written.
+    """Write `df` as CSV at the new path `path`; returns the rows written.
 
-    An empty result writes nothing and returns 0. By default the path is a
-    folder of part files, each with the header, written in parallel; with
-    `single_file` the rows go through one task into one part file, which only
-    suits small results.
+    The rows are counted while they are written (an observed metric), so the
+    result is computed once. An empty result leaves no file and returns 0. By
+    default the path is a folder of part files, each with the header, written
+    in parallel; with `single_file` the rows go through one task into one part
+    file, which only suits small results. Fails if `path` already exists.
     """
-    rows = df.count()
-    if rows == 0:
-        return 0
-    out = _plain_numbers(df)
+    written = Observation("csv_export")
+    out = _plain_numbers(df).observe(written, F.count(F.lit(1)).alias("rows"))
     if single_file:
         out = out.coalesce(1)
-    out.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    out.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
+    rows = int(written.get["rows"])
+    if rows == 0:
+        remove_own_output(df.sparkSession, path)  # the folder this call just created
     return rows
 
 

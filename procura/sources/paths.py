@@ -24,6 +24,18 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def list_children(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries directly under the folder `path`."""
+    p, fs = _fs(spark, path)
+    return [str(st.getPath().getName()) for st in fs.listStatus(p)]
+
+
+def remove_own_output(spark: SparkSession, path: str) -> None:
+    """Delete a folder this process has just written itself (never call it on other paths)."""
+    p, fs = _fs(spark, path)
+    fs.delete(p, True)
+
+
 def shared_root(spark: SparkSession) -> str:
     """The session's shared storage for job state and outputs.
 

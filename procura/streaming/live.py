@@ -9,13 +9,17 @@ Each job is a Structured Streaming query:
   micro-batch's changes into keyed, bucketed Parquet tables.
 
 State, offsets and outputs live under a job folder on shared storage, so a
-stopped job resumes exactly where it left off. ``start_*`` functions return the
+stopped job resumes exactly where it left off. Each trigger writes its report
+into a new folder ``<state>/results/<batch id>-<token>``; readers take the
+newest complete one, and a job removes only the result folders it wrote itself
+since it started. ``start_*`` functions return the
 running query; the report functions run until the input available now has been
 processed and return the refreshed result.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,7 +34,7 @@ from procura.operators.derive import is_valid_order, order_columns
 from procura.operators.inventory import replenishment_alerts
 from procura.operators.orders import po_summary_from_sums
 from procura.schemas import INVENTORY, PURCHASE_ORDERS
-from procura.sources.paths import exists, job_folder
+from procura.sources.paths import exists, job_folder, list_children, remove_own_output
 from procura.sources.tables import read_table
 from procura.streaming.changelog import order_changes, receipt_changes
 from procura.streaming.sources import read_feed_stream
@@ -52,14 +56,32 @@ def _start(stream: DataFrame, mode: str, on_batch: Callable[[DataFrame, int], No
             .trigger(**(trigger or {"availableNow": True})).start())
 
 
-def _write_result(path: str) -> Callable[[DataFrame], None]:
-    def write(result: DataFrame) -> None:
-        result.write.mode("overwrite").parquet(path)
+def _result_writer(spark: SparkSession, state: str) -> Callable[[DataFrame, int], None]:
+    """Writes each trigger's report to a new folder, then drops the one this run wrote before."""
+    token = uuid.uuid4().hex[:8]
+    own: list[str] = []
+
+    def write(result: DataFrame, batch_id: int) -> None:
+        path = f"{state}/results/{batch_id:012d}-{token}"
+        result.write.mode("errorifexists").parquet(path)
+        for earlier in own:
+            remove_own_output(spark, earlier)
+        own[:] = [path]
     return write
 
 
-def _finish_batch(batch: DataFrame, finish: Callable[[DataFrame], DataFrame],
-                  write: Callable[[DataFrame], None]) -> None:
+def read_result(spark: SparkSession, state: str) -> DataFrame:
+    """The newest complete report written by the streaming job with state folder `state`."""
+    results = f"{state}/results"
+    if exists(spark, results):
+        for name in sorted(list_children(spark, results), reverse=True):
+            if exists(spark, f"{results}/{name}/_SUCCESS"):
+                return spark.read.parquet(f"{results}/{name}")
+    raise FileNotFoundError(f"no finished result under {state}")
+
+
+def _finish_batch(batch: DataFrame, batch_id: int, finish: Callable[[DataFrame], DataFrame],
+                  write: Callable[[DataFrame, int], None]) -> None:
     """Compute the whole micro-batch once (every state partition commits), then finish and write it.
 
     The batch is the complete output of a streaming aggregation over a small
@@ -68,7 +90,7 @@ def _finish_batch(batch: DataFrame, finish: Callable[[DataFrame], DataFrame],
     batch = batch.persist()
     try:
         batch.count()
-        write(finish(batch))
+        write(finish(batch), batch_id)
     finally:
         batch.unpersist()
 
@@ -103,17 +125,17 @@ class _Report:
         signed = _signed_orders(spark, folder, rules, max_files_per_trigger)
         grouped = signed.groupBy(*self.keys())
         sums = grouped.agg(*self.sums())
-        write = _write_result(f"{state}/result")
+        write = _result_writer(spark, state)
 
         def on_batch(batch: DataFrame, batch_id: int) -> None:
-            _finish_batch(batch, lambda b: self.finish(spark, folder, b, rules), write)
+            _finish_batch(batch, batch_id, lambda b: self.finish(spark, folder, b, rules), write)
         return _start(sums, "complete", on_batch, state, trigger, self.name)
 
     def run(self, spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES,
             state: str | None = None) -> DataFrame:
         state = state or job_folder(spark, self.name, folder)
         _run(self.start(spark, folder, state, rules))
-        return spark.read.parquet(f"{state}/result")
+        return read_result(spark, state)
 
 
 def _finish_on_time_by_category(spark, folder, sums, rules):
@@ -203,10 +225,10 @@ def start_price_spread_by_category(spark: SparkSession, folder: str, state: str,
     unique = quotes.dropDuplicates(["quote_id"])
     evaluated = derive.evaluate_quotations(unique, vendors, benchmarks, rules.quotations)
     stats = pricing.category_price_stats(evaluated)
-    write = _write_result(f"{state}/result")
+    write = _result_writer(spark, state)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        _finish_batch(batch, lambda b: pricing.price_spread_from_stats(b, categories), write)
+        _finish_batch(batch, batch_id, lambda b: pricing.price_spread_from_stats(b, categories), write)
     return _start(stats, "complete", on_batch, state, trigger, "stream_price_spread_by_category")
 
 
@@ -215,7 +237,7 @@ def stream_price_spread_by_category(spark: SparkSession, folder: str,
     """Category price spread and selected-price saving, refreshed as quotations arrive."""
     state = job_folder(spark, "stream_price_spread_by_category", folder)
     _run(start_price_spread_by_category(spark, folder, state, rules))
-    return spark.read.parquet(f"{state}/result")
+    return read_result(spark, state)
 
 
 # Incrementally maintained tables -------------------------------------------------------

@@ -58,9 +58,29 @@ def test_bi_extracts_read_back(spark, scratch_dir):
                            "price_benchmarking", "kpi_summary", "monthly_trend"}
     extracts = export.bi_extracts(ProcurementModel.load(spark, folder))
     status = extracts["procurement_status"]
-    back = csv.read_csv(spark, os.path.join(scratch_dir, "procurement_status.csv"), status.schema)
+    first = export.latest_export(spark, scratch_dir)
+    back = csv.read_csv(spark, os.path.join(first, "procurement_status.csv"), status.schema)
     assert counts["procurement_status"] == status.count()
     assert normalised(back.collect()) == normalised(status.collect())
+    # A rerun becomes the export readers see; the earlier files stay untouched.
+    export.export_extracts(model, scratch_dir)
+    second = export.latest_export(spark, scratch_dir)
+    assert second != first and os.path.isdir(os.path.join(first, "procurement_status.csv"))
+    for name, df in extracts.items():
+        path = os.path.join(second, f"{name}.csv")
+        if counts[name] == 0:
+            assert not os.path.exists(path)
+        else:
+            assert csv.read_csv(spark, path, df.schema).count() == counts[name]
+
+
+def test_csv_export_never_writes_over_an_existing_path(spark, scratch_dir):
+    df = spark.createDataFrame([("x",)], "a string")
+    path = os.path.join(scratch_dir, "once.csv")
+    assert csv.export_csv(df, path) == 1
+    with pytest.raises(Exception):
+        csv.export_csv(df, path)
+    assert csv.read_csv(spark, path, df.schema).count() == 1
 
 
 def test_run_sql_binds_parameters_and_refuses_writes(spark):

@@ -93,7 +93,7 @@ def test_inventory_upsert_equals_batch(spark, feed_folder, tmp_path):
 def test_streaming_report_equals_batch(spark, feed_folder, tmp_path, report, batch):
     state = str(tmp_path / report.name)
     _run_in_steps(report.start, spark, feed_folder, state)
-    got = spark.read.parquet(f"{state}/result")
+    got = live.read_result(spark, state)
     expected = batch(ProcurementModel.load(spark, feed_folder))
     assert got.columns == expected.columns
     assert normalised(got.collect()) == normalised(expected.collect())
@@ -111,6 +111,6 @@ def test_price_spread_stream_counts_repeated_quotes_once(spark, tmp_path):
         pq.write_table(piece, folder / "quotations.parquet" / f"part-{i:03d}.parquet")
     state = str(tmp_path / "spread")
     _run_in_steps(live.start_price_spread_by_category, spark, str(folder), state, steps=2)
-    got = spark.read.parquet(f"{state}/result")
+    got = live.read_result(spark, state)
     model = ProcurementModel.load(spark, src)
     assert normalised(got.collect()) == normalised(model.price_spread.collect())
