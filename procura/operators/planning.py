@@ -176,6 +176,30 @@ def open_order_backlog_by_month_end(purchase_orders: DataFrame,
     )
 
 
+def spend_by_state(purchase_orders: DataFrame, projects: DataFrame) -> DataFrame:
+    """Orders, spend, on-time rate and open orders per project state.
+
+    Orders are summed per project_id first (partial aggregation absorbs a hot
+    project), and only the per-project sums take the project's state and are
+    summed again per state. Orders of a site without a state, of an unknown
+    project or without a project id all fall in the null-state row, so the
+    state totals add up to all orders.
+    """
+    per_project = purchase_orders.groupBy("project_id").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("on_time").alias("_on_time"),
+        F.count_if(F.col("status") == "Open").alias("_open"),
+        F.sum("total_value_inr").alias("_value"))
+    g = per_project.join(projects.select("project_id", "state"), "project_id", "left").groupBy("state").agg(
+        F.count("project_id").alias("projects"), F.sum("_n").alias("total_pos"),
+        F.sum("_on_time").alias("on_time_pos"), F.sum("_open").alias("open_pos"),
+        F.sum("_value").alias("total_value_inr"))
+    return g.select(
+        "state", F.col("projects").cast("long"), F.col("total_pos").cast("long"),
+        F.col("on_time_pos").cast("long"), pct(F.col("on_time_pos"), F.col("total_pos")).alias("on_time_rate_pct"),
+        F.col("open_pos").cast("long"), F.col("total_value_inr").cast(T.DecimalType(38, 2)),
+        lakhs(F.col("total_value_inr")).alias("total_value_lakhs"))
+
+
 # Reference SQL (DuckDB dialect) over the model tables.
 def _ot_sql(n: str = "count(*)", ot: str = "sum(on_time)") -> str:
     return (f"CAST({n} AS BIGINT) AS total_pos, CAST(coalesce({ot}, 0) AS BIGINT) AS on_time_pos, "
@@ -235,3 +259,14 @@ FROM (SELECT CAST(last_day(d) AS DATE) AS month_end
       FROM range(DATE '2023-04-01', DATE '2025-07-01', INTERVAL 1 MONTH) t(d)) e
 LEFT JOIN purchase_orders o ON o.order_date <= e.month_end
 GROUP BY e.month_end"""
+
+SPEND_BY_STATE_SQL = f"""
+SELECT p.state, CAST(count(o.project_id) AS BIGINT) AS projects, CAST(sum(o.n) AS BIGINT) AS total_pos,
+  CAST(sum(o.on_time) AS BIGINT) AS on_time_pos, {sql_pct("sum(o.on_time)", "sum(o.n)")} AS on_time_rate_pct,
+  CAST(sum(o.open) AS BIGINT) AS open_pos, CAST(sum(o.value) AS DECIMAL(38,2)) AS total_value_inr,
+  {sql_lakhs("sum(o.value)")} AS total_value_lakhs
+FROM (SELECT project_id, count(*) AS n, sum(on_time) AS on_time,
+             count(*) FILTER (WHERE status = 'Open') AS open, sum(total_value_inr) AS value
+      FROM purchase_orders GROUP BY project_id) o
+LEFT JOIN projects p ON o.project_id = p.project_id
+GROUP BY p.state"""

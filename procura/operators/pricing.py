@@ -8,11 +8,11 @@ Three distinct savings figures exist, positive meaning cheaper:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from procura.functions.rounding import mean_of, round_ratio, sql_round_ratio
+from procura.functions.rounding import mean_of, pct, round_ratio, sql_pct, sql_round_ratio
 from procura.operators.quantiles import exact_quartiles
 
 MONEY = T.DecimalType(18, 2)
@@ -164,6 +164,24 @@ def saving_by_vendor(price_quotes: DataFrame, vendors: DataFrame) -> DataFrame:
         F.when(F.col("_n") > 0, (F.col("_s") / F.col("_n")).cast("double")).alias("avg_saving_vs_avg_pct"))
 
 
+def payment_terms_mix(quotations: DataFrame, categories: DataFrame) -> DataFrame:
+    """Quotes, mean price and share of the category per material category and payment term.
+
+    Terms are the canonical ones of the evaluated quotations; a missing or
+    unrecognised term is its own null row. The share divides by the category's
+    quote count over the small aggregated result, never over the quotes.
+    """
+    g = quotations.groupBy("cat_id", "payment_terms").agg(
+        F.count(F.lit(1)).alias("quotes"), F.sum("quoted_price_inr").alias("_sum"),
+        F.count("quoted_price_inr").alias("_priced"))
+    names = F.broadcast(categories.select("cat_id", F.col("name").alias("material_category")))
+    per_category = Window.partitionBy("cat_id")
+    return g.join(names, "cat_id", "left").select(
+        "cat_id", "material_category", "payment_terms", F.col("quotes").cast("long"),
+        mean_of(F.col("_sum"), F.col("_priced"), 2, total_scale=2, precision=18).alias("avg_quoted_price_inr"),
+        pct(F.col("quotes"), F.sum("quotes").over(per_category)).alias("share_pct"))
+
+
 # Reference SQL (DuckDB dialect) over the model tables.
 PRICE_SPREAD_BY_CATEGORY_SQL = f"""
 SELECT q.cat_id, c.name AS material_category, c.unit,
@@ -229,3 +247,11 @@ SELECT q.vendor_id, v.name AS vendor_name, count(*) AS quotes,
     AS avg_saving_vs_avg_pct
 FROM ({_PRICE_QUOTES_SQL}) q JOIN vendor_master v ON q.vendor_id = v.vendor_id
 GROUP BY q.vendor_id, v.name"""
+
+PAYMENT_TERMS_MIX_SQL = f"""
+SELECT q.cat_id, c.name AS material_category, q.payment_terms, CAST(count(*) AS BIGINT) AS quotes,
+  {sql_round_ratio("sum(q.quoted_price_inr)", "count(q.quoted_price_inr)", 2, numer_scale=2, precision=18)}
+    AS avg_quoted_price_inr,
+  {sql_pct("count(*)", "sum(count(*)) OVER (PARTITION BY q.cat_id)")} AS share_pct
+FROM vendor_quotations q LEFT JOIN material_categories c ON q.cat_id = c.cat_id
+GROUP BY q.cat_id, c.name, q.payment_terms"""

@@ -34,12 +34,14 @@ _REPORTS = {
     "monthly_po_activity": planning.MONTHLY_PO_ACTIVITY_SQL,
     "monthly_kpi_trend": planning.MONTHLY_KPI_TREND_SQL,
     "open_order_backlog_by_month_end": planning.OPEN_ORDER_BACKLOG_BY_MONTH_END_SQL,
+    "spend_by_state": planning.SPEND_BY_STATE_SQL,
     "price_spread_by_category": pricing.PRICE_SPREAD_BY_CATEGORY_SQL,
     "vendor_quote_summary": pricing.VENDOR_QUOTE_SUMMARY_SQL,
     "benchmark_savings": pricing.BENCHMARK_SAVINGS_SQL,
     "average_category_saving": pricing.AVERAGE_CATEGORY_SAVING_SQL,
     "price_distribution": pricing.PRICE_DISTRIBUTION_SQL,
     "saving_by_vendor": pricing.SAVING_BY_VENDOR_SQL,
+    "payment_terms_mix": pricing.PAYMENT_TERMS_MIX_SQL,
     "po_summary": orders.PO_SUMMARY_SQL,
     "po_status_breakdown": orders.PO_STATUS_BREAKDOWN_SQL,
     "top_value_pos": orders.TOP_VALUE_POS_SQL,

@@ -94,6 +94,11 @@ def open_order_backlog_by_month_end(spark: SparkSession, folder: str,
     return planning.open_order_backlog_by_month_end(_model(spark, folder, rules).purchase_orders)
 
 
+def spend_by_state(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    m = _model(spark, folder, rules)
+    return planning.spend_by_state(m.purchase_orders, m.projects)
+
+
 # Price benchmarking -----------------------------------------------------------
 
 def price_spread_by_category(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -114,6 +119,11 @@ def average_category_saving(spark: SparkSession, folder: str, rules: Rules = DEF
     return pricing.average_category_saving(_model(spark, folder, rules).price_spread)
 
 
+def payment_terms_mix(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    m = _model(spark, folder, rules)
+    return pricing.payment_terms_mix(m.quotations, m.categories)
+
+
 def price_distribution(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     m = _model(spark, folder, rules)
     return pricing.price_distribution(m.price_quotes, m.categories)

@@ -82,3 +82,39 @@ def test_constraints_find_planted_violations(spark):
     assert got["projects_pk"] == 1 and got["orders_project_fk"] == 1
     assert got["orders_vendor_category"] == 1 and got["vendors_category_fk"] == 1
     assert got["orders_vendor_fk"] == 0 and len(got) == 14
+
+
+def test_spend_by_state_keeps_unknown_and_stateless_sites(spark):
+    import datetime as dt
+
+    rows = [order("a", 1), order("b", 2, actual_date=None),
+            order("c", 3, project_id="PJ2", unit_price_inr=D("5.00")),
+            order("d", 4, project_id="NOWHERE", actual_date=dt.date(2024, 3, 1)),
+            order("e", 5, project_id=None)]
+    m = ProcurementModel(raw(spark, po_feed=rows))
+    got = {r.state: r for r in planning.spend_by_state(m.purchase_orders, m.projects).collect()}
+    assert set(got) == {"State A", None}
+    a, rest = got["State A"], got[None]
+    assert (a.projects, a.total_pos, a.on_time_pos, a.open_pos) == (1, 2, 1, 1)
+    assert a.on_time_rate_pct == D("50.0") and a.total_value_inr == D("2000.00")
+    # PJ2 has no state; NOWHERE is not a known site (and d arrived late); e has no site at all.
+    assert (rest.projects, rest.total_pos, rest.on_time_pos) == (2, 3, 2)
+    assert rest.total_value_inr == D("2050.00") and rest.total_value_lakhs == D("0.02")
+
+
+def test_payment_terms_mix_shares_add_up_per_category(spark):
+    from procura.operators import pricing
+
+    from .tables import quote
+
+    quotes = [quote("q1", "V1", "MC01", D("100.00")), quote("q2", "V1", "MC01", D("200.00"), payment_terms=" 30Days"),
+              quote("q3", "V1", "MC01", None, payment_terms="net 90"),
+              quote("q4", "V2", "MC02", D("90.00"), payment_terms="Advance  30%")]
+    m = ProcurementModel(raw(spark, quotations=quotes))
+    got = {(r.cat_id, r.payment_terms): r for r in pricing.payment_terms_mix(m.quotations, m.categories).collect()}
+    assert set(got) == {("MC01", "30 days"), ("MC01", None), ("MC02", "Advance 30%")}
+    thirty = got[("MC01", "30 days")]
+    assert (thirty.quotes, thirty.avg_quoted_price_inr, thirty.share_pct) == (2, D("150.00"), D("66.7"))
+    unknown = got[("MC01", None)]
+    assert (unknown.quotes, unknown.avg_quoted_price_inr, unknown.share_pct) == (1, None, D("33.3"))
+    assert got[("MC02", "Advance 30%")].share_pct == D("100.0")
