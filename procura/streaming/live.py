@@ -2,11 +2,14 @@
 
 Each job is a Structured Streaming query:
 
-* aggregate reports sum signed contributions of the order changelog in a
-  streaming aggregation (complete mode over a small result: categories, months,
-  one summary row, vendors) and write the finished report after every trigger;
 * the orders and inventory tables are kept current by merging each
-  micro-batch's changes into keyed, bucketed Parquet tables.
+  micro-batch into keyed, bucketed Parquet tables of the newest order versions
+  and current stock counts (``procura.streaming.tables``);
+* aggregate reports add the signed contributions of the orders a micro-batch
+  changes to running sums over a small key space (categories, months, one
+  summary row, vendors) and write the finished report after every trigger;
+* the quotation price spread deduplicates quote ids in Spark's streaming state
+  and aggregates in complete mode.
 
 State, offsets and outputs live under a job folder on shared storage, so a
 stopped job resumes exactly where it left off. Each trigger writes its report
@@ -33,12 +36,19 @@ from procura.functions.rounding import pct
 from procura.operators.derive import is_valid_order, order_columns
 from procura.operators.inventory import replenishment_alerts
 from procura.operators.orders import po_summary_from_sums
-from procura.schemas import INVENTORY, PURCHASE_ORDERS
+from procura.operators.versions import latest_per_key
+from procura.schemas import INVENTORY, PURCHASE_ORDERS, RAW_SCHEMAS
 from procura.sources.paths import exists, job_folder, list_children, remove_own_output
 from procura.sources.tables import read_table
-from procura.streaming.changelog import order_changes, receipt_changes
 from procura.streaming.sources import read_feed_stream
-from procura.streaming.tables import ensure_checkpoint_dir, merge_into, read_keyed_table
+from procura.streaming.tables import (
+    BUCKET,
+    ensure_checkpoint_dir,
+    merge_into,
+    merge_newest,
+    read_keyed_rows,
+    read_keyed_table,
+)
 
 Trigger = dict
 
@@ -95,14 +105,48 @@ def _finish_batch(batch: DataFrame, batch_id: int, finish: Callable[[DataFrame],
         batch.unpersist()
 
 
-# Signed contributions of the order changelog ------------------------------------
+ORDER_BUCKETS = 64
+
+# Stored order versions: the order columns, the version's feed_seq, and valid = 0
+# for an order whose newest version fails validation (a tombstone with null
+# order columns, so a late older version cannot bring the order back).
+ORDER_VERSIONS = T.StructType(PURCHASE_ORDERS.fields + [
+    T.StructField("feed_seq", T.LongType()), T.StructField("valid", T.IntegerType())])
+# Stored current stock count of each order.
+CURRENT_COUNTS = T.StructType([
+    T.StructField("po_id", T.StringType()), T.StructField("count_id", T.LongType()),
+    T.StructField("counted_at", T.TimestampType()), T.StructField("system_qty", T.LongType()),
+    T.StructField("issued_qty", T.LongType())])
+
+
+def newest_order() -> list:
+    return [F.col("feed_seq").desc()]
+
+
+def newest_count() -> list:
+    return [F.col("counted_at").desc(), F.col("count_id").desc()]
 
-def _signed_orders(spark: SparkSession, folder: str, rules: Rules,
-                   max_files_per_trigger: int | None) -> DataFrame:
-    feed = read_feed_stream(spark, folder, "po_feed", max_files_per_trigger)
-    categories = read_table(spark, folder, "material_categories")
-    return order_columns(order_changes(feed), categories, rules.as_of)
 
+def order_versions(feed_rows: DataFrame, categories: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Order-version rows of po_feed rows: derived columns when valid, else a tombstone."""
+    rows = feed_rows.select(*derive.ORDER_FEED_COLUMNS).withColumn("_seq", F.col("feed_seq"))
+    valid = order_columns(rows, categories, rules.as_of).select(
+        *PURCHASE_ORDERS.fieldNames(), F.col("_seq").alias("feed_seq"), F.lit(1).alias("valid"))
+    dead = rows.filter(~is_valid_order()).select(
+        "po_id", *[F.lit(None).cast(f.dataType).alias(f.name) for f in PURCHASE_ORDERS.fields[1:]],
+        "feed_seq", F.lit(0).alias("valid"))
+    return valid.unionByName(dead)
+
+
+def _read_keyed(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
+    """A keyed table with its declared schema (empty before its first write)."""
+    if not exists(spark, table):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(T.StructType(schema.fields + [T.StructField(BUCKET, T.IntegerType())])) \
+        .parquet(table).filter(F.col(schema.fieldNames()[0]).isNotNull()).select(*schema.fieldNames())
+
+
+# Signed contributions of changed orders -------------------------------------------
 
 def _s(col) -> F.Column:
     return F.sum(F.col("sign") * col)
@@ -112,24 +156,91 @@ def _count_if(cond) -> F.Column:
     return F.sum(F.when(cond, F.col("sign")).otherwise(0))
 
 
+def signed_changes(incoming: DataFrame, stored: DataFrame) -> DataFrame:
+    """Signed order rows of the orders whose version an arriving batch makes newer.
+
+    `incoming` holds one order-version row per po_id (the batch's newest),
+    `stored` the stored versions of the same orders. For each order whose new
+    feed_seq is greater, the old version leaves with sign -1 and the new one
+    enters with sign +1; tombstones (invalid versions) contribute nothing.
+    Repeated rows and stale versions give no row at all.
+    """
+    seqs = incoming.select("po_id", F.col("feed_seq").alias("_new")).join(
+        stored.select("po_id", F.col("feed_seq").alias("_old")), "po_id", "left")
+    newer = seqs.filter(F.col("_old").isNull() | (F.col("_new") > F.col("_old"))).select("po_id")
+    plus = incoming.join(newer, "po_id", "left_semi").filter(F.col("valid") == 1)
+    minus = stored.join(newer, "po_id", "left_semi").filter(F.col("valid") == 1)
+    return plus.withColumn("sign", F.lit(1)).unionByName(minus.withColumn("sign", F.lit(-1)))
+
+
+def _batch_folders(spark: SparkSession, root: str) -> dict[int, str]:
+    """Complete per-batch folders ``<root>/<batch id>-<token>`` by batch id."""
+    found: dict[int, str] = {}
+    if exists(spark, root):
+        for name in sorted(list_children(spark, root)):
+            if exists(spark, f"{root}/{name}/_SUCCESS"):
+                found[int(name.split("-", 1)[0])] = f"{root}/{name}"
+    return found
+
+
 class _Report:
-    """A streaming report: signed sums per key, then a finishing step per trigger."""
+    """A streaming report: signed sums per key over the current order versions.
+
+    Each micro-batch computes the signed contributions of the orders it
+    changes, adds them to the running sums of the previous batch and writes the
+    new sums to ``<state>/sums/<batch id>-<token>`` before it merges the order
+    versions into ``<state>/orders``. A replayed batch finds its sums already
+    written and reuses them, so nothing is counted twice; the merge itself is
+    idempotent. Everything runs as built-in DataFrame operations.
+    """
 
     def __init__(self, name: str, keys: Callable[[], list], sums: Callable[[], list],
                  finish: Callable[[SparkSession, str, DataFrame, Rules], DataFrame]):
         self.name, self.keys, self.sums, self.finish = name, keys, sums, finish
 
     def start(self, spark: SparkSession, folder: str, state: str, rules: Rules = DEFAULT_RULES,
-              trigger: Trigger | None = None,
-              max_files_per_trigger: int | None = None) -> StreamingQuery:
-        signed = _signed_orders(spark, folder, rules, max_files_per_trigger)
-        grouped = signed.groupBy(*self.keys())
-        sums = grouped.agg(*self.sums())
+              trigger: Trigger | None = None, max_files_per_trigger: int | None = None,
+              buckets: int = ORDER_BUCKETS) -> StreamingQuery:
+        ensure_checkpoint_dir(spark, f"{state}/rdd-checkpoints")
+        feed = read_feed_stream(spark, folder, "po_feed", max_files_per_trigger)
+        categories = read_table(spark, folder, "material_categories")
+        versions, sums_root = f"{state}/orders", f"{state}/sums"
         write = _result_writer(spark, state)
+        token = uuid.uuid4().hex[:8]
+        own: list[str] = []
+
+        def running_sums(batch: DataFrame, batch_id: int) -> str:
+            written = _batch_folders(spark, sums_root)
+            if batch_id in written:
+                return written[batch_id]  # a replayed batch: its sums are already in
+            incoming = latest_per_key(order_versions(batch, categories, rules), ["po_id"], newest_order())
+            stored = read_keyed_rows(spark, versions, ORDER_VERSIONS, "po_id", incoming.select("po_id"), buckets)
+            deltas = signed_changes(incoming, stored).groupBy(*self.keys()).agg(*self.sums())
+            n_keys = len(deltas.columns) - len(self.sums())
+            earlier = [b for b in written if b < batch_id]
+            if earlier:
+                deltas = spark.read.parquet(written[max(earlier)]).unionByName(deltas)
+            key_names, sum_names = deltas.columns[:n_keys], deltas.columns[n_keys:]
+            totals = deltas.groupBy(*key_names).agg(*[F.sum(c).alias(c) for c in sum_names])
+            path = f"{sums_root}/{batch_id:012d}-{token}"
+            totals.write.mode("errorifexists").parquet(path)
+            for earlier_own in own:
+                remove_own_output(spark, earlier_own)
+            own[:] = [path]
+            return path
 
         def on_batch(batch: DataFrame, batch_id: int) -> None:
-            _finish_batch(batch, batch_id, lambda b: self.finish(spark, folder, b, rules), write)
-        return _start(sums, "complete", on_batch, state, trigger, self.name)
+            batch = batch.persist()
+            try:
+                if batch.isEmpty():
+                    return
+                sums = running_sums(batch, batch_id)
+                merge_newest(spark, versions, order_versions(batch, categories, rules), "po_id",
+                             newest_order(), buckets)
+                write(self.finish(spark, folder, spark.read.parquet(sums), rules), batch_id)
+            finally:
+                batch.unpersist()
+        return _start(feed.select(*derive.ORDER_FEED_COLUMNS), "append", on_batch, state, trigger, self.name)
 
     def run(self, spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES,
             state: str | None = None) -> DataFrame:
@@ -242,52 +353,94 @@ def stream_price_spread_by_category(spark: SparkSession, folder: str,
 
 # Incrementally maintained tables -------------------------------------------------------
 
-ORDER_BUCKETS = 64
-
-
 def start_po_upsert(spark: SparkSession, folder: str, state: str, rules: Rules = DEFAULT_RULES,
                     trigger: Trigger | None = None, max_files_per_trigger: int | None = None,
                     buckets: int = ORDER_BUCKETS) -> StreamingQuery:
-    """Keep ``<state>/orders`` equal to the derived orders of everything read so far."""
+    """Keep ``<state>/orders`` equal to the derived orders of everything read so far.
+
+    Each micro-batch is merged into the stored versions, newest feed_seq
+    winning, with built-in operations only: no streaming state is needed
+    because the table itself remembers each order's newest version.
+    """
     ensure_checkpoint_dir(spark, f"{state}/rdd-checkpoints")
     feed = read_feed_stream(spark, folder, "po_feed", max_files_per_trigger)
     categories = read_table(spark, folder, "material_categories")
     table = f"{state}/orders"
 
-    def on_batch(changes: DataFrame, batch_id: int) -> None:
-        current = changes.filter(F.col("sign") == 1).drop("sign")
-        upserts = order_columns(current, categories, rules.as_of).select(*PURCHASE_ORDERS.fieldNames())
-        removed = current.filter(~is_valid_order()).select("po_id")
-        merge_into(spark, table, upserts, removed, "po_id", buckets)
-    return _start(order_changes(feed), "append", on_batch, state, trigger, "incremental_po_upsert")
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            merge_newest(spark, table, order_versions(batch, categories, rules), "po_id", newest_order(),
+                         buckets)
+        finally:
+            batch.unpersist()
+    return _start(feed.select(*derive.ORDER_FEED_COLUMNS), "append", on_batch, state, trigger,
+                  "incremental_po_upsert")
+
+
+def read_upserted_orders(spark: SparkSession, state: str) -> DataFrame:
+    """The current orders kept by ``start_po_upsert`` under `state`."""
+    versions = _read_keyed(spark, f"{state}/orders", ORDER_VERSIONS)
+    return versions.filter(F.col("valid") == 1).select(*PURCHASE_ORDERS.fieldNames())
 
 
 def incremental_po_upsert(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The orders table kept by streaming upserts, after the feed available now is read."""
     state = job_folder(spark, "incremental_po_upsert", folder)
     _run(start_po_upsert(spark, folder, state, rules))
-    return _read_or_empty(spark, f"{state}/orders", "po_id", PURCHASE_ORDERS)
+    return read_upserted_orders(spark, state)
 
 
 def start_inventory_upsert(spark: SparkSession, folder: str, state: str,
                            rules: Rules = DEFAULT_RULES, trigger: Trigger | None = None,
                            max_files_per_trigger: int | None = None,
                            buckets: int = ORDER_BUCKETS) -> StreamingQuery:
-    """Keep ``<state>/inventory`` equal to the goods receipts derived from everything read so far."""
+    """Keep ``<state>/inventory`` equal to the goods receipts derived from everything read so far.
+
+    Both feeds arrive in one stream. Each micro-batch merges its order versions
+    and stock counts into keyed tables of the newest version and the current
+    count per order, then re-derives the receipts of just the orders it touched
+    and upserts them, or removes those that no longer qualify. Every step is
+    idempotent, so a replayed micro-batch changes nothing.
+    """
     ensure_checkpoint_dir(spark, f"{state}/rdd-checkpoints")
+    order_cols = derive.ORDER_FEED_COLUMNS
+    count_cols = ["count_id", "counted_at", "system_qty", "issued_qty"]
     feed = read_feed_stream(spark, folder, "po_feed", max_files_per_trigger)
     counts = read_feed_stream(spark, folder, "stock_counts", max_files_per_trigger)
+    orders_in = feed.select(F.lit("order").alias("kind"), *order_cols,
+                            *[F.lit(None).cast(CURRENT_COUNTS[c].dataType).alias(c) for c in count_cols])
+    counts_in = counts.select(F.lit("count").alias("kind"), "po_id",
+                              *[F.lit(None).cast(RAW_SCHEMAS["po_feed"][c].dataType).alias(c)
+                                for c in order_cols if c != "po_id"], *count_cols)
     categories = read_table(spark, folder, "material_categories")
-    table = f"{state}/inventory"
-
-    def on_batch(changes: DataFrame, batch_id: int) -> None:
-        orders = order_columns(changes, categories, rules.as_of)
-        receipts = orders.filter((F.col("status") == "Closed") & F.col("issued_qty").isNotNull())
-        upserts = derive.inventory_columns(receipts, rules.inventory).select(*INVENTORY.fieldNames())
-        removed = changes.select("po_id").join(receipts.select("po_id"), "po_id", "left_anti")
-        merge_into(spark, table, upserts, removed.select(F.concat(F.lit("INV-"), "po_id").alias("inv_id")),
-                   "inv_id", buckets)
-    return _start(receipt_changes(feed, counts), "append", on_batch, state, trigger,
+    orders_table, counts_table, table = f"{state}/orders", f"{state}/counts", f"{state}/inventory"
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            if batch.isEmpty():
+                return
+            merge_newest(spark, orders_table,
+                         order_versions(batch.filter(F.col("kind") == "order"), categories, rules),
+                         "po_id", newest_order(), buckets)
+            merge_newest(spark, counts_table,
+                         batch.filter((F.col("kind") == "count") & F.col("issued_qty").isNotNull())
+                         .select(*CURRENT_COUNTS.fieldNames()), "po_id", newest_count(), buckets)
+            touched = batch.select("po_id").distinct()
+            closed = (read_keyed_rows(spark, orders_table, ORDER_VERSIONS, "po_id", touched, buckets)
+                      .filter((F.col("valid") == 1) & (F.col("status") == "Closed"))
+                      .select("po_id", "cat_id", "project_id", "actual_date", "quantity", "unit"))
+            current = read_keyed_rows(spark, counts_table, CURRENT_COUNTS, "po_id", touched, buckets).select(
+                "po_id", "system_qty", "issued_qty")
+            receipts = closed.join(current, "po_id")
+            upserts = derive.inventory_columns(receipts, rules.inventory).select(*INVENTORY.fieldNames())
+            removed = touched.join(receipts.select("po_id"), "po_id", "left_anti").select(
+                F.concat(F.lit("INV-"), "po_id").alias("inv_id"))
+            merge_into(spark, table, upserts, removed, "inv_id", buckets)
+        finally:
+            batch.unpersist()
+    return _start(orders_in.unionByName(counts_in), "append", on_batch, state, trigger,
                   "incremental_inventory_upsert")
 
 

@@ -5,13 +5,18 @@ batch rewrites only the buckets that batch touches, with dynamic partition
 overwrite, so the cost of a batch follows its size, not the table's. Every
 rewritten bucket keeps one placeholder row with a null key, so a bucket whose
 rows were all removed is still replaced; readers skip placeholders.
+
+``merge_into`` applies explicit upserts and deletions; ``merge_newest`` keeps the
+newest row per key, so tables of current versions need no streaming state.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from procura.operators.versions import latest_per_key
 from procura.sources.paths import exists
 
 BUCKET = "bucket"
@@ -51,5 +56,48 @@ def merge_into(spark: SparkSession, table: str, upserts: DataFrame, removed_keys
      .partitionBy(BUCKET).parquet(table))
 
 
+def merge_newest(spark: SparkSession, table: str, rows: DataFrame, key: str,
+                 newest_first: list[Column], buckets: int) -> None:
+    """Keep, per `key`, the newest of the stored row and the rows of `rows`.
+
+    "Newest" follows `newest_first`. Only the buckets that `rows` touches are
+    read and rewritten. The merge is idempotent: applying the same rows twice, or
+    rows older than the stored ones, leaves the table as it was, so a replayed
+    micro-batch, a repeated row or a late stale version changes nothing.
+    """
+    if rows.isEmpty():
+        return
+    columns = rows.columns
+    fresh = rows.withColumn(BUCKET, bucket_of(key, buckets))
+    touched = fresh.select(BUCKET).distinct()
+    if exists(spark, table):
+        # `touched` holds at most `buckets` rows.
+        stored = (spark.read.parquet(table).join(F.broadcast(touched), BUCKET, "left_semi")
+                  .filter(F.col(key).isNotNull()).select(*columns, BUCKET))
+        fresh = stored.unionByName(fresh)
+    placeholders = touched.select(*[F.lit(None).cast(rows.schema[c].dataType).alias(c)
+                                    for c in columns], BUCKET)
+    merged = latest_per_key(fresh, [key], newest_first).unionByName(placeholders)
+    # Cut the lineage to the files about to be replaced before overwriting them.
+    merged = merged.checkpoint(eager=True)
+    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(BUCKET).parquet(table))
+
+
+def read_keyed_rows(spark: SparkSession, table: str, schema: T.StructType, key: str, keys: DataFrame,
+                    buckets: int) -> DataFrame:
+    """Stored rows whose `key` is in the one-column frame `keys`, reading only their buckets.
+
+    The table is read with its declared `schema`; before its first write it is empty.
+    """
+    if not exists(spark, table):
+        return spark.createDataFrame([], schema)
+    wanted = keys.select(key).distinct().withColumn(BUCKET, bucket_of(key, buckets))
+    touched = wanted.select(BUCKET).distinct()  # at most `buckets` rows
+    stored = spark.read.schema(T.StructType(schema.fields + [T.StructField(BUCKET, T.IntegerType())]))
+    return (stored.parquet(table).join(F.broadcast(touched), BUCKET, "left_semi")
+            .join(wanted, [key, BUCKET], "left_semi").select(*schema.fieldNames()))
+
+
 def read_keyed_table(spark: SparkSession, table: str, key: str, columns: list[str]) -> DataFrame:
     return spark.read.parquet(table).filter(F.col(key).isNotNull()).select(*columns)

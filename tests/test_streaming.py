@@ -67,7 +67,7 @@ def _run_in_steps(start, spark, folder, state, steps=3):
 def test_po_upsert_equals_batch(spark, feed_folder, tmp_path):
     state = str(tmp_path / "po")
     _run_in_steps(live.start_po_upsert, spark, feed_folder, state)
-    got = spark.read.parquet(f"{state}/orders").filter("po_id IS NOT NULL").drop("bucket")
+    got = live.read_upserted_orders(spark, state)
     expected = ProcurementModel.load(spark, feed_folder).purchase_orders
     assert normalised(got.select(*expected.columns).collect()) == normalised(expected.collect())
 
@@ -114,3 +114,31 @@ def test_price_spread_stream_counts_repeated_quotes_once(spark, tmp_path):
     got = live.read_result(spark, state)
     model = ProcurementModel.load(spark, src)
     assert normalised(got.collect()) == normalised(model.price_spread.collect())
+
+
+def test_order_merge_is_idempotent_and_tombstones_block_stale_versions(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from procura.streaming.tables import merge_newest
+
+    from .tables import CATEGORIES, frame, order
+
+    table = str(tmp_path / "orders")  # the orders table of a job with state folder tmp_path
+    categories = frame(spark, "material_categories", CATEGORIES)
+
+    def apply(rows):
+        versions = live.order_versions(frame(spark, "po_feed", rows), categories)
+        merge_newest(spark, table, versions, "po_id", [F.col("feed_seq").desc()], 8)
+
+    def current():
+        return sorted((r.po_id, r.quantity) for r in live.read_upserted_orders(spark, str(tmp_path)).collect())
+
+    apply([order("A", 2, quantity=5), order("B", 1, quantity=3)])
+    apply([order("A", 2, quantity=5), order("B", 1, quantity=3)])  # the same micro-batch replayed
+    assert current() == [("A", 5), ("B", 3)]
+    apply([order("B", 4, quantity=None), order("A", 1, quantity=9)])  # B's newest is invalid; A's row is stale
+    assert current() == [("A", 5)]
+    apply([order("B", 3, quantity=7)])  # an older valid version of B arrives late
+    assert current() == [("A", 5)]
+    apply([order("B", 5, quantity=8)])
+    assert current() == [("A", 5), ("B", 8)]
