@@ -50,8 +50,9 @@ def merge_into(spark: SparkSession, table: str, upserts: DataFrame, removed_keys
                 .filter(F.col(key).isNotNull())
                 .join(changed_keys, key, "left_anti"))
         merged = kept.select(*columns, BUCKET).unionByName(merged)
-    # Cut the lineage to the files about to be replaced before overwriting them.
-    merged = merged.checkpoint(eager=True)
+    # One task per bucket writes it, so each rewritten bucket gets about one file; the
+    # checkpoint cuts the lineage to the files about to be replaced before overwriting them.
+    merged = merged.repartition(buckets, BUCKET).checkpoint(eager=True)
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(BUCKET).parquet(table))
 
@@ -77,7 +78,11 @@ def merge_newest(spark: SparkSession, table: str, rows: DataFrame, key: str,
         fresh = stored.unionByName(fresh)
     placeholders = touched.select(*[F.lit(None).cast(rows.schema[c].dataType).alias(c)
                                     for c in columns], BUCKET)
-    merged = latest_per_key(fresh, [key], newest_first).unionByName(placeholders)
+    # Hash-partitioning by bucket also clusters each (bucket, key) group, so picking the
+    # newest row needs no second shuffle, and one task writes each bucket. Placeholders
+    # have a null key and survive as their own group.
+    by_bucket = fresh.unionByName(placeholders).repartition(buckets, BUCKET)
+    merged = latest_per_key(by_bucket, [BUCKET, key], newest_first)
     # Cut the lineage to the files about to be replaced before overwriting them.
     merged = merged.checkpoint(eager=True)
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
