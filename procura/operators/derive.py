@@ -114,7 +114,9 @@ def quarantine_po_feed(po_feed: DataFrame) -> DataFrame:
 def evaluate_quotations(quotations: DataFrame, vendors: DataFrame, benchmarks: DataFrame,
                         rules: QuotationRules = DEFAULT_RULES.quotations) -> DataFrame:
     """One row per quote_id: payment terms, tax compliance, benchmark saving, selection."""
-    quotes = quotations.drop("quoted_on").distinct()  # repeated rows are identical copies
+    # Rows sharing a quote_id are identical copies: keying the shuffle by quote_id
+    # alone keeps one, hashing one column instead of whole rows.
+    quotes = quotations.drop("quoted_on").dropDuplicates(["quote_id"])
     certified = vendors.select("vendor_id", F.col("certified").alias("_certified"))
     bench = F.broadcast(benchmarks)  # one row per category, a fixed list
     price = F.col("quoted_price_inr")

@@ -1,8 +1,9 @@
 """Report jobs: each reads the raw tables of a source folder and returns one DataFrame.
 
 Every job has the signature ``job(spark, folder, rules=DEFAULT_RULES)`` and
-builds a lazy plan over the whole input; nothing is computed until the caller
-acts on the result.
+builds a plan over the whole input. Jobs that read the derived orders several
+times compute them once when called (see ``_shared_orders_model``); otherwise
+nothing is computed until the caller acts on the result.
 """
 
 from __future__ import annotations
@@ -23,12 +24,25 @@ from procura.operators import (
     vendors,
 )
 from procura.plans.model import ProcurementModel
+from procura.plans.storage import materialize
 
 
 def _model(spark: SparkSession, folder: str, rules: Rules) -> ProcurementModel:
     return ProcurementModel.load(spark, folder, rules)
 
 
+def _shared_orders_model(spark: SparkSession, folder: str, rules: Rules) -> ProcurementModel:
+    """A model whose derived orders are computed once, for jobs that read them several times.
+
+    Each use of the orders needs other columns, so Catalyst prunes every use
+    differently and cannot share one shuffle of the feed between them; without
+    this each use would pick the newest versions from the whole feed again.
+    """
+    m = _model(spark, folder, rules)
+    m.__dict__["purchase_orders"] = materialize(m.purchase_orders)
+    return m
+
+
 # Derived model tables --------------------------------------------------------
 
 def derive_purchase_orders(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -56,7 +70,7 @@ def quarantine_po_feed(spark: SparkSession, folder: str, rules: Rules = DEFAULT_
 
 
 def check_constraints(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    m = _model(spark, folder, rules)
+    m = _shared_orders_model(spark, folder, rules)
     return quality.check_constraints(m.raw, m.purchase_orders)
 
 
@@ -201,7 +215,7 @@ def top_vendor_per_category(spark: SparkSession, folder: str, rules: Rules = DEF
 
 def vendor_performance_vs_spend(spark: SparkSession, folder: str,
                                 rules: Rules = DEFAULT_RULES) -> DataFrame:
-    m = _model(spark, folder, rules)
+    m = _shared_orders_model(spark, folder, rules)
     return vendors.vendor_performance_vs_spend(m.scorecards, m.categories, m.purchase_orders)
 
 
@@ -211,7 +225,7 @@ def vendor_status_distribution(spark: SparkSession, folder: str,
 
 
 def vendor_profile(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    m = _model(spark, folder, rules)
+    m = _shared_orders_model(spark, folder, rules)
     return vendors.vendor_profile(m.scorecards, m.quotations, m.purchase_orders)
 
 
@@ -223,18 +237,18 @@ def kpi_metrics(m: ProcurementModel) -> DataFrame:
 
 
 def executive_kpis(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    m = _model(spark, folder, rules)
+    m = _shared_orders_model(spark, folder, rules)
     return kpis.executive_kpis(kpis.kpi_metrics(
         orders.po_summary(m.purchase_orders), inventory.inventory_accuracy(m.inventory),
         m.vendors, m.scorecards))
 
 
 def kpi_cards(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    return kpis.kpi_cards(kpi_metrics(_model(spark, folder, rules)))
+    return kpis.kpi_cards(kpi_metrics(_shared_orders_model(spark, folder, rules)))
 
 
 def kpi_vs_reported(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    return kpis.kpi_vs_reported(kpi_metrics(_model(spark, folder, rules)))
+    return kpis.kpi_vs_reported(kpi_metrics(_shared_orders_model(spark, folder, rules)))
 
 
 def po_kpi_vs_target(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -252,7 +266,7 @@ def extract_procurement_status(spark: SparkSession, folder: str,
 
 def extract_vendor_performance(spark: SparkSession, folder: str,
                                rules: Rules = DEFAULT_RULES) -> DataFrame:
-    m = _model(spark, folder, rules)
+    m = _shared_orders_model(spark, folder, rules)
     return extracts.extract_vendor_performance(m.scorecards, m.categories, m.purchase_orders)
 
 
@@ -293,7 +307,7 @@ def delay_timeline(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULE
 
 
 def vendor_score_matrix(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    m = _model(spark, folder, rules)
+    m = _shared_orders_model(spark, folder, rules)
     return dashboards.vendor_score_matrix(
         extracts.extract_vendor_performance(m.scorecards, m.categories, m.purchase_orders))
 
@@ -307,7 +321,7 @@ def stock_health_matrix(spark: SparkSession, folder: str, rules: Rules = DEFAULT
 
 
 def category_performance(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    m = _model(spark, folder, rules)
+    m = _shared_orders_model(spark, folder, rules)
     return dashboards.category_performance(
         m.categories,
         planning.category_order_sums(m.purchase_orders),
@@ -318,11 +332,11 @@ def category_performance(spark: SparkSession, folder: str, rules: Rules = DEFAUL
 
 def project_procurement_summary(spark: SparkSession, folder: str,
                                 rules: Rules = DEFAULT_RULES) -> DataFrame:
-    m = _model(spark, folder, rules)
+    m = _shared_orders_model(spark, folder, rules)
     return dashboards.project_procurement_summary(m.projects, m.purchase_orders, m.inventory)
 
 
 __all__ = [name for name in dir() if not name.startswith("_") and name not in {
     "DataFrame", "SparkSession", "Rules", "DEFAULT_RULES", "ProcurementModel", "annotations",
     "dashboards", "derive", "extracts", "inventory", "kpis", "orders", "planning", "pricing",
-    "quality", "vendors", "kpi_metrics"}]
+    "quality", "vendors", "kpi_metrics", "materialize"}]

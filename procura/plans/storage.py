@@ -1,29 +1,24 @@
 """Materialising shared intermediate results.
 
-A job that reads one derived table several times computes it once. With a
-checkpoint folder configured (it must be on storage all nodes share), the
-table is written there and its lineage cut, so a lost executor costs a re-read
-instead of a re-derivation; otherwise it is cached in memory and on disk.
+A job that reads one derived table several times computes it once. The table
+is written as Parquet to a new folder under the session's shared storage (the
+configured checkpoint folder, else the warehouse folder) and read back: the
+lineage is cut, so a lost executor costs a re-read instead of a re-derivation,
+and every reader scans only the columns it needs. Each call writes its own
+folder and never replaces an earlier one.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+import uuid
 
+from pyspark.sql import DataFrame
 
-def has_checkpoint_dir(spark: SparkSession) -> bool:
-    sc = spark.sparkContext
-    if sc._jsc.sc().getCheckpointDir().isDefined():
-        return True
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        sc.setCheckpointDir(configured)
-        return True
-    return False
+from procura.sources.paths import shared_root
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    if has_checkpoint_dir(df.sparkSession):
-        return df.checkpoint(eager=True)
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    spark = df.sparkSession
+    path = f"{shared_root(spark)}/procura/tables/{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
