@@ -142,3 +142,22 @@ def test_order_merge_is_idempotent_and_tombstones_block_stale_versions(spark, tm
     assert current() == [("A", 5)]
     apply([order("B", 5, quantity=8)])
     assert current() == [("A", 5), ("B", 8)]
+
+
+def test_replayed_micro_batch_is_counted_once(spark, feed_folder, tmp_path):
+    """A batch whose commit was lost (a failure after its work, before its commit) runs again.
+
+    Removing the last commit marker of the job's own checkpoint makes Spark re-run
+    that batch with the same offsets; the report must not count it twice.
+    """
+    report = live.PO_SUMMARY
+    state = str(tmp_path / "replay")
+    _run_in_steps(report.start, spark, feed_folder, state, steps=2)
+    commits = tmp_path / "replay" / "checkpoint" / "commits"
+    last = max((p for p in commits.iterdir() if p.name.isdigit()), key=lambda p: int(p.name))
+    last.unlink()  # files this test's own job wrote: the commit marker and its checksum
+    (commits / f".{last.name}.crc").unlink(missing_ok=True)
+    _run_in_steps(report.start, spark, feed_folder, state, steps=2)
+    got = live.read_result(spark, state)
+    expected = po_summary(ProcurementModel.load(spark, feed_folder).purchase_orders)
+    assert normalised(got.collect()) == normalised(expected.collect())
