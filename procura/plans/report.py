@@ -9,6 +9,7 @@ rows shown reach the Spark driver; every statement is a distributed query.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from procura.config import DEFAULT_RULES, Rules
@@ -167,10 +168,14 @@ def analysis_sql_report(spark: SparkSession, folder: str, rules: Rules = DEFAULT
     """Run and show the labelled statements; returns (label, title, rows) per statement."""
     summary = []
     for label, title, df in analysis_statements(ProcurementModel.load(spark, folder, rules)):
-        rows = df.count()
-        if show:
-            print(f"\n{label}. {title} ({rows} rows)")
-            df.show(SHOW_ROWS, truncate=False)
+        df = df.persist(StorageLevel.MEMORY_AND_DISK)  # counted and shown: compute once
+        try:
+            rows = df.count()
+            if show:
+                print(f"\n{label}. {title} ({rows} rows)")
+                df.show(SHOW_ROWS, truncate=False)
+        finally:
+            df.unpersist()
         summary.append((label, title, rows))
     return spark.createDataFrame(summary, "label string, title string, rows bigint")
 
@@ -206,6 +211,7 @@ def procurement_report(spark: SparkSession, folder: str, rules: Rules = DEFAULT_
     """Print the six-section report with text charts; returns (section, title, rows)."""
     summary = []
     for section, title, df in report_sections(ProcurementModel.load(spark, folder, rules)):
+        df = df.persist(StorageLevel.MEMORY_AND_DISK)  # counted, shown and charted: compute once
         rows = df.count()
         if show:
             print(f"\n== {section}. {title} ==")
@@ -218,5 +224,6 @@ def procurement_report(spark: SparkSession, folder: str, rules: Rules = DEFAULT_
                 _bars("Inventory accuracy %", df, "material_category", "accuracy_pct")
             elif section == "5":
                 _bars("Vendors by status", df, "status", "count")
+        df.unpersist()
         summary.append((section, title, rows))
     return spark.createDataFrame(summary, "section string, title string, rows bigint")

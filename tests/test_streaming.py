@@ -144,20 +144,35 @@ def test_order_merge_is_idempotent_and_tombstones_block_stale_versions(spark, tm
     assert current() == [("A", 5), ("B", 8)]
 
 
-def test_replayed_micro_batch_is_counted_once(spark, feed_folder, tmp_path):
-    """A batch whose commit was lost (a failure after its work, before its commit) runs again.
+def _lose_last_commit(state_dir) -> None:
+    """Forget the last committed batch, as after a failure between its work and its commit.
 
-    Removing the last commit marker of the job's own checkpoint makes Spark re-run
-    that batch with the same offsets; the report must not count it twice.
+    Spark then re-runs that batch with the same offsets. Only files this test's own
+    job wrote are removed: the commit marker and its checksum.
     """
+    commits = state_dir / "checkpoint" / "commits"
+    last = max((p for p in commits.iterdir() if p.name.isdigit()), key=lambda p: int(p.name))
+    last.unlink()
+    (commits / f".{last.name}.crc").unlink(missing_ok=True)
+
+
+def test_replayed_micro_batch_is_counted_once(spark, feed_folder, tmp_path):
     report = live.PO_SUMMARY
     state = str(tmp_path / "replay")
     _run_in_steps(report.start, spark, feed_folder, state, steps=2)
-    commits = tmp_path / "replay" / "checkpoint" / "commits"
-    last = max((p for p in commits.iterdir() if p.name.isdigit()), key=lambda p: int(p.name))
-    last.unlink()  # files this test's own job wrote: the commit marker and its checksum
-    (commits / f".{last.name}.crc").unlink(missing_ok=True)
+    _lose_last_commit(tmp_path / "replay")
     _run_in_steps(report.start, spark, feed_folder, state, steps=2)
     got = live.read_result(spark, state)
     expected = po_summary(ProcurementModel.load(spark, feed_folder).purchase_orders)
     assert normalised(got.collect()) == normalised(expected.collect())
+
+
+def test_replayed_micro_batch_leaves_inventory_unchanged(spark, feed_folder, tmp_path):
+    state = str(tmp_path / "inv-replay")
+    _run_in_steps(live.start_inventory_upsert, spark, feed_folder, state, steps=2)
+    _lose_last_commit(tmp_path / "inv-replay")
+    _run_in_steps(live.start_inventory_upsert, spark, feed_folder, state, steps=2)
+    got = live.read_keyed_table(spark, f"{state}/inventory", "inv_id",
+                                ProcurementModel.load(spark, feed_folder).inventory.columns)
+    expected = ProcurementModel.load(spark, feed_folder).inventory
+    assert normalised(got.collect()) == normalised(expected.collect())
