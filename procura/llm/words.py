@@ -122,7 +122,8 @@ def shingles(words: Words, size: int = SHINGLE) -> tuple[np.ndarray, np.ndarray]
         for k in range(size - 1):
             has = counts[short] > k
             joined[has] = joined[has] * multiplier + h[words.begins[short[has]] + k]
-        out, text = np.concatenate([out, joined]), np.concatenate([text, short])
+        at = np.searchsorted(text, short)
+        out, text = np.insert(out, at, joined), np.insert(text, at, short)
     return mix(out), text
 
 
