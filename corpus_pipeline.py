@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from procura.llm import quality
+from procura.llm import decontamination, near_duplicates, packing, personal_data, quality
 from procura.llm.frames import materialize, read_table
 
 
@@ -19,8 +19,32 @@ def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
     return quality.keep_good(docs)
 
 
+def near_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Keep one document of each class of near-identical texts."""
+    return near_duplicates.drop_near_duplicates(docs)
+
+
+def benchmark_decontamination(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Drop documents that contain an item of `<folder>/benchmark.parquet`."""
+    return decontamination.drop_contaminated(docs, read_table(spark, folder, "benchmark"))
+
+
+def personal_data_masking(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Mask e-mail and network addresses, card and phone numbers in the texts."""
+    return personal_data.mask_personal_data(docs)
+
+
+def best_fit_packing(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Sequence and offset of every piece of every document."""
+    return packing.pack_documents(docs)
+
+
 STAGES = [
     ("quality rules", quality_rules),
+    ("near-duplicate removal", near_dedup),
+    ("benchmark decontamination", benchmark_decontamination),
+    ("personal data masking", personal_data_masking),
+    ("sequence packing", best_fit_packing),
 ]
 
 
