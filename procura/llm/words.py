@@ -1,7 +1,7 @@
 """Word and shingle hashes of many texts at once, computed on their bytes.
 
-A word is a run of ASCII letters and digits and of all non-ASCII bytes; A-Z
-count as a-z. The 64-bit hash of a word is a polynomial over its bytes, read off
+A word is a run of ASCII letters and digits and of all non-ASCII characters;
+capitals count as small letters. The 64-bit hash of a word is a polynomial over its bytes, read off
 one running sum over the whole batch, so the cost is a few array operations per
 byte and no Python object is made per word.
 """
@@ -14,6 +14,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 SHINGLE = 5  # words
 CHUNK_BYTES = 1 << 19  # texts handled together; a longer text is handled alone
@@ -30,9 +31,7 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 def _byte_values() -> np.ndarray:
-    folded = np.arange(256, dtype=np.uint64)
-    folded[65:91] += np.uint64(32)
-    return mix(folded + np.uint64(1))
+    return mix(np.arange(1, 257, dtype=np.uint64))
 
 
 VALUE = _byte_values()
@@ -74,7 +73,7 @@ def text_bytes(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarr
 
 def hashed_words(column: pa.Array) -> Iterator[Words]:
     """The words of a column of texts, in chunks of bounded size."""
-    data, offsets = text_bytes(column)
+    data, offsets = text_bytes(pc.utf8_lower(column))
     row = 0
     while row < len(offsets) - 1:
         end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + CHUNK_BYTES, "right")) - 1)
