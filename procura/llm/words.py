@@ -73,6 +73,12 @@ def text_bytes(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarr
 
 def hashed_words(column: pa.Array) -> Iterator[Words]:
     """The words of a column of texts, in chunks of bounded size."""
+    for words, _, _, _ in located_words(column):
+        yield words
+
+
+def located_words(column: pa.Array) -> Iterator[tuple[Words, np.ndarray, np.ndarray, np.ndarray]]:
+    """The same, with each chunk's bytes in small letters and where every word begins and ends in them."""
     data, offsets = text_bytes(pc.utf8_lower(column))
     row = 0
     while row < len(offsets) - 1:
@@ -81,7 +87,8 @@ def hashed_words(column: pa.Array) -> Iterator[Words]:
         row = end
 
 
-def _chunk(data: np.ndarray, offsets: np.ndarray, first_row: int) -> Words:
+def _chunk(data: np.ndarray, offsets: np.ndarray,
+           first_row: int) -> tuple[Words, np.ndarray, np.ndarray, np.ndarray]:
     texts = len(offsets) - 1
     inside = np.zeros(len(data) + 1, bool)
     inside[:-1] = IS_WORD[data]
@@ -98,7 +105,8 @@ def _chunk(data: np.ndarray, offsets: np.ndarray, first_row: int) -> Words:
     np.cumsum(VALUE[data] * power[:len(data)], out=total[1:])
     hashes = mix((total[end] - total[start]) * inverse[start])
     begins = np.searchsorted(start, offsets)
-    return Words(first_row, texts, hashes, np.repeat(np.arange(texts), np.diff(begins)), begins)
+    words = Words(first_row, texts, hashes, np.repeat(np.arange(texts), np.diff(begins)), begins)
+    return words, data, start, end
 
 
 def shingles(words: Words, size: int = SHINGLE) -> tuple[np.ndarray, np.ndarray]:
