@@ -56,6 +56,7 @@ _REPORTS = {
     "vendor_performance_vs_spend": vendors.VENDOR_PERFORMANCE_VS_SPEND_SQL,
     "vendor_status_distribution": vendors.VENDOR_STATUS_DISTRIBUTION_SQL,
     "vendor_profile": vendors.VENDOR_PROFILE_SQL,
+    "vendor_spend_concentration": vendors.VENDOR_SPEND_CONCENTRATION_SQL,
     "executive_kpis": kpis.EXECUTIVE_KPIS_SQL,
     "kpi_cards": kpis.KPI_CARDS_SQL,
     "kpi_vs_reported": kpis.KPI_VS_REPORTED_SQL,

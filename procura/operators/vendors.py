@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from procura.functions.rounding import pct, round_half_up, sql_pct
+from procura.functions.rounding import pct, round_half_up, round_ratio, sql_pct, sql_round_ratio
 
 
 def _category_names(categories: DataFrame, alias: str = "category") -> DataFrame:
@@ -92,6 +92,37 @@ def vendor_profile(scorecards: DataFrame, quotes: DataFrame,
     )
 
 
+
+def vendor_spend_concentration(purchase_orders: DataFrame) -> DataFrame:
+    """ABC classes of vendors by their cumulative share of each category's spend.
+
+    Class A holds the vendors that better ranks leave below 80% of the spend, B
+    those below 95%, C the rest. Ties rank by vendor id. Vendors are ranked inside
+    narrow bands of spend, and a running sum over the few bands of a category
+    joins them up, so no task sorts a whole category.
+    """
+    spend = purchase_orders.groupBy("cat_id", "vendor_id").agg(
+        F.sum("total_value_inr").cast("decimal(30,2)").alias("s")).where("s > 0") \
+        .withColumn("band", F.floor(F.log2(F.col("s").cast("double")) * 16))
+    better = Window.partitionBy("cat_id").orderBy(F.desc("band")).rowsBetween(Window.unboundedPreceding, -1)
+    bands = spend.groupBy("cat_id", "band").agg(F.count(F.lit(1)).alias("n"), F.sum("s").alias("sum")).select(
+        F.col("cat_id").alias("c"), F.col("band").alias("b"), F.coalesce(F.sum("n").over(better), F.lit(0)).alias("ranks"),
+        F.coalesce(F.sum("sum").over(better), F.lit(0)).alias("before"),
+        F.sum("sum").over(Window.partitionBy("cat_id")).alias("total"))
+    inside = Window.partitionBy("cat_id", "band").orderBy(F.desc("s"), "vendor_id")
+    running = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = spend.withColumn("place", F.row_number().over(inside)).withColumn("sum", F.sum("s").over(running)) \
+        .join(bands, F.col("cat_id").eqNullSafe(F.col("c")) & (F.col("band") == F.col("b")))
+    paise = [(F.col(c) * 100).cast("decimal(38,0)") for c in ("before", "sum", "s", "total")]
+    up_to, total = paise[0] + paise[1], paise[3]
+    ahead = (up_to - paise[2]) * 100
+    return ranked.select(
+        "cat_id", "vendor_id", F.col("s").cast("decimal(38,2)").alias("spend_inr"),
+        (F.col("ranks") + F.col("place")).cast("long").alias("spend_rank"),
+        round_ratio(up_to * 100, total, 2, precision=5).alias("cumulative_share_pct"),
+        F.when(ahead < total * 80, "A").when(ahead < total * 95, "B").otherwise("C").alias("abc_class"))
+
+
 # Reference SQL (DuckDB dialect) over the model tables.
 _ON_TIME_PCT_SQL = "CAST(round(s.on_time_rate * 100, 1) AS DECIMAL(4,1))"
 
@@ -137,3 +168,15 @@ FROM vendor_scorecards s
 LEFT JOIN (SELECT vendor_id, count(*) AS n, sum(selected) AS sel FROM vendor_quotations
            GROUP BY vendor_id) q ON s.vendor_id = q.vendor_id
 LEFT JOIN ({_VENDOR_ORDERS_SQL}) o ON s.vendor_id = o.vendor_id"""
+
+VENDOR_SPEND_CONCENTRATION_SQL = f"""
+WITH s AS (SELECT cat_id, vendor_id, sum(total_value_inr) AS spend FROM purchase_orders GROUP BY ALL),
+r AS (SELECT *, row_number() OVER w AS spend_rank, sum(spend) OVER w AS up_to,
+        sum(spend) OVER (PARTITION BY cat_id) AS total
+      FROM s WHERE spend > 0
+      WINDOW w AS (PARTITION BY cat_id ORDER BY spend DESC, vendor_id ROWS UNBOUNDED PRECEDING))
+SELECT cat_id, vendor_id, CAST(spend AS DECIMAL(38,2)) AS spend_inr, spend_rank,
+  {sql_round_ratio("100 * up_to", "total", 2, numer_scale=2, denom_scale=2, precision=5)} AS cumulative_share_pct,
+  CASE WHEN 100 * (up_to - spend) < 80 * total THEN 'A' WHEN 100 * (up_to - spend) < 95 * total THEN 'B'
+       ELSE 'C' END AS abc_class
+FROM r"""

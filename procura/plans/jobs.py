@@ -219,6 +219,11 @@ def vendor_performance_vs_spend(spark: SparkSession, folder: str,
     return vendors.vendor_performance_vs_spend(m.scorecards, m.categories, m.purchase_orders)
 
 
+def vendor_spend_concentration(spark: SparkSession, folder: str,
+                               rules: Rules = DEFAULT_RULES) -> DataFrame:
+    return vendors.vendor_spend_concentration(_model(spark, folder, rules).purchase_orders)
+
+
 def vendor_status_distribution(spark: SparkSession, folder: str,
                                rules: Rules = DEFAULT_RULES) -> DataFrame:
     return vendors.vendor_status_distribution(_model(spark, folder, rules).scorecards)

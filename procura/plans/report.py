@@ -3,22 +3,29 @@
 ``procurement_report`` prints six sections -- orders, quotations, inventory,
 vendor scorecards, KPI cards -- with text bar charts drawn from the small
 aggregated results. ``analysis_sql_report`` runs the twenty-one labelled SQL
-statements (1A to 6A) over the model's views and shows each result. Only the
-rows shown reach the Spark driver; every statement is a distributed query.
+statements (1A to 6A) over the model's views and shows each result.
+
+Every result is stored in full as Parquet in a new run folder, whose path is part of
+the returned summary. What is printed is an excerpt: only those rows reach the Spark
+driver. Derived tables that several results read are computed once.
 """
 
 from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from procura.config import DEFAULT_RULES, Rules
 from procura.functions.rounding import sql_lakhs, sql_pct, sql_round_ratio
 from procura.operators import dashboards, inventory, kpis, orders, planning, pricing, vendors
 from procura.plans.model import ProcurementModel
+from procura.plans.storage import materialize
+from procura.sources.paths import job_folder
+from procura.sources.runs import commit_run, new_run_id, run_folder
 from procura.sources.sql import register_model_views
 
-SHOW_ROWS = 20
+SHOW_ROWS = 20  # printed; the stored result has all rows
 
 
 def _pct(part: str, whole: str) -> str:
@@ -60,7 +67,9 @@ FROM purchase_orders GROUP BY 1 ORDER BY 1"""),
 SELECT c.name AS material_category, c.unit, max(q.quoted_price_inr) AS highest_quote_inr,
   min(q.quoted_price_inr) AS lowest_quote_inr,
   {_mean("sum(q.quoted_price_inr)", "count(*)", 2, scale=2)} AS avg_quote_inr,
-  min(CASE WHEN q.selected = 1 THEN q.quoted_price_inr END) AS selected_price_inr
+  min(CASE WHEN q.selected = 1 THEN q.quoted_price_inr END) AS selected_price_inr,
+  round(100 * (1 - count(*) * min(CASE WHEN q.selected = 1 THEN q.quoted_price_inr END)
+    / sum(q.quoted_price_inr)), 1) AS saving_vs_avg_pct
 FROM vendor_quotations q JOIN material_categories c ON q.cat_id = c.cat_id
 WHERE q.quoted_price_inr IS NOT NULL GROUP BY q.cat_id, c.name, c.unit ORDER BY q.cat_id"""),
     ("2B", "Quotations and selections per vendor", f"""
@@ -73,8 +82,9 @@ JOIN material_categories c ON q.cat_id = c.cat_id
 GROUP BY q.vendor_id, v.name, q.cat_id, c.name
 ORDER BY times_selected DESC, avg_quoted_price ASC, q.vendor_id"""),
     ("2C", "Spend against the mean quoted price", """
-SELECT c.name AS material_category, o.spend AS actual_spend_inr,
-  CAST(o.qty * p.s / p.n AS DECIMAL(38,2)) AS would_have_spent_inr
+SELECT c.name AS material_category, round(p.s / p.n, 2) AS avg_market_price, o.spend AS actual_spend_inr,
+  CAST(o.qty * p.s / p.n AS DECIMAL(38,2)) AS would_have_spent_inr,
+  round(100 * (1 - o.spend * p.n / (o.qty * p.s)), 1) AS cost_saving_pct
 FROM (SELECT cat_id, sum(quantity) AS qty, sum(total_value_inr) AS spend FROM purchase_orders
       GROUP BY cat_id) o
 JOIN (SELECT cat_id, sum(quoted_price_inr) AS s, count(*) AS n FROM vendor_quotations
@@ -86,6 +96,7 @@ SELECT count(*) AS total_pos, count_if(on_time = 1) AS on_time_deliveries,
   count_if(three_way_match = 'Pass') AS three_way_pass,
   {_pct("count_if(three_way_match = 'Pass')", "count(*)")} AS three_way_match_pct,
   count_if(amended = 1) AS amended_pos, {_pct("count_if(amended = 1)", "count(*)")} AS amended_pct,
+  {_mean("sum(datediff(actual_date, order_date))", "count(actual_date)", 1)} AS avg_lead_time_days,
   sum(total_value_inr) AS total_spend_inr FROM purchase_orders"""),
     ("3B", "Open and closed orders", """
 SELECT status, count(*) AS count, sum(total_value_inr) AS value_inr FROM purchase_orders
@@ -163,21 +174,37 @@ def analysis_statements(model: ProcurementModel) -> list[tuple[str, str, DataFra
     return [(label, title, spark.sql(sql)) for label, title, sql in ANALYSIS_STATEMENTS]
 
 
+def _shared_model(spark: SparkSession, folder: str, rules: Rules) -> ProcurementModel:
+    """The model with the tables that most results read computed once."""
+    model = ProcurementModel.load(spark, folder, rules)
+    for name in ("purchase_orders", "quotations", "inventory", "scorecards"):
+        model.__dict__[name] = materialize(getattr(model, name))
+    return model
+
+
+def _store(df: DataFrame, path: str, title: str, show: bool) -> int:
+    """Write a result in full, print its first rows and return how many it has."""
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)  # written, counted and shown: compute once
+    try:
+        df.write.mode("errorifexists").parquet(path)
+        rows = df.count()
+        if show:
+            print(f"\n{title} ({rows} rows" + (f"; the first {SHOW_ROWS})" if rows > SHOW_ROWS else ")"))
+            df.show(SHOW_ROWS, truncate=False)
+        return rows
+    finally:
+        df.unpersist()
+
+
 def analysis_sql_report(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES,
-                        show: bool = True) -> DataFrame:
-    """Run and show the labelled statements; returns (label, title, rows) per statement."""
-    summary = []
-    for label, title, df in analysis_statements(ProcurementModel.load(spark, folder, rules)):
-        df = df.persist(StorageLevel.MEMORY_AND_DISK)  # counted and shown: compute once
-        try:
-            rows = df.count()
-            if show:
-                print(f"\n{label}. {title} ({rows} rows)")
-                df.show(SHOW_ROWS, truncate=False)
-        finally:
-            df.unpersist()
-        summary.append((label, title, rows))
-    return spark.createDataFrame(summary, "label string, title string, rows bigint")
+                        show: bool = True, target: str | None = None) -> DataFrame:
+    """Run, store and show the labelled statements; returns (label, title, rows, path) per statement."""
+    target, run, summary = target or job_folder(spark, "analysis_sql_report", folder), new_run_id(), []
+    for label, title, df in analysis_statements(_shared_model(spark, folder, rules)):
+        path = f"{run_folder(target, run)}/{label}"
+        summary.append((label, title, _store(df, path, f"{label}. {title}", show), path))
+    commit_run(spark, target, run)
+    return spark.createDataFrame(summary, "label string, title string, rows bigint, path string")
 
 
 def _bars(title: str, df: DataFrame, label: str, value: str, width: int = 40) -> None:
@@ -201,29 +228,32 @@ def report_sections(model: ProcurementModel) -> list[tuple[str, str, DataFrame]]
         ("3", "Purchase orders: summary", orders.po_summary(po)),
         ("4", "Inventory: accuracy by category", dashboards.accuracy_bands(
             inventory.inventory_accuracy_by_category(m.inventory, cats))),
+        ("5", "Vendor scorecards", vendors.vendor_scorecard(m.scorecards, cats)
+         .orderBy(F.desc_nulls_last("composite_score"), "vendor_id")),
         ("5", "Vendor scorecards: status distribution", vendors.vendor_status_distribution(m.scorecards)),
         ("6", "KPI cards", kpis.kpi_cards(metrics)),
     ]
 
 
+# Charts: the title's section, its label and its value column.
+CHARTS = {
+    "1": ("On-time rate %", "material_category", "on_time_rate_pct"),
+    "2": ("Saving vs mean quote %", "material_category", "saving_pct"),
+    "4": ("Inventory accuracy %", "material_category", "accuracy_pct"),
+    "5": ("Vendors by status", "status", "count"),
+}
+
+
 def procurement_report(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES,
-                       show: bool = True) -> DataFrame:
-    """Print the six-section report with text charts; returns (section, title, rows)."""
-    summary = []
-    for section, title, df in report_sections(ProcurementModel.load(spark, folder, rules)):
-        df = df.persist(StorageLevel.MEMORY_AND_DISK)  # counted, shown and charted: compute once
-        rows = df.count()
-        if show:
-            print(f"\n== {section}. {title} ==")
-            df.show(SHOW_ROWS, truncate=False)
-            if section == "1":
-                _bars("On-time rate %", df, "material_category", "on_time_rate_pct")
-            elif section == "2":
-                _bars("Saving vs mean quote %", df, "material_category", "saving_pct")
-            elif section == "4":
-                _bars("Inventory accuracy %", df, "material_category", "accuracy_pct")
-            elif section == "5":
-                _bars("Vendors by status", df, "status", "count")
-        df.unpersist()
-        summary.append((section, title, rows))
-    return spark.createDataFrame(summary, "section string, title string, rows bigint")
+                       show: bool = True, target: str | None = None) -> DataFrame:
+    """Store and print the six sections with text charts; returns (section, title, rows, path) per table."""
+    target, run, summary = target or job_folder(spark, "procurement_report", folder), new_run_id(), []
+    for place, (section, title, df) in enumerate(report_sections(_shared_model(spark, folder, rules))):
+        path = f"{run_folder(target, run)}/{place + 1}"
+        rows = _store(df, path, f"== {section}. {title} ==", show)
+        chart = CHARTS.get(section)
+        if show and chart and chart[2] in df.columns:
+            _bars(chart[0], spark.read.parquet(path), *chart[1:])  # one row per category or status
+        summary.append((section, title, rows, path))
+    commit_run(spark, target, run)
+    return spark.createDataFrame(summary, "section string, title string, rows bigint, path string")

@@ -4,7 +4,8 @@ Files are UTF-8 with a header line and RFC 4180 quoting (a quote inside a value
 is doubled), so text with commas, quotes, line breaks or non-ASCII characters
 reads back unchanged (read with ``multiLine``). Money is written as plain
 decimals; doubles are written as fixed-point decimals, never in exponent form.
-A null and an empty string are both written as an empty field.
+White space around a value is kept. A null is written as an empty field and an empty
+string as a quoted one, so both read back as they were.
 
 A file is always written to a new path, never over an existing one; jobs that
 refresh extracts write each refresh into a new run folder (``procura.sources.runs``).
@@ -19,8 +20,9 @@ from pyspark.sql import types as T
 from procura.sources.paths import remove_own_output
 
 CSV_OPTIONS = {"header": "true", "encoding": "UTF-8", "quote": '"', "escape": '"',
-               "lineSep": "\n"}
-READ_OPTIONS = {**CSV_OPTIONS, "multiLine": "true"}
+               "lineSep": "\n", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+# An unquoted empty field is null. The marker only keeps a quoted one from being null as well.
+READ_OPTIONS = {**CSV_OPTIONS, "multiLine": "true", "nullValue": "\u0001"}
 
 
 def _plain_numbers(df: DataFrame) -> DataFrame:

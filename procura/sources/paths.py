@@ -52,10 +52,13 @@ def shared_root(spark: SparkSession) -> str:
 
 
 # Version of the layout of job state; a change of layout starts jobs afresh.
-STATE_LAYOUT = 1
+STATE_LAYOUT = 2
 
 
-def job_folder(spark: SparkSession, job: str, source: str) -> str:
-    """A stable folder for one job over one source, so a rerun resumes where it stopped."""
-    digest = hashlib.sha1(os.path.normpath(source).encode()).hexdigest()[:12]
+def job_folder(spark: SparkSession, job: str, source: str, rules: object = None) -> str:
+    """A stable folder for one job over one source and one set of rules, so a rerun resumes where it stopped.
+
+    Results kept under other rules stay apart, since they would not fit together.
+    """
+    digest = hashlib.sha1(f"{os.path.normpath(source)}|{rules!r}".encode()).hexdigest()[:12]
     return f"{shared_root(spark)}/procura/state-v{STATE_LAYOUT}/{job}/{digest}"

@@ -244,7 +244,7 @@ class _Report:
 
     def run(self, spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES,
             state: str | None = None) -> DataFrame:
-        state = state or job_folder(spark, self.name, folder)
+        state = state or job_folder(spark, self.name, folder, rules)
         _run(self.start(spark, folder, state, rules))
         return read_result(spark, state)
 
@@ -346,7 +346,7 @@ def start_price_spread_by_category(spark: SparkSession, folder: str, state: str,
 def stream_price_spread_by_category(spark: SparkSession, folder: str,
                                     rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Category price spread and selected-price saving, refreshed as quotations arrive."""
-    state = job_folder(spark, "stream_price_spread_by_category", folder)
+    state = job_folder(spark, "stream_price_spread_by_category", folder, rules)
     _run(start_price_spread_by_category(spark, folder, state, rules))
     return read_result(spark, state)
 
@@ -386,7 +386,7 @@ def read_upserted_orders(spark: SparkSession, state: str) -> DataFrame:
 
 def incremental_po_upsert(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The orders table kept by streaming upserts, after the feed available now is read."""
-    state = job_folder(spark, "incremental_po_upsert", folder)
+    state = job_folder(spark, "incremental_po_upsert", folder, rules)
     _run(start_po_upsert(spark, folder, state, rules))
     return read_upserted_orders(spark, state)
 
@@ -447,7 +447,7 @@ def start_inventory_upsert(spark: SparkSession, folder: str, state: str,
 def incremental_inventory_upsert(spark: SparkSession, folder: str,
                                  rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The inventory table kept by streaming upserts, after both feeds available now are read."""
-    state = job_folder(spark, "incremental_inventory_upsert", folder)
+    state = job_folder(spark, "incremental_inventory_upsert", folder, rules)
     _run(start_inventory_upsert(spark, folder, state, rules))
     return _read_or_empty(spark, f"{state}/inventory", "inv_id", INVENTORY)
 
