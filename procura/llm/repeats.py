@@ -180,21 +180,23 @@ def _compare(group: pa.Table) -> pa.Table:
 
 def repeated_ranges(docs: DataFrame) -> DataFrame:
     """(id, start, end) of byte ranges to remove from rows (id, text); ranges may overlap."""
-    seen = materialize(docs.mapInArrow(_anchor_rows, "anchor long, id long, at int"))
-    twice = seen.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
+    # Anchors are dealt out once; counting them and picking the repeated ones both use that.
+    seen = docs.mapInArrow(_anchor_rows, "anchor long, id long, at int").repartition("anchor")
+    twice = seen.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), F.max("id").alias("i"), F.max("at").alias("a")) \
+        .where("n > 1 AND i IS NOT NULL AND a >= 0").select("anchor")
     places = seen.join(twice, "anchor", "left_semi").groupBy("id").agg(F.collect_set("at").alias("places"))
     pieces = materialize(docs.join(places.hint("merge"), "id").select("id", "text", "places").mapInArrow(
         _pieces, "anchor long, id long, first long, lead int, piece binary")
-        .withColumn("hash", F.xxhash64("piece")))
+        .withColumn("hash", F.xxhash64("piece")).withColumn("size", F.length("piece")))
     # Of equal pieces the earliest stays and all others go, without a look at their suffixes.
     same = ["anchor", "hash", "lead"]
     order = F.struct("id", "first")
     earliest = pieces.groupBy(*same).agg(F.min(order).alias("e"))
-    copies = pieces.join(earliest, same).where(order != F.col("e")) \
-        .select("id", F.col("first").alias("start"), (F.col("first") + F.length("piece")).alias("end"))
-    distinct = pieces.join(earliest, same).where(order == F.col("e")).dropDuplicates([*same, "id", "first"])
-    several = earliest.groupBy("anchor").count().where("count > 1").select("anchor")
-    edges = distinct.join(several, "anchor", "left_semi").select("anchor", "id", "first", "piece") \
+    copies = pieces.drop("piece").join(earliest, same).where(order != F.col("e")) \
+        .select("id", F.col("first").alias("start"), (F.col("first") + F.col("size")).alias("end"))
+    several = pieces.select(*same).distinct().groupBy("anchor").count().where("count > 1").select("anchor")
+    edges = pieces.groupBy(*same).agg(F.min(F.struct("id", "first", "piece")).alias("e")) \
+        .join(several, "anchor", "left_semi").select("anchor", "e.*") \
         .groupBy("anchor").applyInArrow(_compare, "id long, start long, end long")
     return copies.union(edges)
 
