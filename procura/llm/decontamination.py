@@ -198,7 +198,8 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, least: float = SIMI
     """The documents in which no benchmark item is found, with their columns unchanged."""
     held = hold_row(docs).withColumn("key", F.xxhash64("row.doc_id", "row.text"))
     found = benchmark_matches(held.select("key", F.col("row.text").alias("text")), benchmark, least)
-    return held.join(found.select("key").distinct(), "key", "left_anti").select("row.*")
+    # What is found grows with the corpus, so it is never broadcast.
+    return held.join(found.select("key").distinct().hint("merge"), "key", "left_anti").select("row.*")
 
 
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:

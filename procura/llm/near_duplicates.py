@@ -27,7 +27,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from procura.llm.frames import hold_row, materialize, read_table
@@ -136,7 +136,7 @@ def links(docs: DataFrame, first: DataFrame, least: float = SIMILARITY) -> DataF
     placed = materialize(near.join(blocks, "class").select(
         F.col("node").alias("id"), F.col("class").alias("near"), F.greatest("blocks", F.lit(1)).alias("blocks"),
         F.pmod(F.xxhash64("node"), F.greatest("blocks", F.lit(1))).cast("int").alias("block")))
-    cells = docs.join(placed, "id").select("id", "near", "block", "blocks", "text") \
+    cells = docs.join(placed.hint("merge"), "id").select("id", "near", "block", "blocks", "text") \
         .mapInArrow(_cells, "id long, near long, block int, blocks int, cells array<long>")
     # Each text goes to every task that compares its block with another.
     dealt = cells.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))) \
@@ -169,10 +169,10 @@ def drop_near_duplicates(docs: DataFrame, least: float = SIMILARITY) -> DataFram
     """One document of each class, the one with the smallest id, with its columns unchanged."""
     held = hold_row(docs).withColumn("id", row_id(F.col("row.doc_id"), F.col("row.text")))
     classes = materialize(near_duplicate_classes(held.select("id", F.col("row.text").alias("text")), least))
-    kept = classes.where("id = class_id").groupBy("id").count()
-    once = held.join(kept.where("count = 1"), "id", "left_semi").select("row")
-    again = held.join(kept.where("count > 1"), "id", "left_semi").dropDuplicates(["id"]).select("row")
-    return once.union(again).select("row.*")
+    first = classes.where("id = class_id").select("id").distinct()
+    # The ids grow with the corpus, so they are never broadcast. Rows that repeat an id meet here too.
+    again = F.row_number().over(Window.partitionBy("id").orderBy(F.lit(1)))
+    return held.join(first.hint("merge"), "id").withColumn("again", again).where("again = 1").select("row.*")
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
