@@ -46,7 +46,7 @@ def words_of(text: Column) -> Column:
     return F.regexp_extract_all(F.translate(text, CAPITALS, SMALL), F.lit(WORD + "+"), F.lit(0))
 
 
-def _any_of(words: list[str], between: str = "") -> str:
+def _any_of(words: list[str]) -> str:
     """A pattern for any of these words or phrases, standing alone, capitals or not."""
     options = "|".join(w.replace(" ", OTHER + "+") for w in sorted(words))
     return f"(?i)(?<!{WORD})(?:{options})(?!{WORD})"

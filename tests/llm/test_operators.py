@@ -9,6 +9,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -148,9 +149,8 @@ def test_misspelled_terms_match():
     matcher = toxicity.Matcher.of([toxicity.Term("blorfy", True), toxicity.Term("zann", False)])
     data = {"blorfy": 2, "blorfi": 1, "blrfy": 1, "bloorfy": 1, "blarfi": 0, "blorfyer": 0, "zannish": 2, "zan": 0}
     for word, expected in data.items():
-        raw = pa.array(word.encode()).to_numpy(zero_copy_only=False)
-        letters = __import__("numpy").array(list(raw), "uint8")
-        assert matcher.match(letters, __import__("numpy").array([0]), __import__("numpy").array([len(word)]))[0] == expected
+        letters = np.frombuffer(word.encode(), np.uint8)
+        assert matcher.match(letters, np.array([0]), np.array([len(word)]))[0] == expected
 
 
 def test_language_model_prefers_known_prose(spark):
