@@ -170,13 +170,12 @@ LEFT JOIN (SELECT vendor_id, count(*) AS n, sum(selected) AS sel FROM vendor_quo
 LEFT JOIN ({_VENDOR_ORDERS_SQL}) o ON s.vendor_id = o.vendor_id"""
 
 VENDOR_SPEND_CONCENTRATION_SQL = f"""
-WITH s AS (SELECT cat_id, vendor_id, sum(total_value_inr) AS spend FROM purchase_orders GROUP BY ALL),
-r AS (SELECT *, row_number() OVER w AS spend_rank, sum(spend) OVER w AS up_to,
-        sum(spend) OVER (PARTITION BY cat_id) AS total
-      FROM s WHERE spend > 0
-      WINDOW w AS (PARTITION BY cat_id ORDER BY spend DESC, vendor_id ROWS UNBOUNDED PRECEDING))
 SELECT cat_id, vendor_id, CAST(spend AS DECIMAL(38,2)) AS spend_inr, spend_rank,
   {sql_round_ratio("100 * up_to", "total", 2, numer_scale=2, denom_scale=2, precision=5)} AS cumulative_share_pct,
   CASE WHEN 100 * (up_to - spend) < 80 * total THEN 'A' WHEN 100 * (up_to - spend) < 95 * total THEN 'B'
        ELSE 'C' END AS abc_class
-FROM r"""
+FROM (SELECT *, row_number() OVER w AS spend_rank, sum(spend) OVER w AS up_to,
+        sum(spend) OVER (PARTITION BY cat_id) AS total
+      FROM (SELECT cat_id, vendor_id, sum(total_value_inr) AS spend FROM purchase_orders GROUP BY cat_id, vendor_id)
+      WHERE spend > 0
+      WINDOW w AS (PARTITION BY cat_id ORDER BY spend DESC, vendor_id ROWS UNBOUNDED PRECEDING))"""
