@@ -30,6 +30,11 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return [str(st.getPath().getName()) for st in fs.listStatus(p)]
 
 
+def folder_bytes(spark: SparkSession, path: str) -> int:
+    p, fs = _fs(spark, path)
+    return int(fs.getContentSummary(p).getLength())
+
+
 def remove_own_output(spark: SparkSession, path: str) -> None:
     """Delete a folder this process has just written itself (never call it on other paths)."""
     p, fs = _fs(spark, path)
@@ -52,7 +57,7 @@ def shared_root(spark: SparkSession) -> str:
 
 
 # Version of the layout of job state; a change of layout starts jobs afresh.
-STATE_LAYOUT = 2
+STATE_LAYOUT = 3
 
 
 def job_folder(spark: SparkSession, job: str, source: str, rules: object = None) -> str:

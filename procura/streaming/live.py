@@ -2,9 +2,9 @@
 
 Each job is a Structured Streaming query:
 
-* the orders and inventory tables are kept current by merging each
-  micro-batch into keyed, bucketed Parquet tables of the newest order versions
-  and current stock counts (``procura.streaming.tables``);
+* the orders and inventory tables are kept current by appending each
+  micro-batch to keyed tables of the newest order versions, current stock counts
+  and receipts (``procura.streaming.tables``);
 * aggregate reports add the signed contributions of the orders a micro-batch
   changes to running sums over a small key space (categories, months, one
   summary row, vendors) and write the finished report after every trigger;
@@ -25,7 +25,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -36,19 +36,11 @@ from procura.functions.rounding import pct
 from procura.operators.derive import is_valid_order, order_columns
 from procura.operators.inventory import replenishment_alerts
 from procura.operators.orders import po_summary_from_sums
-from procura.operators.versions import latest_per_key
 from procura.schemas import INVENTORY, PURCHASE_ORDERS, RAW_SCHEMAS
 from procura.sources.paths import exists, job_folder, list_children, remove_own_output
 from procura.sources.tables import read_table
 from procura.streaming.sources import read_feed_stream
-from procura.streaming.tables import (
-    BUCKET,
-    ensure_checkpoint_dir,
-    merge_into,
-    merge_newest,
-    read_keyed_rows,
-    read_keyed_table,
-)
+from procura.streaming.tables import KeyedTable, complete_folders
 
 Trigger = dict
 
@@ -105,8 +97,6 @@ def _finish_batch(batch: DataFrame, batch_id: int, finish: Callable[[DataFrame],
         batch.unpersist()
 
 
-ORDER_BUCKETS = 64
-
 # Stored order versions: the order columns, the version's feed_seq, and valid = 0
 # for an order whose newest version fails validation (a tombstone with null
 # order columns, so a late older version cannot bring the order back).
@@ -117,6 +107,9 @@ CURRENT_COUNTS = T.StructType([
     T.StructField("po_id", T.StringType()), T.StructField("count_id", T.LongType()),
     T.StructField("counted_at", T.TimestampType()), T.StructField("system_qty", T.LongType()),
     T.StructField("issued_qty", T.LongType())])
+# Stored goods receipts: valid = 0 for an order that has none since that micro-batch.
+RECEIPTS = T.StructType(INVENTORY.fields + [
+    T.StructField("batch", T.LongType()), T.StructField("valid", T.IntegerType())])
 
 
 def newest_order() -> list:
@@ -127,6 +120,18 @@ def newest_count() -> list:
     return [F.col("counted_at").desc(), F.col("count_id").desc()]
 
 
+def newest_receipt() -> list:
+    return [F.col("batch").desc()]
+
+
+def orders_table(spark: SparkSession, state: str) -> KeyedTable:
+    return KeyedTable(spark, f"{state}/orders", ORDER_VERSIONS, "po_id", newest_order)
+
+
+def receipts_table(spark: SparkSession, state: str) -> KeyedTable:
+    return KeyedTable(spark, f"{state}/inventory", RECEIPTS, "po_id", newest_receipt)
+
+
 def order_versions(feed_rows: DataFrame, categories: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Order-version rows of po_feed rows: derived columns when valid, else a tombstone."""
     rows = feed_rows.select(*derive.ORDER_FEED_COLUMNS).withColumn("_seq", F.col("feed_seq"))
@@ -138,14 +143,6 @@ def order_versions(feed_rows: DataFrame, categories: DataFrame, rules: Rules = D
     return valid.unionByName(dead)
 
 
-def _read_keyed(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
-    """A keyed table with its declared schema (empty before its first write)."""
-    if not exists(spark, table):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(T.StructType(schema.fields + [T.StructField(BUCKET, T.IntegerType())])) \
-        .parquet(table).filter(F.col(schema.fieldNames()[0]).isNotNull()).select(*schema.fieldNames())
-
-
 # Signed contributions of changed orders -------------------------------------------
 
 def _s(col) -> F.Column:
@@ -165,88 +162,77 @@ def signed_changes(incoming: DataFrame, stored: DataFrame) -> DataFrame:
     enters with sign +1; tombstones (invalid versions) contribute nothing.
     Repeated rows and stale versions give no row at all.
     """
-    seqs = incoming.select("po_id", F.col("feed_seq").alias("_new")).join(
-        stored.select("po_id", F.col("feed_seq").alias("_old")), "po_id", "left")
-    newer = seqs.filter(F.col("_old").isNull() | (F.col("_new") > F.col("_old"))).select("po_id")
-    plus = incoming.join(newer, "po_id", "left_semi").filter(F.col("valid") == 1)
-    minus = stored.join(newer, "po_id", "left_semi").filter(F.col("valid") == 1)
-    return plus.withColumn("sign", F.lit(1)).unionByName(minus.withColumn("sign", F.lit(-1)))
-
-
-def _batch_folders(spark: SparkSession, root: str) -> dict[int, str]:
-    """Complete per-batch folders ``<root>/<batch id>-<token>`` by batch id."""
-    found: dict[int, str] = {}
-    if exists(spark, root):
-        for name in sorted(list_children(spark, root)):
-            if exists(spark, f"{root}/{name}/_SUCCESS"):
-                found[int(name.split("-", 1)[0])] = f"{root}/{name}"
-    return found
+    both = incoming.withColumn("sign", F.lit(1)).unionByName(stored.withColumn("sign", F.lit(-1)))
+    order = Window.partitionBy("po_id")
+    new = F.max(F.when(F.col("sign") == 1, F.col("feed_seq"))).over(order)
+    old = F.max(F.when(F.col("sign") == -1, F.col("feed_seq"))).over(order)
+    return both.withColumn("_newer", old.isNull() | (new > old)) \
+        .filter(F.col("_newer") & (F.col("valid") == 1)).drop("_newer")
 
 
 class _Report:
     """A streaming report: signed sums per key over the current order versions.
 
-    Each micro-batch computes the signed contributions of the orders it
-    changes, adds them to the running sums of the previous batch and writes the
-    new sums to ``<state>/sums/<batch id>-<token>`` before it merges the order
-    versions into ``<state>/orders``. A replayed batch finds its sums already
-    written and reuses them, so nothing is counted twice; the merge itself is
-    idempotent. Everything runs as built-in DataFrame operations.
+    Each micro-batch stores its order versions, adds the signed contributions of
+    the orders it changes to the running sums of the batch before, and writes the
+    new sums to ``<state>/sums/<batch id>-<token>``. A replayed batch compares its
+    orders with those stored before it, or finds its sums already written, so
+    nothing is counted twice. Everything runs as built-in DataFrame operations.
     """
 
     def __init__(self, name: str, keys: Callable[[], list], sums: Callable[[], list],
                  finish: Callable[[SparkSession, str, DataFrame, Rules], DataFrame]):
         self.name, self.keys, self.sums, self.finish = name, keys, sums, finish
 
+    def totals(self, changes: DataFrame) -> DataFrame:
+        return changes.groupBy(*self.keys()).agg(*self.sums())
+
     def start(self, spark: SparkSession, folder: str, state: str, rules: Rules = DEFAULT_RULES,
-              trigger: Trigger | None = None, max_files_per_trigger: int | None = None,
-              buckets: int = ORDER_BUCKETS) -> StreamingQuery:
-        ensure_checkpoint_dir(spark, f"{state}/rdd-checkpoints")
+              trigger: Trigger | None = None, max_files_per_trigger: int | None = None) -> StreamingQuery:
         feed = read_feed_stream(spark, folder, "po_feed", max_files_per_trigger)
         categories = read_table(spark, folder, "material_categories")
-        versions, sums_root = f"{state}/orders", f"{state}/sums"
+        orders, sums_root = orders_table(spark, state), f"{state}/sums"
         write = _result_writer(spark, state)
         token = uuid.uuid4().hex[:8]
         own: list[str] = []
 
-        def running_sums(batch: DataFrame, batch_id: int) -> str:
-            written = _batch_folders(spark, sums_root)
+        def running_sums(batch_id: int) -> str:
+            written = complete_folders(spark, sums_root, before=batch_id + 1)
             if batch_id in written:
                 return written[batch_id]  # a replayed batch: its sums are already in
-            incoming = latest_per_key(order_versions(batch, categories, rules), ["po_id"], newest_order())
-            stored = read_keyed_rows(spark, versions, ORDER_VERSIONS, "po_id", incoming.select("po_id"), buckets)
-            deltas = signed_changes(incoming, stored).groupBy(*self.keys()).agg(*self.sums())
-            n_keys = len(deltas.columns) - len(self.sums())
-            earlier = [b for b in written if b < batch_id]
-            if earlier:
-                deltas = spark.read.parquet(written[max(earlier)]).unionByName(deltas)
-            key_names, sum_names = deltas.columns[:n_keys], deltas.columns[n_keys:]
-            totals = deltas.groupBy(*key_names).agg(*[F.sum(c).alias(c) for c in sum_names])
+            incoming = orders.batch(batch_id)
+            sums = self.totals(signed_changes(incoming, orders.current(before=batch_id, keys=incoming)))
+            if written:
+                n_keys = len(self.keys())
+                key_names, sum_names = sums.columns[:n_keys], sums.columns[n_keys:]
+                sums = spark.read.parquet(written[max(written)]).unionByName(sums) \
+                    .groupBy(*key_names).agg(*[F.sum(c).alias(c) for c in sum_names])
             path = f"{sums_root}/{batch_id:012d}-{token}"
-            totals.write.mode("errorifexists").parquet(path)
-            for earlier_own in own:
+            sums.write.mode("errorifexists").parquet(path)
+            for earlier_own in own[:-1]:  # the last one is what a replay of this batch adds to
                 remove_own_output(spark, earlier_own)
-            own[:] = [path]
+            own[:] = [*own[-1:], path]
             return path
 
         def on_batch(batch: DataFrame, batch_id: int) -> None:
             batch = batch.persist()
             try:
-                if batch.isEmpty():
-                    return
-                sums = running_sums(batch, batch_id)
-                merge_newest(spark, versions, order_versions(batch, categories, rules), "po_id",
-                             newest_order(), buckets)
-                write(self.finish(spark, folder, spark.read.parquet(sums), rules), batch_id)
+                orders.append(order_versions(batch, categories, rules), batch_id)
             finally:
                 batch.unpersist()
+            write(self.finish(spark, folder, spark.read.parquet(running_sums(batch_id)), rules), batch_id)
+            orders.compact(batch_id)
         return _start(feed.select(*derive.ORDER_FEED_COLUMNS), "append", on_batch, state, trigger, self.name)
 
     def run(self, spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES,
             state: str | None = None) -> DataFrame:
         state = state or job_folder(spark, self.name, folder, rules)
         _run(self.start(spark, folder, state, rules))
-        return read_result(spark, state)
+        if exists(spark, f"{state}/results"):
+            return read_result(spark, state)
+        # No file has arrived yet: the report over no orders.
+        none = spark.createDataFrame([], T.StructType(ORDER_VERSIONS.fields + [T.StructField("sign", T.IntegerType())]))
+        return self.finish(spark, folder, self.totals(none), rules)
 
 
 def _finish_on_time_by_category(spark, folder, sums, rules):
@@ -262,7 +248,8 @@ def _finish_monthly(spark, folder, sums, rules):
 
 def _finish_po_summary(spark, folder, sums, rules):
     spend = F.when(F.col("total_pos") > 0, F.col("total_spend_inr"))
-    return po_summary_from_sums(sums.withColumn("total_spend_inr", spend))
+    counts = ["total_pos", "on_time_deliveries", "three_way_pass", "amended_pos", "received"]
+    return po_summary_from_sums(sums.na.fill(0, counts).withColumn("total_spend_inr", spend))
 
 
 def _finish_scorecards(spark, folder, sums, rules):
@@ -354,34 +341,31 @@ def stream_price_spread_by_category(spark: SparkSession, folder: str,
 # Incrementally maintained tables -------------------------------------------------------
 
 def start_po_upsert(spark: SparkSession, folder: str, state: str, rules: Rules = DEFAULT_RULES,
-                    trigger: Trigger | None = None, max_files_per_trigger: int | None = None,
-                    buckets: int = ORDER_BUCKETS) -> StreamingQuery:
-    """Keep ``<state>/orders`` equal to the derived orders of everything read so far.
+                    trigger: Trigger | None = None, max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Keep the table ``<state>/orders`` equal to the derived orders of everything read so far.
 
-    Each micro-batch is merged into the stored versions, newest feed_seq
-    winning, with built-in operations only: no streaming state is needed
+    Each micro-batch is added to the stored versions, of which the newest
+    feed_seq counts, with built-in operations only: no streaming state is needed
     because the table itself remembers each order's newest version.
     """
-    ensure_checkpoint_dir(spark, f"{state}/rdd-checkpoints")
     feed = read_feed_stream(spark, folder, "po_feed", max_files_per_trigger)
     categories = read_table(spark, folder, "material_categories")
-    table = f"{state}/orders"
+    orders = orders_table(spark, state)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            merge_newest(spark, table, order_versions(batch, categories, rules), "po_id", newest_order(),
-                         buckets)
+            orders.append(order_versions(batch, categories, rules), batch_id)
         finally:
             batch.unpersist()
+        orders.compact(batch_id)
     return _start(feed.select(*derive.ORDER_FEED_COLUMNS), "append", on_batch, state, trigger,
                   "incremental_po_upsert")
 
 
 def read_upserted_orders(spark: SparkSession, state: str) -> DataFrame:
     """The current orders kept by ``start_po_upsert`` under `state`."""
-    versions = _read_keyed(spark, f"{state}/orders", ORDER_VERSIONS)
-    return versions.filter(F.col("valid") == 1).select(*PURCHASE_ORDERS.fieldNames())
+    return orders_table(spark, state).current().filter(F.col("valid") == 1).select(*PURCHASE_ORDERS.fieldNames())
 
 
 def incremental_po_upsert(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -393,17 +377,15 @@ def incremental_po_upsert(spark: SparkSession, folder: str, rules: Rules = DEFAU
 
 def start_inventory_upsert(spark: SparkSession, folder: str, state: str,
                            rules: Rules = DEFAULT_RULES, trigger: Trigger | None = None,
-                           max_files_per_trigger: int | None = None,
-                           buckets: int = ORDER_BUCKETS) -> StreamingQuery:
+                           max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Keep ``<state>/inventory`` equal to the goods receipts derived from everything read so far.
 
-    Both feeds arrive in one stream. Each micro-batch merges its order versions
-    and stock counts into keyed tables of the newest version and the current
+    Both feeds arrive in one stream. Each micro-batch adds its order versions
+    and stock counts to keyed tables of the newest version and the current
     count per order, then re-derives the receipts of just the orders it touched
-    and upserts them, or removes those that no longer qualify. Every step is
+    and stores them, or marks those that no longer qualify. Every step is
     idempotent, so a replayed micro-batch changes nothing.
     """
-    ensure_checkpoint_dir(spark, f"{state}/rdd-checkpoints")
     order_cols = derive.ORDER_FEED_COLUMNS
     count_cols = ["count_id", "counted_at", "system_qty", "issued_qty"]
     feed = read_feed_stream(spark, folder, "po_feed", max_files_per_trigger)
@@ -414,32 +396,26 @@ def start_inventory_upsert(spark: SparkSession, folder: str, state: str,
                               *[F.lit(None).cast(RAW_SCHEMAS["po_feed"][c].dataType).alias(c)
                                 for c in order_cols if c != "po_id"], *count_cols)
     categories = read_table(spark, folder, "material_categories")
-    orders_table, counts_table, table = f"{state}/orders", f"{state}/counts", f"{state}/inventory"
+    orders, receipts = orders_table(spark, state), receipts_table(spark, state)
+    stock = KeyedTable(spark, f"{state}/counts", CURRENT_COUNTS, "po_id", newest_count)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            if batch.isEmpty():
-                return
-            merge_newest(spark, orders_table,
-                         order_versions(batch.filter(F.col("kind") == "order"), categories, rules),
-                         "po_id", newest_order(), buckets)
-            merge_newest(spark, counts_table,
-                         batch.filter((F.col("kind") == "count") & F.col("issued_qty").isNotNull())
-                         .select(*CURRENT_COUNTS.fieldNames()), "po_id", newest_count(), buckets)
+            orders.append(order_versions(batch.filter(F.col("kind") == "order"), categories, rules), batch_id)
+            stock.append(batch.filter((F.col("kind") == "count") & F.col("issued_qty").isNotNull()), batch_id)
             touched = batch.select("po_id").distinct()
-            closed = (read_keyed_rows(spark, orders_table, ORDER_VERSIONS, "po_id", touched, buckets)
-                      .filter((F.col("valid") == 1) & (F.col("status") == "Closed"))
-                      .select("po_id", "cat_id", "project_id", "actual_date", "quantity", "unit"))
-            current = read_keyed_rows(spark, counts_table, CURRENT_COUNTS, "po_id", touched, buckets).select(
-                "po_id", "system_qty", "issued_qty")
-            receipts = closed.join(current, "po_id")
-            upserts = derive.inventory_columns(receipts, rules.inventory).select(*INVENTORY.fieldNames())
-            removed = touched.join(receipts.select("po_id"), "po_id", "left_anti").select(
-                F.concat(F.lit("INV-"), "po_id").alias("inv_id"))
-            merge_into(spark, table, upserts, removed, "inv_id", buckets)
+            closed = orders.current(keys=touched).filter((F.col("valid") == 1) & (F.col("status") == "Closed")) \
+                .select("po_id", "cat_id", "project_id", "actual_date", "quantity", "unit")
+            counted = stock.current(keys=touched).select("po_id", "system_qty", "issued_qty")
+            derived = derive.inventory_columns(closed.join(counted, "po_id"), rules.inventory)
+            receipts.append(touched.join(derived, "po_id", "left").select(
+                *INVENTORY.fieldNames(), F.lit(batch_id).cast("long").alias("batch"),
+                F.col("inv_id").isNotNull().cast("int").alias("valid")), batch_id)
         finally:
             batch.unpersist()
+        for table in (orders, stock, receipts):
+            table.compact(batch_id)
     return _start(orders_in.unionByName(counts_in), "append", on_batch, state, trigger,
                   "incremental_inventory_upsert")
 
@@ -449,7 +425,12 @@ def incremental_inventory_upsert(spark: SparkSession, folder: str,
     """The inventory table kept by streaming upserts, after both feeds available now are read."""
     state = job_folder(spark, "incremental_inventory_upsert", folder, rules)
     _run(start_inventory_upsert(spark, folder, state, rules))
-    return _read_or_empty(spark, f"{state}/inventory", "inv_id", INVENTORY)
+    return read_inventory(spark, state)
+
+
+def read_inventory(spark: SparkSession, state: str) -> DataFrame:
+    """The current goods receipts kept by ``start_inventory_upsert`` under `state`."""
+    return receipts_table(spark, state).current().filter(F.col("valid") == 1).select(*INVENTORY.fieldNames())
 
 
 def stream_replenishment_alerts(spark: SparkSession, folder: str,
@@ -458,10 +439,3 @@ def stream_replenishment_alerts(spark: SparkSession, folder: str,
     inventory = incremental_inventory_upsert(spark, folder, rules)
     return replenishment_alerts(inventory, read_table(spark, folder, "projects"),
                                 read_table(spark, folder, "material_categories"))
-
-
-def _read_or_empty(spark: SparkSession, table: str, key: str, schema: T.StructType) -> DataFrame:
-    if exists(spark, table):
-        return read_keyed_table(spark, table, key, schema.fieldNames())
-    return spark.createDataFrame([], schema)
-

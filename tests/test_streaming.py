@@ -23,6 +23,7 @@ from procura.streaming import live
 
 from .conftest import sample
 from .helpers import normalised
+from .tables import CATEGORIES, frame, order
 
 PARTS = 4
 
@@ -75,7 +76,7 @@ def test_po_upsert_equals_batch(spark, feed_folder, tmp_path):
 def test_inventory_upsert_equals_batch(spark, feed_folder, tmp_path):
     state = str(tmp_path / "inv")
     _run_in_steps(live.start_inventory_upsert, spark, feed_folder, state)
-    got = spark.read.parquet(f"{state}/inventory").filter("inv_id IS NOT NULL").drop("bucket")
+    got = live.read_inventory(spark, state)
     model = ProcurementModel.load(spark, feed_folder)
     expected = model.inventory
     assert normalised(got.select(*expected.columns).collect()) == normalised(expected.collect())
@@ -117,18 +118,15 @@ def test_price_spread_stream_counts_repeated_quotes_once(spark, tmp_path):
 
 
 def test_order_merge_is_idempotent_and_tombstones_block_stale_versions(spark, tmp_path):
-    from pyspark.sql import functions as F
-
-    from procura.streaming.tables import merge_newest
-
-    from .tables import CATEGORIES, frame, order
-
-    table = str(tmp_path / "orders")  # the orders table of a job with state folder tmp_path
+    table = live.orders_table(spark, str(tmp_path))
     categories = frame(spark, "material_categories", CATEGORIES)
 
+    batch_ids = iter(range(10))
+
     def apply(rows):
-        versions = live.order_versions(frame(spark, "po_feed", rows), categories)
-        merge_newest(spark, table, versions, "po_id", [F.col("feed_seq").desc()], 8)
+        batch_id = next(batch_ids)
+        table.append(live.order_versions(frame(spark, "po_feed", rows), categories), batch_id)
+        table.compact(batch_id)
 
     def current():
         return sorted((r.po_id, r.quantity) for r in live.read_upserted_orders(spark, str(tmp_path)).collect())
@@ -172,7 +170,60 @@ def test_replayed_micro_batch_leaves_inventory_unchanged(spark, feed_folder, tmp
     _run_in_steps(live.start_inventory_upsert, spark, feed_folder, state, steps=2)
     _lose_last_commit(tmp_path / "inv-replay")
     _run_in_steps(live.start_inventory_upsert, spark, feed_folder, state, steps=2)
-    got = live.read_keyed_table(spark, f"{state}/inventory", "inv_id",
-                                ProcurementModel.load(spark, feed_folder).inventory.columns)
+    got = live.read_inventory(spark, state)
     expected = ProcurementModel.load(spark, feed_folder).inventory
     assert normalised(got.collect()) == normalised(expected.collect())
+
+
+@pytest.mark.parametrize("step", ["append", "batch", "compact"])
+def test_failure_between_steps_loses_and_repeats_nothing(spark, feed_folder, tmp_path, monkeypatch, step):
+    """The job fails once in its third micro-batch, before or after the orders are stored."""
+    report, state = live.PO_SUMMARY, str(tmp_path / "state")
+    original, calls = getattr(live.KeyedTable, step), []
+
+    def failing(self, *args):
+        calls.append(step)
+        if len(calls) == 3:
+            raise RuntimeError("stopped here")
+        return original(self, *args)
+
+    monkeypatch.setattr(live.KeyedTable, step, failing)
+    stopped = report.start(spark, feed_folder, state, max_files_per_trigger=1)
+    with pytest.raises(Exception, match="stopped here"):
+        stopped.awaitTermination()
+    _run_in_steps(report.start, spark, feed_folder, state, steps=1)
+    model = ProcurementModel.load(spark, feed_folder)
+    assert normalised(live.read_result(spark, state).collect()) == normalised(po_summary(model.purchase_orders).collect())
+    got = live.read_upserted_orders(spark, state)
+    assert normalised(got.collect()) == normalised(model.purchase_orders.collect())
+
+
+def test_small_batch_writes_only_its_own_rows(spark, tmp_path):
+    table = live.orders_table(spark, str(tmp_path))
+    categories = frame(spark, "material_categories", CATEGORIES)
+    many = [order(f"P{i}", i) for i in range(2000)]
+    for batch_id, rows in enumerate([many, [order("P7", 5000, quantity=1)]]):
+        table.append(live.order_versions(frame(spark, "po_feed", rows), categories), batch_id)
+        table.compact(batch_id)
+    assert table.batch(1).count() == 1
+    assert not (tmp_path / "orders" / "compacted").exists()
+    assert table.current().count() == 2000
+    assert table.current().filter("po_id = 'P7'").first().quantity == 1
+
+
+@pytest.mark.parametrize("files", [0, 1])
+def test_feed_without_rows_equals_batch(spark, tmp_path, files):
+    src, folder = sample("sf0.001"), tmp_path / "source"
+    os.makedirs(folder / "po_feed.parquet")
+    for name in RAW_TABLES:
+        if name != "po_feed":
+            pq.write_table(pq.read_table(f"{src}/{name}.parquet"), folder / f"{name}.parquet")
+    if files:
+        pq.write_table(pq.read_table(f"{src}/po_feed.parquet").slice(0, 0), folder / "po_feed.parquet" / "part-0.parquet")
+    model = ProcurementModel.load(spark, str(folder))
+    for report, expected in [(live.ON_TIME_BY_CATEGORY, planning.on_time_by_category(model.purchase_orders, model.categories)),
+                             (live.MONTHLY_PO_ACTIVITY, planning.monthly_po_activity(model.purchase_orders)),
+                             (live.PO_SUMMARY, po_summary(model.purchase_orders)),
+                             (live.VENDOR_SCORECARDS, model.scorecards)]:
+        got = report.run(spark, str(folder), state=str(tmp_path / report.name))
+        assert normalised(got.collect()) == normalised(expected.collect())
