@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -87,6 +87,30 @@ def amendments_by_category(purchase_orders: DataFrame, categories: DataFrame) ->
 
 
 # Reference SQL (DuckDB dialect) over the model tables.
+AUDITED_COLUMNS = ["actual_date", "cat_id", "order_date", "project_id", "promised_lead_days", "quantity",
+                   "unit_price_inr", "vendor_id"]
+
+
+def order_change_history(po_feed: DataFrame) -> DataFrame:
+    """One row per version of every order: what it changed and by how much the order's value moved.
+
+    Versions count by feed_seq, whatever their time of arrival, and invalid ones are
+    included. Dealing the feed out by order serves both dropping copies and the window.
+    """
+    versions = po_feed.select("po_id", "feed_seq", *AUDITED_COLUMNS).repartition("po_id") \
+        .dropDuplicates(["po_id", "feed_seq"]) \
+        .withColumn("value_inr", (F.col("quantity").cast(T.DecimalType(20, 0)) * F.col("unit_price_inr"))
+                    .cast(T.DecimalType(38, 2)))
+    order = Window.partitionBy("po_id").orderBy("feed_seq")
+    number = F.row_number().over(order)
+    changed = F.array(*[F.when((number > 1) & ~F.col(c).eqNullSafe(F.lag(c).over(order)), F.lit(c))
+                        for c in AUDITED_COLUMNS])
+    return versions.select(
+        "po_id", "feed_seq", number.alias("version_no"), F.lead("feed_seq").over(order).alias("next_feed_seq"),
+        "value_inr", (F.col("value_inr") - F.lag("value_inr").over(order)).cast(T.DecimalType(38, 2))
+        .alias("value_change_inr"), F.array_compact(changed).alias("changed"))
+
+
 PO_SUMMARY_SQL = f"""
 SELECT count(*) AS total_pos,
   count(*) FILTER (WHERE on_time = 1) AS on_time_deliveries,

@@ -113,6 +113,10 @@ def spend_by_state(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULE
     return planning.spend_by_state(m.purchase_orders, m.projects)
 
 
+def order_change_history(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    return orders.order_change_history(_model(spark, folder, rules).raw.po_feed)
+
+
 # Price benchmarking -----------------------------------------------------------
 
 def price_spread_by_category(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
