@@ -20,7 +20,9 @@ one document.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
+from itertools import chain, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -33,37 +35,37 @@ from procura.llm.words import CHUNK_BYTES, VALUE, _powers, mix, text_bytes
 
 LENGTH = 100   # bytes of a string that must not repeat
 ANCHOR = 32    # bytes of an anchor
+SORTED_BYTES = 1 << 16    # text whose suffixes are sorted together, at least
+MOST_PIECES = 20_000      # different pieces of one anchor that one task compares
 
 
 def suffix_order(text: bytes) -> list[int]:
     """The starts of all suffixes of `text` in lexicographic order."""
     n = len(text)
-    smaller = [n] * (n + 1)          # where the next smaller suffix starts
+    words = [b""] * n                # the longest Lyndon prefix of each suffix
+    smaller = [n] * n                # where the next smaller suffix starts
+    first, following = [-1] * (n + 1), [-1] * n    # chains of the suffixes that point to one place
     for i in range(n - 1, -1, -1):
         j = i + 1
-        while j < n and text[i:j] < text[j:smaller[j]]:
+        word = text[i:j]
+        while j < n and word < words[j]:
             j = smaller[j]
-        smaller[i] = j
-    groups: dict[bytes, int] = {}
-    pointing: list[list[int]] = [[] for _ in range(n + 1)]
-    for i in range(n):
-        word = text[i:smaller[i]]
-        groups[word] = groups.get(word, 0) + 1
-        pointing[smaller[i]].append(i)
-    place = 0
-    for word in sorted(groups):
-        groups[word], place = place, place + groups[word]
+            word = text[i:j]
+        words[i], smaller[i] = word, j
+        following[i], first[j] = first[j], i
+    sizes, groups, place = Counter(words), {}, 0
+    for word in sorted(sizes):
+        groups[word] = place
+        place += sizes[word]
     order = [0] * n
-
-    def put(at: int) -> None:
-        for i in pointing[at]:
-            word = text[i:at]
-            order[groups[word]] = i
-            groups[word] += 1
-
-    put(n)
-    for at in range(n):
-        put(order[at])
+    for at in chain([n], order):     # `order` fills up ahead of its own reader
+        i = first[at]
+        while i >= 0:
+            word = words[i]
+            place = groups[word]
+            order[place] = i
+            groups[word] = place + 1
+            i = following[i]
     return order
 
 
@@ -138,44 +140,61 @@ def repeated_strings(pieces: list[bytes], earlier: list[tuple[int, int]]) -> lis
 
     `earlier` says where each piece stands, as (id, place); its strings follow on.
     """
-    text, owner, begins = b"".join(pieces), [], []
-    for i, piece in enumerate(pieces):
-        begins.append(len(owner))
-        owner += [i] * len(piece)
-    found, run, string = [], [], None
-
-    def close() -> None:
+    # Falling order and a zero byte between pieces keep Lyndon prefixes within one piece.
+    falling = sorted(range(len(pieces)), key=pieces.__getitem__, reverse=True)
+    text = b"\0".join([pieces[i] for i in falling])
+    sizes = np.array([len(pieces[i]) for i in falling])
+    begins = np.cumsum(sizes + 1) - sizes - 1
+    order = np.array(suffix_order(text), np.int64)
+    owner = np.searchsorted(begins, order, "right") - 1
+    at = order - begins[owner]
+    whole = at + LENGTH <= sizes[owner]
+    found = []
+    strings = zip(order[whole].tolist(), np.array(falling)[owner[whole]].tolist(), at[whole].tolist())
+    for _, same in groupby(strings, lambda s: text[s[0]:s[0] + LENGTH]):
+        run = [(i, place) for _, i, place in same]
         if len(run) > 1:
-            first = min(run, key=lambda p: (earlier[p[0]][0], earlier[p[0]][1] + p[1]))
-            found.extend((i, at, at + LENGTH) for i, at in run if (i, at) != first)
-
-    for start in suffix_order(text):
-        i = owner[start]
-        at = start - begins[i]
-        if at + LENGTH > len(pieces[i]):
-            continue
-        own = text[start:start + LENGTH]
-        if own != string:
-            close()
-            run, string = [], own
-        run.append((i, at))
-    close()
+            kept = min(run, key=lambda p: (earlier[p[0]][0], earlier[p[0]][1] + p[1]))
+            found.extend((i, place, place + LENGTH) for i, place in run if (i, place) != kept)
     return found
 
 
-def _compare(group: pa.Table) -> pa.Table:
-    pieces = group.column("piece").to_pylist()
-    ids, firsts = group.column("id").to_pylist(), group.column("first").to_pylist()
-    found = repeated_strings(pieces, list(zip(ids, firsts)))
-    merged: list[list[int]] = []
-    for i, start, end in sorted(found):
-        if merged and merged[-1][0] == i and start <= merged[-1][2]:
-            merged[-1][2] = end
-        else:
-            merged.append([i, start, end])
-    return pa.table({"id": pa.array([ids[i] for i, _, _ in merged], pa.int64()),
-                     "start": pa.array([firsts[i] + a for i, a, _ in merged], pa.int64()),
-                     "end": pa.array([firsts[i] + b for i, _, b in merged], pa.int64())})
+def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Ranges to remove from pieces that arrive in the order of their anchors."""
+    pieces, places, size, last = [], [], 0, None
+
+    def ranges() -> pa.RecordBatch:
+        merged: list[list[int]] = []
+        for i, start, end in sorted(repeated_strings(pieces, places)):
+            if merged and merged[-1][0] == i and start <= merged[-1][2]:
+                merged[-1][2] = end
+            else:
+                merged.append([i, start, end])
+        return pa.RecordBatch.from_arrays(
+            [pa.array([places[i][0] for i, _, _ in merged], pa.int64()),
+             *(pa.array([places[m[0]][1] + m[k] for m in merged], pa.int64()) for k in (1, 2))], ["id", "start", "end"])
+
+    for batch in batches:
+        for anchor, doc, first, piece in zip(*(batch.column(c).to_pylist() for c in ("anchor", "id", "first", "piece"))):
+            # Equal strings share their anchor, so whole groups can be sorted together.
+            if anchor != last and size >= SORTED_BYTES:
+                yield ranges()
+                pieces, places, size = [], [], 0
+            pieces.append(piece)
+            places.append((doc, first))
+            size, last = size + len(piece), anchor
+    if pieces:
+        yield ranges()
+
+
+def _compare_strings(pieces: DataFrame) -> DataFrame:
+    """The same ranges for anchors with too many pieces for one task: each string is a row."""
+    strings = pieces.select("id", "first", "piece", F.explode(F.expr(f"sequence(0, length(piece) - {LENGTH})")).alias("s")) \
+        .select("id", (F.col("first") + F.col("s")).alias("start"),
+                F.expr(f"substring(piece, s + 1, {LENGTH})").alias("string"))
+    kept = strings.groupBy("string").agg(F.min(F.struct("id", "start")).alias("kept"))
+    return strings.join(kept, "string").where(F.struct("id", "start") != F.col("kept")) \
+        .select("id", "start", (F.col("start") + LENGTH).alias("end"))
 
 
 def repeated_ranges(docs: DataFrame) -> DataFrame:
@@ -194,11 +213,12 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
     earliest = pieces.groupBy(*same).agg(F.min(order).alias("e"))
     copies = pieces.drop("piece").join(earliest, same).where(order != F.col("e")) \
         .select("id", F.col("first").alias("start"), (F.col("first") + F.col("size")).alias("end"))
-    several = pieces.select(*same).distinct().groupBy("anchor").count().where("count > 1").select("anchor")
-    edges = pieces.groupBy(*same).agg(F.min(F.struct("id", "first", "piece")).alias("e")) \
-        .join(several, "anchor", "left_semi").select("anchor", "e.*") \
-        .groupBy("anchor").applyInArrow(_compare, "id long, start long, end long")
-    return copies.union(edges)
+    several = pieces.select(*same).distinct().groupBy("anchor").count().where("count > 1")
+    distinct = pieces.groupBy(*same).agg(F.min(F.struct("id", "first", "piece")).alias("e")) \
+        .join(several, "anchor").select("anchor", "count", "e.*")
+    few = distinct.where(F.col("count") <= MOST_PIECES).drop("count").repartition("anchor").sortWithinPartitions("anchor") \
+        .mapInArrow(_compare, "id long, start long, end long")
+    return copies.union(few).union(_compare_strings(distinct.where(F.col("count") > MOST_PIECES)))
 
 
 def merged_ranges(ranges: list[tuple[int, int]]) -> list[tuple[int, int]]:

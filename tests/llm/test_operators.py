@@ -108,6 +108,16 @@ def test_suffix_order_and_repeats(spark):
     assert [bytes(r.kept) for r in rows] == expected
 
 
+def test_anchor_with_many_pieces_gives_the_same_ranges(spark, monkeypatch):
+    passage = prose(70)[:150]
+    docs = documents(spark, [f"{prose(80 + i)[:200]}{passage}{prose(90 + i)[:200]}" for i in range(6)]) \
+        .selectExpr("doc_id AS id", "text")
+    expected = sorted(map(tuple, repeats.without_repeats(docs).collect()))
+    monkeypatch.setattr(repeats, "MOST_PIECES", 1)
+    assert sorted(map(tuple, repeats.without_repeats(docs).collect())) == expected
+    assert sum(row[2] > 0 for row in expected) == 5
+
+
 def test_packing_round_trip(spark):
     texts = [prose(i, 5 + 37 * i) for i in range(60)]
     rows = packing.pack_documents(documents(spark, texts), capacity=256).collect()
