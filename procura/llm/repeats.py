@@ -23,6 +23,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from itertools import chain, groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -159,32 +160,64 @@ def repeated_strings(pieces: list[bytes], earlier: list[tuple[int, int]]) -> lis
     return found
 
 
+def _reach(sides: list[bytes]) -> list[int]:
+    """How many first bytes each of `sides` has in common with the one most like it."""
+    order, reach = sorted(range(len(sides)), key=sides.__getitem__), [0] * len(sides)
+    for one, other in zip(order, order[1:]):
+        size = min(len(sides[one]), len(sides[other]))
+        differing = int.from_bytes(sides[one][:size]) ^ int.from_bytes(sides[other][:size])
+        same = size - (differing.bit_length() + 7) // 8
+        reach[one], reach[other] = max(reach[one], same), max(reach[other], same)
+    return reach
+
+
+def shared_parts(group: list[tuple[int, int, int, bytes]]) -> dict[tuple[bytes, int], list[tuple[int, int]]]:
+    """What pieces (id, first, lead, piece) of one anchor may share, and where it stands.
+
+    Equal strings have the anchor at the same place. So a piece is cut where it differs
+    from all others, to the left and to the right of the anchor, and goes if less than
+    one string is left.
+    """
+    before = _reach([piece[:lead][::-1] for _, _, lead, piece in group])
+    after = _reach([piece[lead:] for _, _, lead, piece in group])
+    parts: dict[tuple[bytes, int], list[tuple[int, int]]] = {}
+    for (doc, first, lead, piece), left, right in zip(group, before, after):
+        if left + right >= LENGTH:
+            parts.setdefault((piece[lead - left:lead + right], left), []).append((doc, first + lead - left))
+    return parts
+
+
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Ranges to remove from pieces that arrive in the order of their anchors."""
-    pieces, places, size, last = [], [], 0, None
+    pieces, places, ranges, size = [], [], [], 0
 
-    def ranges() -> pa.RecordBatch:
+    def found() -> pa.RecordBatch:
         merged: list[list[int]] = []
-        for i, start, end in sorted(repeated_strings(pieces, places)):
+        for i, start, end in sorted(repeated_strings(pieces, places)) if pieces else []:
             if merged and merged[-1][0] == i and start <= merged[-1][2]:
                 merged[-1][2] = end
             else:
                 merged.append([i, start, end])
-        return pa.RecordBatch.from_arrays(
-            [pa.array([places[i][0] for i, _, _ in merged], pa.int64()),
-             *(pa.array([places[m[0]][1] + m[k] for m in merged], pa.int64()) for k in (1, 2))], ["id", "start", "end"])
-
-    for batch in batches:
-        for anchor, doc, first, piece in zip(*(batch.column(c).to_pylist() for c in ("anchor", "id", "first", "piece"))):
-            # Equal strings share their anchor, so whole groups can be sorted together.
-            if anchor != last and size >= SORTED_BYTES:
-                yield ranges()
-                pieces, places, size = [], [], 0
-            pieces.append(piece)
-            places.append((doc, first))
-            size, last = size + len(piece), anchor
-    if pieces:
-        yield ranges()
+        ranges.extend((places[i][0], places[i][1] + start, places[i][1] + end) for i, start, end in merged)
+        return pa.RecordBatch.from_arrays([pa.array([r[k] for r in ranges], pa.int64()) for k in range(3)],
+                                          ["id", "start", "end"])
+
+    rows = (row for batch in batches
+            for row in zip(*(batch.column(c).to_pylist() for c in ("anchor", "id", "first", "lead", "piece"))))
+    for _, group in groupby(rows, itemgetter(0)):
+        parts = shared_parts([row[1:] for row in group])
+        for (part, _), spots in parts.items():
+            kept = min(spots)
+            ranges += [(doc, at, at + len(part)) for doc, at in spots if (doc, at) != kept]
+            if len(parts) > 1:
+                pieces.append(part)
+                places.append(kept)
+                size += len(part)
+        # Equal strings share their anchor, so whole groups can be sorted together.
+        if size >= SORTED_BYTES:
+            yield found()
+            pieces, places, ranges, size = [], [], [], 0
+    yield found()
 
 
 def _compare_strings(pieces: DataFrame) -> DataFrame:
@@ -215,7 +248,7 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
         .select("id", F.col("first").alias("start"), (F.col("first") + F.col("size")).alias("end"))
     several = pieces.select(*same).distinct().groupBy("anchor").count().where("count > 1")
     distinct = pieces.groupBy(*same).agg(F.min(F.struct("id", "first", "piece")).alias("e")) \
-        .join(several, "anchor").select("anchor", "count", "e.*")
+        .join(several, "anchor").select("anchor", "lead", "count", "e.*")
     few = distinct.where(F.col("count") <= MOST_PIECES).drop("count").repartition("anchor").sortWithinPartitions("anchor") \
         .mapInArrow(_compare, "id long, start long, end long")
     return copies.union(few).union(_compare_strings(distinct.where(F.col("count") > MOST_PIECES)))
