@@ -12,8 +12,8 @@ the end of the text with pointers to the next smaller suffix. Groups are ordered
 Then each suffix that is placed puts those that point to it next in their groups, so
 nothing is ever ranked again. Equal strings end up as neighbours.
 
-Equal pieces are counted once before that, so thousands of copies cost no more than
-one. Only anchors that occur twice ship their text at all. Defined results: a null
+Equal pieces are told by their hashes before that, so thousands of copies cost no more
+than one. Only anchors with several different pieces ship any text. Defined results: a null
 text is empty, texts under 100 bytes keep every byte, and rows that repeat an id are
 one document.
 """
@@ -27,7 +27,7 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from procura.llm.frames import materialize, read_table
@@ -71,8 +71,8 @@ def suffix_order(text: bytes) -> list[int]:
 
 
 def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
-    """For each anchor: its text, its hash, its place in the text, and the first and last string it stands for."""
-    none = (np.zeros(0, np.int64), np.zeros(0, np.uint64), *[np.zeros(0, np.int64)] * 3)
+    """For each anchor: its text, hash and place in the text, the first and last string it stands for, and their hash."""
+    none = (np.zeros(0, np.int64), np.zeros(0, np.uint64), *[np.zeros(0, np.int64)] * 3, np.zeros(0, np.uint64))
     if len(data) < LENGTH:
         return none
     power, inverse = _powers(max(19, len(data).bit_length()))
@@ -95,8 +95,11 @@ def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     at, text = (low[start] & np.uint64(0xFFFFFFFF)).astype(np.int64), text[start]
     new = np.flatnonzero(np.concatenate([[True], (at[1:] != at[:-1]) | (text[1:] != text[:-1])]))
     last = np.append(new[1:], len(start)) - 1
-    begin = offsets[text[new]]
-    return text[new], hashes[at[new]], at[new] - begin, start[new] - begin, start[last] - begin
+    text, at, first, last = text[new], at[new], start[new], start[last]
+    covered = mix((total[last + LENGTH] - total[first]) * inverse[first])
+    shape = ((at - first) * 2 * LENGTH + last - first).astype(np.uint64)
+    begin = offsets[text]
+    return text, hashes[at], at - begin, first - begin, last - begin, mix(covered + shape)
 
 
 def _chunks(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -112,28 +115,34 @@ def _chunks(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
 def _anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row, data, offsets in _chunks(batch.column("text")):
-            text, key, at, _, _ = anchors(data, offsets)
+            text, key, at, first, last, covered = anchors(data, offsets)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(key.view(np.int64)), batch.column("id").take(pa.array(text + row)),
-                 pa.array(at.astype(np.int32))], ["anchor", "id", "at"])
+                [pa.array(key.view(np.int64)), pa.array(covered.view(np.int64)),
+                 batch.column("id").take(pa.array(text + row)),
+                 *(pa.array(x.astype(np.int32)) for x in (at, first, last + LENGTH))],
+                ["anchor", "hash", "id", "at", "start", "end"])
 
 
 def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The text around each anchor listed in `places`."""
+    """The text around each anchor listed in `places`; those in `crowded` are marked."""
     for batch in batches:
         for row, data, offsets in _chunks(batch.column("text")):
-            text, key, at, first, last = anchors(data, offsets)
-            wanted = batch.column("places").slice(row, len(offsets) - 1)
-            sizes = wanted.value_lengths().to_numpy()
-            listed = np.repeat(np.arange(len(sizes)), sizes) << 40 | wanted.flatten().to_numpy().astype(np.int64)
-            keep = np.isin(text << 40 | at, listed)
-            text, key, at, first, last = (x[keep] for x in (text, key, at, first, last))
+            text, key, at, first, last, _ = anchors(data, offsets)
+
+            def listed(column: str) -> np.ndarray:
+                places = batch.column(column).slice(row, len(offsets) - 1)
+                sizes = places.value_lengths().to_numpy()
+                wanted = np.repeat(np.arange(len(sizes)), sizes) << 40 | places.flatten().to_numpy().astype(np.int64)
+                return np.isin(text << 40 | at, wanted)
+
+            keep, crowded = listed("places"), listed("crowded")
+            text, key, at, first, last, crowded = (x[keep] for x in (text, key, at, first, last, crowded))
             raw, begin = data.tobytes(), offsets[text]
             piece = [raw[a:b] for a, b in zip((begin + first).tolist(), (begin + last + LENGTH).tolist())]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(key.view(np.int64)), batch.column("id").take(pa.array(text + row)),
-                 pa.array(first), pa.array((at - first).astype(np.int32)), pa.array(piece, pa.binary())],
-                ["anchor", "id", "first", "lead", "piece"])
+                [pa.array(key.view(np.int64)), batch.column("id").take(pa.array(text + row)), pa.array(first),
+                 pa.array((at - first).astype(np.int32)), pa.array(piece, pa.binary()), pa.array(crowded)],
+                ["anchor", "id", "first", "lead", "piece", "crowded"])
 
 
 def repeated_strings(pieces: list[bytes], earlier: list[tuple[int, int]]) -> list[tuple[int, int, int]]:
@@ -232,26 +241,22 @@ def _compare_strings(pieces: DataFrame) -> DataFrame:
 
 def repeated_ranges(docs: DataFrame) -> DataFrame:
     """(id, start, end) of byte ranges to remove from rows (id, text); ranges may overlap."""
-    # Anchors are dealt out once; counting them and picking the repeated ones both use that.
-    seen = docs.mapInArrow(_anchor_rows, "anchor long, id long, at int").repartition("anchor")
-    twice = seen.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), F.max("id").alias("i"), F.max("at").alias("a")) \
-        .where("n > 1 AND i IS NOT NULL AND a >= 0").select("anchor")
-    places = seen.join(twice, "anchor", "left_semi").groupBy("id").agg(F.collect_set("at").alias("places"))
-    pieces = materialize(docs.join(places.hint("merge"), "id").select("id", "text", "places").mapInArrow(
-        _pieces, "anchor long, id long, first long, lead int, piece binary")
-        .withColumn("hash", F.xxhash64("piece")).withColumn("size", F.length("piece")))
+    # One shuffle of anchors without text tells equal pieces, and which others need a comparison.
+    equal = Window.partitionBy("anchor", "hash").orderBy("id", "at")
+    seen = docs.mapInArrow(_anchor_rows, "anchor long, hash long, id long, at int, start int, end int") \
+        .repartition("anchor").withColumn("copy", F.rank().over(equal) > 1) \
+        .withColumn("kinds", F.count_if(~F.col("copy")).over(Window.partitionBy("anchor"))).where("copy OR kinds > 1")
+    seen = materialize(seen.select("id", "at", "start", "end", "copy", "kinds"))
     # Of equal pieces the earliest stays and all others go, without a look at their suffixes.
-    same = ["anchor", "hash", "lead"]
-    order = F.struct("id", "first")
-    earliest = pieces.groupBy(*same).agg(F.min(order).alias("e"))
-    copies = pieces.drop("piece").join(earliest, same).where(order != F.col("e")) \
-        .select("id", F.col("first").alias("start"), (F.col("first") + F.col("size")).alias("end"))
-    several = pieces.select(*same).distinct().groupBy("anchor").count().where("count > 1")
-    distinct = pieces.groupBy(*same).agg(F.min(F.struct("id", "first", "piece")).alias("e")) \
-        .join(several, "anchor").select("anchor", "lead", "count", "e.*")
-    few = distinct.where(F.col("count") <= MOST_PIECES).drop("count").repartition("anchor").sortWithinPartitions("anchor") \
+    copies = seen.where("copy").select("id", F.col("start").cast("long"), F.col("end").cast("long"))
+    places = seen.where("NOT copy AND kinds > 1").groupBy("id").agg(
+        F.collect_set("at").alias("places"),
+        F.collect_set(F.when(F.col("kinds") > MOST_PIECES, F.col("at"))).alias("crowded"))
+    pieces = materialize(docs.join(places.hint("merge"), "id").select("id", "text", "places", "crowded").mapInArrow(
+        _pieces, "anchor long, id long, first long, lead int, piece binary, crowded boolean"))
+    compared = pieces.where("NOT crowded").repartition("anchor").sortWithinPartitions("anchor") \
         .mapInArrow(_compare, "id long, start long, end long")
-    return copies.union(few).union(_compare_strings(distinct.where(F.col("count") > MOST_PIECES)))
+    return copies.union(compared).union(_compare_strings(pieces.where("crowded")))
 
 
 def merged_ranges(ranges: list[tuple[int, int]]) -> list[tuple[int, int]]:

@@ -118,6 +118,11 @@ def test_anchor_with_many_pieces_gives_the_same_ranges(spark, monkeypatch):
     assert sum(row[2] > 0 for row in expected) == 5
 
 
+def test_rows_that_repeat_an_id_are_one_document(spark):
+    docs = documents(spark, [prose(60)]).selectExpr("doc_id AS id", "text")
+    assert [r.n_removed for r in repeats.without_repeats(docs.union(docs)).collect()] == [0, 0]
+
+
 def test_packing_round_trip(spark):
     texts = [prose(i, 5 + 37 * i) for i in range(60)]
     rows = packing.pack_documents(documents(spark, texts), capacity=256).collect()
