@@ -1,21 +1,30 @@
 """Exact quantiles per group without gathering a group into one task.
 
 Spark's exact ``percentile`` aggregate keeps every distinct value of a group in
-one buffer. Here a group's values are instead cut into equal-width value bins
-between its minimum and maximum; bin sizes give each bin's rank offset, and
-only the few bins holding a wanted rank are ranked, as distinct values with
-their counts. A hot group is therefore spread over as many tasks as it has
-bins, and repeated values collapse before any ranking.
+one buffer. Here a group's values are instead cut into bins whose width grows
+with the value, so one extreme value does not push all others into one bin. Bin
+sizes give each bin's rank offset, and only the few bins holding a wanted rank
+are ranked, as distinct values with their counts. A hot group is therefore
+spread over as many tasks as it has bins, and repeated values collapse before
+any ranking.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+BINS_PER_DOUBLING = 1024
+
+
+def value_bin(value: Column) -> Column:
+    """Number of the value's bin; it never falls as the value grows."""
+    size = F.floor(F.log2(F.abs(value).cast("double") + 1) * BINS_PER_DOUBLING)
+    return F.when(value < 0, -size).otherwise(size).cast("int")
+
 
 def exact_quartiles(df: DataFrame, key: str, value: str, probs=(0.25, 0.5, 0.75),
-                    names=("q1", "median", "q3"), bins: int = 1024) -> DataFrame:
+                    names=("q1", "median", "q3")) -> DataFrame:
     """Per key: count `n`, minimum `lo`, maximum `hi`, exact sum `total` and the
     linear-interpolation quantiles at 0-based position p * (n - 1), as doubles.
 
@@ -25,11 +34,7 @@ def exact_quartiles(df: DataFrame, key: str, value: str, probs=(0.25, 0.5, 0.75)
     # One row per key; the keys here are a bounded dimension (material categories).
     stats = vals.groupBy("k").agg(F.count(F.lit(1)).alias("n"), F.min("v").alias("lo"),
                                   F.max("v").alias("hi"), F.sum("v").alias("total"))
-    span = (F.col("hi") - F.col("lo")).cast("double")
-    bin_of = F.when(span > 0, F.least(F.lit(bins - 1), F.floor(
-        (F.col("v") - F.col("lo")).cast("double") / span * F.lit(bins)))).otherwise(F.lit(0))
-    counted = (vals.join(F.broadcast(stats), "k").withColumn("b", bin_of.cast("int"))
-               .groupBy("k", "b", "v").agg(F.count(F.lit(1)).alias("c")))
+    counted = vals.groupBy("k", value_bin(F.col("v")).alias("b"), "v").agg(F.count(F.lit(1)).alias("c"))
     per_bin = counted.groupBy("k", "b").agg(F.sum("c").alias("bc"))
     before = Window.partitionBy("k").orderBy("b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_bin.withColumn("off", F.coalesce(F.sum("bc").over(before), F.lit(0)))

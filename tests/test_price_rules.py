@@ -6,9 +6,10 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from procura.operators import pricing
-from procura.operators.quantiles import exact_quartiles
+from procura.operators.quantiles import exact_quartiles, value_bin
 from procura.plans.model import ProcurementModel
 
 from .tables import BENCHMARKS, D, order, quote, raw
@@ -66,10 +67,17 @@ def test_exact_quartiles_match_brute_force(spark):
     rows += [("dup", D("5.00"))] * 50 + [("dup", D("7.50"))] * 3                  # heavy repeats
     rows += [("one", D("42.00"))] + [("two", D("1.00")), ("two", D("3.00"))]
     rows += [("skew", D("0.01"))] + [("skew", D(rnd.randint(5000, 5100))) for _ in range(200)]
+    rows += [("signs", D(rnd.randint(-500, 500)) / 100) for _ in range(99)]
     df = spark.createDataFrame(rows, "k string, v decimal(18,2)")
-    got = {r.k: r for r in exact_quartiles(df, "k", "v", bins=16).collect()}
+    got = {r.k: r for r in exact_quartiles(df, "k", "v").collect()}
     for key in {k for k, _ in rows}:
         values = [v for k, v in rows if k == key]
         for name, p in (("q1", 0.25), ("median", 0.5), ("q3", 0.75)):
             assert getattr(got[key], name) == pytest.approx(_brute_quantile(values, p), abs=1e-9)
         assert got[key].n == len(values)
+
+
+def test_extreme_price_leaves_the_others_in_many_bins(spark):
+    prices = spark.createDataFrame([(D(n),) for n in (*range(1000, 2000), 10**15)], "v decimal(18,2)")
+    bins = prices.groupBy(value_bin(F.col("v"))).count()
+    assert bins.count() > 500 and bins.agg(F.max("count")).first()[0] <= 2
