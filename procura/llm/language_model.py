@@ -1,25 +1,29 @@
 """Scoring texts with a hierarchical Pitman-Yor language model.
 
-Words are customers of one restaurant. A new table there orders a word from its
-parent, a model of spelling. All words outside the training texts are one unknown
-word, whose probability is what the model leaves to spellings it has not seen.
-Spelling has a restaurant for every context of up to three letters, and contexts
-share the restaurant of their shorter ending as parent. How customers sit is
-sampled: Gibbs sweeps seat the customers of each dish anew, given all others, and
-predictive probabilities are averaged over sweeps.
-
-Word counts are a table that grows with the corpus and is never collected. The
-spelling model has a fixed largest size, whatever the corpus. For scoring, the
-most frequent words (a fixed number) are looked up where a text is read; all
-others are joined with the table of counts.
+Words have a restaurant for every context: the two words before, the one word before,
+and none. A table in one restaurant is a customer of the restaurant with the shorter
+context. A new table in the last of them orders a word from a model of spelling. All
+words outside the training texts are one unknown word, whose probability is what the
+model leaves to spellings it has not seen. Spelling has a restaurant for every context
+of up to three letters. How customers sit is sampled: Gibbs sweeps seat the customers
+of each dish anew, given how all restaurants were seated before, and the seatings of
+the last sweeps are averaged.
+
+Runs of two and three words are counted in Spark tables that grow with the corpus and are
+never collected. A run seen once has one customer at one table whatever is sampled,
+so sweeps only read runs seen more often. The log probability of a text is a sum of one
+value for each of its words and runs, so texts are scored by a join on them. The spelling
+model has a fixed largest size, whatever the corpus. The most frequent words (a fixed
+number) are looked up where a text is read.
 
 Words are what stands between ASCII white space, with A-Z as a-z, and each text ends
-with one more token. Defined results: a null or empty text is that one token.
-Repeated rows and rows with null ids are scored one by one.
+with one more token, which also stands before the first word. Defined results: a null or
+empty text is that one token. Repeated rows and rows with null ids are scored one by one.
 """
 
 from __future__ import annotations
 
+import hashlib
 import math
 from collections import Counter
 from collections.abc import Iterator
@@ -27,15 +31,19 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from procura.llm.frames import hashed_share, materialize, read_table
+from procura.llm.words import mix
 
 FOLDS, HELD_OUT = 7, 2
 FREQUENT = 200_000            # words looked up without a join
 DISCOUNT, STRENGTH = 0.5, 1.0
+CONTEXT_DISCOUNT = 0.8        # of restaurants whose context has words
 SWEEPS, KEPT_SWEEPS = 8, 4
+WORD_SWEEPS, KEPT_WORD_SWEEPS = 4, 2
+TURN = 21                     # bits by which the first id of a pair is turned
 FLUSH = 500_000               # distinct words counted in memory at a time
 END = b""                     # the token that ends a text; no word is empty
 LETTERS = 64
@@ -118,12 +126,16 @@ class Spelling:
                 size = LETTERS ** order
                 parents[order] = predictive.astype(np.float32)
                 free = (STRENGTH + DISCOUNT * all_tables) / (STRENGTH + total)
-                own = free[:, None].astype(np.float32) * np.tile(parents[order], (size // len(predictive), 1))
+                own = np.tile(parents[order], (size // len(predictive), 1))
+                own *= free[:, None].astype(np.float32)
                 own[context, letter] += (customers - DISCOUNT * tables) / (STRENGTH + total[context])
                 predictive = own
             if sweep >= SWEEPS - KEPT_SWEEPS:
-                average = average + predictive / KEPT_SWEEPS
-        return cls(np.log10(average / MEMBERS).astype(np.float32))
+                predictive /= KEPT_SWEEPS  # in place: these are the largest arrays
+                predictive += average
+                average = predictive
+        average /= MEMBERS.astype(np.float32)
+        return cls(np.log10(average, out=average))
 
     def score(self, words: list[bytes]) -> np.ndarray:
         """log10 probability of each word's letters and its end."""
@@ -169,33 +181,130 @@ def _counted(found: Counter[bytes]) -> pa.RecordBatch:
                                       ["word", "n"])
 
 
+class WordIds(dict):
+    """64-bit ids of words, remembered up to a bounded number."""
+
+    def __missing__(self, word: bytes) -> int:
+        if len(self) > FLUSH:
+            self.clear()
+        self[word] = out = int.from_bytes(hashlib.blake2b(word, digest_size=8).digest(), "little", signed=True)
+        return out
+
+
+def pair_ids(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    bits = first.view(np.uint64)
+    return (bits << np.uint64(TURN) | bits >> np.uint64(64 - TURN)).view(np.int64) ^ second
+
+
+def pair_id(first: str, second: str) -> Column:
+    """The same as `pair_ids`, of two columns."""
+    return F.shiftleft(first, TURN).bitwiseOR(F.shiftrightunsigned(first, 64 - TURN)).bitwiseXOR(F.col(second))
+
+
+END_ID = WordIds()[END]
+START = int(pair_ids(np.array([END_ID]), np.array([END_ID]))[0])  # the context of a text's first word
+
+
+def word_runs(texts: list[list[bytes]], ids: WordIds) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(text, first, second) for the pair and then the triple that each token ends.
+
+    A pair is given by its two words, a triple by the ids of its two pairs.
+    """
+    sizes = np.array([len(t) + 2 for t in texts], np.int64)
+    every = np.fromiter((ids[w] for t in texts for w in (END, END, *t)), np.int64, sizes.sum())
+    text = np.repeat(np.arange(len(texts)), sizes)
+    at = np.flatnonzero(np.arange(len(every)) - np.repeat(np.cumsum(sizes) - sizes, sizes) >= 2)
+    pairs = np.concatenate([[0], pair_ids(every[:-1], every[1:])])
+    return np.tile(text[at], 2), np.concatenate([every[at - 1], pairs[at - 1]]), np.concatenate([every[at], pairs[at]])
+
+
+def distinct_runs(text: np.ndarray, first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each distinct (text, first, second) stands, and how often."""
+    with np.errstate(over="ignore"):
+        key = mix(mix(first.view(np.uint64)) + second.view(np.uint64)) + mix(text.astype(np.uint64))
+    return np.unique(key, return_index=True, return_counts=True)[1:]
+
+
+def run_counts(texts: DataFrame) -> DataFrame:
+    """(words, first, second, n) for all runs of two and three words."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids = WordIds()
+        for batch in batches:
+            for begin in range(0, batch.num_rows, 2000):
+                text, first, second = word_runs([tokens(t.as_py()) for t in batch.column("text")[begin:begin + 2000]], ids)
+                words = np.repeat([2, 3], len(text) // 2)
+                place, n = distinct_runs(words, first, second)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(x) for x in (words[place], first[place], second[place], n)],
+                    ["words", "first", "second", "n"])
+
+    return texts.select("text").mapInArrow(count, "words long, first long, second long, n long") \
+        .groupBy("words", "first", "second").agg(F.sum("n").alias("n"))
+
+
+def seated(rows: DataFrame, sweep: int, discount: float) -> DataFrame:
+    """Sample `tables` for rows with `customers` and the `weight` of a new table; `kept` adds up the last sweeps."""
+    names = [c for c in rows.columns if c not in ("weight", "tables", "kept")]
+    keep = sweep >= WORD_SWEEPS - KEPT_WORD_SWEEPS
+
+    def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rng = np.random.default_rng([sweep, batch.num_rows])
+            tables = seat(batch.column("customers").to_numpy().astype(np.int64), batch.column("weight").to_numpy(),
+                          rng, discount)
+            yield pa.RecordBatch.from_arrays(
+                [*(batch.column(c) for c in names), pa.array(tables.astype(float)),
+                 pa.array(batch.column("kept").to_numpy() + keep * tables / KEPT_WORD_SWEEPS)],
+                [*names, "tables", "kept"])
+
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.schema if f.name in names)
+    return materialize(rows.mapInArrow(sample, f"{schema}, tables double, kept double"))
+
+
+def added(rows: DataFrame, tables: DataFrame, key: str, **sums: Column) -> DataFrame:
+    """`rows` with sums over the rows of `tables` whose `key` is their id."""
+    total = tables.groupBy(F.col(key).alias("id")).agg(*[F.sum(c).cast("double").alias(k) for k, c in sums.items()])
+    rest = [c for c in rows.columns if c not in sums]
+    return rows.select(*rest).join(total, "id", "left").select(*rest, *[F.coalesce(k, F.lit(0.0)).alias(k) for k in sums])
+
+
+def free(tables: str) -> Column:
+    """Mass that a restaurant whose context has words leaves to the shorter context."""
+    return STRENGTH + CONTEXT_DISCOUNT * F.col(tables)
+
+
+def own(customers: str = "customers", tables: str = "tables") -> Column:
+    return F.col(customers) - CONTEXT_DISCOUNT * F.col(tables)
+
+
 @dataclass
 class LanguageModel:
-    """`words` has (word, n, tables) for every word of the training texts."""
+    """`words` has (word, n, score, after) for every word of the training texts.
+
+    `score` is the log10 probability of the word without context, and `after` the log10
+    share that its own restaurant leaves to that of no context. `runs` has (run, value): what
+    a run of two or three words adds to the log10 probability of a text.
+    """
 
     words: DataFrame
-    spelling: Spelling
+    runs: DataFrame
     tokens: int
     types: int
-    tables: float
-    seen_spelling: float  # probability that a spelling is one of `words`
+    left: float   # probability of the unknown word without context
+    start: float  # log10 share that the context of first words leaves to the shorter one
 
     def base(self, n):
         """log10 of the smoothed share of a word seen n times, as a plain comparison."""
         return F.log10((n + 1) / F.lit(float(self.tokens + self.types + 1)))
 
     def scored(self) -> DataFrame:
-        """(word, n, base, score) with the log10 probability of each word."""
-        own = F.col("n") - DISCOUNT * F.col("tables") + self.free() * F.pow(F.lit(10.0), "spelled")
-        return self.words.select("word", "n", self.base(F.col("n")).alias("base"),
-                                 F.log10(own / (STRENGTH + self.tokens)).alias("score"))
-
-    def free(self) -> float:
-        return STRENGTH + DISCOUNT * self.tables
+        """(word, n, base, score, after) with the log10 probability of each word without context."""
+        return self.words.select("word", "n", self.base(F.col("n")).alias("base"), "score", "after")
 
     def unknown(self) -> float:
         """log10 probability of the unknown word."""
-        return math.log10(self.free() * max(1e-9, 1 - self.seen_spelling) / (STRENGTH + self.tokens))
+        return math.log10(self.left)
 
 
 def train(texts: DataFrame) -> LanguageModel:
@@ -216,25 +325,132 @@ def train(texts: DataFrame) -> LanguageModel:
     spelling = Spelling.fit(letters["code"].to_numpy(), letters["n"].to_numpy())
     shared = texts.sparkSession.sparkContext.broadcast(spelling)
 
-    def seated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def spelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids = WordIds()
         for batch in batches:
-            many = batch.column("n").to_numpy()
-            spelled = shared.value.score(batch.column("word").to_pylist())
-            rng = np.random.default_rng(len(many))
-            weight = (STRENGTH + DISCOUNT * types) * 10.0 ** spelled
-            tables = sum(seat(many, weight, rng) for _ in range(KEPT_SWEEPS)) / KEPT_SWEEPS
+            words = batch.column("word").to_pylist()
             yield pa.RecordBatch.from_arrays(
-                [batch.column("word"), batch.column("n"), pa.array(np.asarray(tables, float)), pa.array(spelled)],
-                ["word", "n", "tables", "spelled"])
+                [batch.column("word"), batch.column("n"), pa.array([ids[w] for w in words], pa.int64()),
+                 pa.array(10.0 ** shared.value.score(words))], ["word", "n", "id", "spelled"])
+
+    words = counts.mapInArrow(spelled, "word binary, n long, id long, spelled double")
+    return seat_words(words, materialize(run_counts(texts)), n, types)
+
+
+def seat_words(words: DataFrame, counted: DataFrame, n: int, types: int) -> LanguageModel:
+    """Seat the customers of all word restaurants, from the longest context to none."""
+    one = F.lit(1.0)
+    pairs = counted.where("words = 2").select(pair_id("first", "second").alias("id"), "first", "second", "n")
+    triples = counted.where("words = 3").select("first", "second", "n")
+    # The first words' context is a restaurant even if no text is empty.
+    start = words.sparkSession.createDataFrame([(START, END_ID, END_ID, 0)], "id long, first long, second long, n long")
+    pairs = pairs.where(F.col("id") != START).union(
+        pairs.where(F.col("id") == START).union(start).groupBy("id", "first", "second").agg(F.sum("n").alias("n")))
+    once = (F.col("n") == 1) & (F.col("id") != START)
+    single, single_triples = pairs.where(once), triples.where("n = 1")
+    # Of what is seen once, only the sums are needed: one customer at one table.
+    words = added(added(words, single, "second", ones=one), single, "first", next_ones=one)
+    words = materialize(words.withColumns({c: F.lit(0.0) for c in ("next_customers", "next_tables", "kept")}))
+    often = added(added(pairs.where(~once), single_triples, "second", ones=one), single_triples, "first", next_ones=one)
+    often = added(often, triples, "first", next_customers=F.col("n")).withColumns(
+        {c: F.lit(0.0) for c in ("next_tables", "customers", "tables", "kept")})
+    often = materialize(often)
+    repeated = triples.where("n > 1").select("first", "second", F.col("n").cast("double").alias("customers"),
+                                             F.lit(0.0).alias("kept"))
+
+    def pairs_given(rows: DataFrame, tables: str) -> DataFrame:
+        """Customers of pairs are the tables of triples."""
+        rows = added(added(rows, repeated, "second", customers=F.col(tables)), repeated, "first", next_tables=F.col(tables))
+        return rows.withColumns({"customers": F.col("customers") + F.col("ones"),
+                                 "next_tables": F.col("next_tables") + F.col("next_ones")})
+
+    def words_given(rows: DataFrame, tables: str) -> DataFrame:
+        rows = added(rows, often, "second", customers=F.col(tables))
+        rows = added(rows, often, "first", next_customers=F.col("customers"), next_tables=F.col(tables))
+        return rows.withColumns({"customers": F.col("customers") + F.col("ones"), **{
+            c: F.col(c) + F.col("next_ones") for c in ("next_customers", "next_tables")}})
+
+    def with_words(rows: DataFrame) -> DataFrame:
+        """Pairs with `below`, what the restaurant of the first word leaves to the second, and its `size`."""
+        first = words.select(F.col("id").alias("first"), free("next_tables").alias("left"),
+                             (STRENGTH + F.col("next_customers")).alias("size"))
+        return rows.join(first, "first").join(words.select(F.col("id").alias("second"), "p"), "second") \
+            .withColumn("below", F.col("left") * F.col("p")).drop("left", "p")
+
+    def word_probability(rows: DataFrame, tables: str) -> tuple[DataFrame, float]:
+        """Add `p` without context; also the share left to spellings."""
+        sums = rows.agg(F.sum("customers"), F.sum(tables)).first()
+        size, left = STRENGTH + (sums[0] or 0), STRENGTH + DISCOUNT * (sums[1] or 0)
+        return rows.withColumn("p", (F.col("customers") - DISCOUNT * F.col(tables) + left * F.col("spelled")) / size), \
+            left / size
+
+    open_tables = types
+    for sweep in range(WORD_SWEEPS):
+        if sweep:
+            known = with_words(often).select("id", "next_tables", ((own() + F.col("below")) / F.col("size")).alias("p"))
+            weighed = repeated.join(known.select(F.col("id").alias("first"), "next_tables"), "first") \
+                .join(known.select(F.col("id").alias("second"), "p"), "second") \
+                .withColumn("weight", free("next_tables") * F.col("p")).drop("next_tables", "p")
+        else:  # begin with one table for each dish
+            weighed = repeated.withColumn("weight", F.lit(0.0))
+        repeated = seated(weighed, sweep, CONTEXT_DISCOUNT)
+        often = pairs_given(often, "tables")
+        often = seated(with_words(often).withColumnRenamed("below", "weight").drop("size") if sweep
+                       else often.withColumn("weight", F.lit(0.0)), sweep, CONTEXT_DISCOUNT)
+        words = words_given(words, "tables").withColumn(
+            "weight", (STRENGTH + DISCOUNT * F.lit(float(open_tables))) * F.col("spelled"))
+        words = seated(words.drop("p"), sweep, DISCOUNT)
+        open_tables = words.agg(F.sum("tables")).first()[0] or 0
+        words, _ = word_probability(words, "tables")
+
+    # The averages of the kept sweeps, added up in the same way.
+    often = materialize(pairs_given(often, "kept").withColumn("tables", F.col("kept")))
+    words = materialize(words_given(words.drop("p"), "kept"))
+    words, left = word_probability(words, "kept")
+    last = F.col("second") == END_ID
+    alone = single.select(*single.columns, *[one.alias(c) for c in ("customers", "tables")], *[
+        F.when(last, 0.0).otherwise(1.0).alias(c) for c in ("next_customers", "next_tables")])
+    columns = ["id", "first", "second", "customers", "tables", "next_customers", "next_tables"]
+    after = F.log10(free("next_tables") / (STRENGTH + F.col("next_customers")))
+    every = materialize(with_words(often.select(columns).union(alone.select(columns))).select(
+        "id", F.xxhash64("first", "second").alias("run"), free("next_tables").alias("left"),
+        ((own() + F.col("below")) / F.col("size")).alias("p"), after.alias("after"),
+        F.log10(1 + own() / F.col("below")).alias("gain")))
+    begin = every.where(F.col("id") == START).select("after").first()
+    tables = repeated.select("first", "second", "customers", F.col("kept").alias("tables")).union(
+        single_triples.select("first", "second", one, one))
+    longest = tables.join(every.select(F.col("id").alias("first"), "left"), "first") \
+        .join(every.select(F.col("id").alias("second"), "p"), "second") \
+        .select(F.xxhash64("first", "second").alias("run"), F.log10(1 + own() / (F.col("left") * F.col("p"))).alias("value"))
+    # The context of first words is counted once a text, not with the pair of an empty text.
+    shorter = every.select("run", (F.col("gain") + F.when(F.col("id") == START, 0.0).otherwise(F.col("after"))).alias("value"))
+    seen = words.agg(F.sum("spelled")).first()[0] or 0.0
+    return LanguageModel(words.select("word", "n", F.log10("p").alias("score"), after.alias("after")),
+                         shorter.union(longest), n, types, left * max(1e-9, 1 - seen), begin[0] if begin else 0.0)
+
+
+def run_scores(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """(row, score): what the runs of two and three words add to each text, in parts."""
+
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids = WordIds()
+        for batch in batches:
+            for begin in range(0, batch.num_rows, 500):
+                part = batch.slice(begin, 500)
+                text, first, second = word_runs([tokens(t.as_py()) for t in part.column("text")], ids)
+                place, times = distinct_runs(text, first, second)
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("row").take(pa.array(text[place])), pa.array(first[place]), pa.array(second[place]),
+                     pa.array(times)], ["row", "first", "second", "times"])
 
-    words = materialize(counts.mapInArrow(seated, "word binary, n long, tables double, spelled double"))
-    tables, seen = words.agg(F.sum("tables"), F.sum(F.pow(F.lit(10.0), "spelled"))).first()
-    return LanguageModel(words, spelling, n, types, tables or 0.0, seen or 0.0)
+    runs = docs.select("row", "text").mapInArrow(found, "row long, first long, second long, times long")
+    return runs.select("row", F.xxhash64("first", "second").alias("run"), "times").join(model.runs, "run") \
+        .select("row", (F.col("times") * F.col("value")).alias("score"))
 
 
 def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """n_tokens, n_known, base_score and score for each row (row, doc_id, text)."""
-    words = model.scored()
+    words = model.scored().withColumn("score", F.col("score") + F.col("after")).drop("after")
     frequent = words.orderBy(F.desc("n"), "word").limit(FREQUENT).toArrow()
     place = {w: i for i, w in enumerate(frequent["word"].to_pylist())}
     shared = docs.sparkSession.sparkContext.broadcast(
@@ -275,7 +491,11 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
         "row", "doc_id", (F.col("known") + times).alias("n_tokens"),
         (F.col("known") + F.when(seen, times).otherwise(0)).alias("n_known"),
         (F.col("sum_base") + times * F.coalesce("base", model.base(F.lit(0)))).alias("base_score"),
-        (F.col("sum_score") + times * F.coalesce("score", F.lit(model.unknown()))).alias("score"))
+        (F.col("sum_score") + times * F.coalesce("score", F.lit(model.unknown()))).alias("score"),
+        (times == 0).alias("alone"))
+    # Each text has one row with `times` 0, which also holds the context of its first word.
+    joined = joined.withColumn("score", F.col("score") + F.when(F.col("alone"), model.start).otherwise(0.0)).drop("alone")
+    joined = joined.unionByName(run_scores(docs, model), allowMissingColumns=True)
     return joined.groupBy("row").agg(F.max("doc_id").alias("doc_id"), *[
         F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "score")])
 

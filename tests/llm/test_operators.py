@@ -5,6 +5,7 @@ All texts, addresses and numbers here are made up for the tests.
 
 from __future__ import annotations
 
+import itertools
 import random
 import re
 from collections import Counter
@@ -178,6 +179,23 @@ def test_language_model_prefers_known_prose(spark):
     assert total == pytest.approx(1, abs=1e-6)
 
 
+def test_language_model_knows_the_order_of_words(spark):
+    docs = documents(spark, [prose(i) for i in range(10)] * 2)
+    words = prose(3).split()
+    mixed = random.Random(1).sample(words, len(words))
+    rows = language_model.score_texts(documents(spark, [" ".join(words), " ".join(mixed)]).selectExpr(
+        "doc_id AS row", "doc_id", "text"), language_model.train(docs)).orderBy("row").collect()
+    assert rows[0].base_score == pytest.approx(rows[1].base_score)
+    assert rows[0].score > rows[1].score + 50
+
+
+def test_language_model_probabilities_of_all_texts_add_up(spark):
+    model = language_model.train(documents(spark, ["", "a", "", "a a", "", "a", ""]))
+    texts = [" ".join(words) for n in range(9) for words in itertools.product(["a", "unseen"], repeat=n)]
+    rows = language_model.score_texts(documents(spark, texts).selectExpr("doc_id AS row", "doc_id", "text"), model)
+    assert 0.97 < sum(10 ** r.score for r in rows.collect()) < 1 + 1e-6  # the rest are longer texts
+
+
 def test_word_hashes_ignore_case_and_marks():
     a, b = (next(iter(hashed_words(pa.array([t])))) for t in ("Éa, b-C d e f", "éa b c D. e F"))
     assert list(shingles(a)[0]) == list(shingles(b)[0]) and len(a.hashes) == 6
