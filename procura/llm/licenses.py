@@ -1,11 +1,11 @@
 """Finding licence notices: exact phrases, and lines that contain a known notice nearly whole.
 
-The search for notices is an exact set-similarity join between the lines of all
-texts and a short list of templates. Words are ordered by how rare they are in the
-corpus. A line holds at least `CONTAINMENT` of a template's words only if it has
+The search for notices is an exact set-similarity join between runs of neighbouring
+lines and a short list of templates. A run has as many lines as the template may be
+wrapped over. Words are ordered by how rare they are in the corpus. A run holds at least `CONTAINMENT` of a template's words only if it has
 one of the template's few rarest words (prefix filter), has enough words of any
 template (length filter), and enough of them from that word on (positional
-filter). Only lines that pass all three are compared in full, so nothing above the
+filter). Only runs that pass all three are compared in full, so nothing above the
 threshold is missed. All of it is DataFrame expressions.
 
 Words are runs of ASCII letters and digits and of all non-ASCII characters, with A-Z
@@ -26,6 +26,7 @@ WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
 OTHER = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
 CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 CONTAINMENT = 0.8
+WORDS_A_LINE = 8  # fewest words of a wrapped line
 
 PHRASES = {"cc-by": "cc by", "gpl": "general public license", "reserved": "all rights reserved"}
 
@@ -66,30 +67,48 @@ def word_order(texts: DataFrame) -> list[str]:
     return sorted(vocabulary, key=lambda w: (counts.get(w, 0), w))
 
 
+def wrapped_lines(words: int) -> int:
+    """Neighbouring lines that a notice of so many distinct words may touch."""
+    return 1 + math.ceil(words / WORDS_A_LINE)
+
+
 def similar_notices(rows: DataFrame, order: list[str]) -> DataFrame:
-    """(key, labels, score) for each row (key, text) with a line that contains a template.
+    """(key, labels, score) for each row (key, text) with neighbouring lines that contain a template.
 
-    `score` is the largest share of a template's words that one line has.
+    `score` is the largest share of a template's words that one run of lines has.
     """
     spark, rank = rows.sparkSession, {w: i for i, w in enumerate(order)}
-    index, first_words = [], set()
+    index, first_words, least = [], set(), {}
     for (label, text), words in zip(TEMPLATES, template_words().values()):
-        ranks = sorted(rank[w] for w in words)
+        ranks, span = sorted(rank[w] for w in words), wrapped_lines(len(words))
         need = math.ceil(CONTAINMENT * len(ranks) - 1e-9)
+        least[span] = min(need, least.get(span, need))
         for place, r in enumerate(ranks[:len(ranks) - need + 1]):
-            index.append((label, ranks, need, place, r))
+            index.append((label, ranks, need, place, r, span))
             first_words.add(order[r])
     prefixes = F.broadcast(spark.createDataFrame(  # as small as the list of templates
-        index, "label string, template array<int>, need int, place int, word int"))
-    pattern = _any_of(sorted(first_words))
+        index, "label string, template array<int>, need int, place int, word int, span int"))
     known = F.array(*[F.lit(w) for w in order])
-    lines = rows.where(F.col("text").rlike(pattern)) \
-        .select("key", F.explode(F.split("text", "\n")).alias("line")).where(F.col("line").rlike(pattern))
-    # Words of no template can't be shared, so a line keeps the others, rarest first.
-    ranked = lines.select("key", F.sort_array(F.transform(
-        F.array_intersect(known, words_of(F.col("line"))),
-        lambda w: (F.array_position(known, w) - 1).cast("int"))).alias("ranks"))
-    pairs = ranked.select("key", "ranks", F.posexplode("ranks").alias("at", "word")).join(prefixes, "word") \
+    # Words of no template can't be shared, so a line keeps the others.
+    lines = rows.where(F.col("text").rlike(_any_of(sorted(first_words)))) \
+        .select("key", F.posexplode(F.split("text", "\n")).alias("line", "words")) \
+        .select("key", "line", F.transform(F.array_intersect(known, words_of(F.col("words"))),
+                                           lambda w: (F.array_position(known, w) - 1).cast("int")).alias("ranks")) \
+        .where(F.size("ranks") > 0)
+    texts = lines.groupBy("key").agg(F.sort_array(F.collect_set(F.struct("line", "ranks"))).alias("lines"))
+
+    def runs(span: int) -> Column:
+        """Words of the lines from each one on, rarest first."""
+        every = F.transform("lines", lambda first, i: F.struct(F.lit(span).alias("span"), F.sort_array(F.array_distinct(
+            F.flatten(F.transform(
+                F.filter(F.slice("lines", i + 1, span), lambda x: x["line"] < first["line"] + span),
+                lambda x: x["ranks"])))).alias("ranks")))
+        return F.filter(every, lambda run: F.size(run["ranks"]) >= least[span])
+
+    ranked = texts.select("key", F.explode(F.array_distinct(F.concat(*[runs(s) for s in sorted(least)]))).alias("run")) \
+        .select("key", "run.span", "run.ranks")
+    pairs = ranked.select("key", "span", "ranks", F.posexplode("ranks").alias("at", "word")) \
+        .join(prefixes, ["word", "span"]) \
         .where("size(ranks) >= need AND size(ranks) - at >= need AND size(template) - place >= need")
     share = F.size(F.array_intersect("ranks", "template"))
     return pairs.where(share >= F.col("need")).groupBy("key").agg(

@@ -161,6 +161,13 @@ def test_licence_notice_with_a_missing_word(spark):
     assert rows == {0: (0, None, "apache"), 1: (1, 0, "reserved"), 2: (0, None, "")}
 
 
+def test_licence_notice_wrapped_over_lines(spark):
+    notice = "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided"
+    docs = documents(spark, [notice, notice.replace("\n", "\n" + "x\n" * 9)])
+    rows = {r.doc_id: r.labels for r in licenses.license_notices(docs).collect()}
+    assert rows == {0: "bsd", 1: ""}
+
+
 def test_misspelled_terms_match():
     matcher = toxicity.Matcher.of([toxicity.Term("blorfy", True), toxicity.Term("zann", False)])
     data = {"blorfy": 2, "blorfi": 1, "blrfy": 1, "bloorfy": 1, "blarfi": 0, "blorfyer": 0, "zannish": 2, "zan": 0}
