@@ -42,6 +42,66 @@ TEMPLATES = [
     ("cc0", "To the extent possible under law, the author has waived all copyright and related rights"),
 ]
 
+# Full notices as the public licence texts give them: label, words that must be there since they tell it from a
+# similar notice, and text.
+FULL_NOTICES = [
+    ("apache", "apache", """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except
+     in compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0
+     Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on
+     an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the
+     specific language governing permissions and limitations under the License."""),
+    ("cc-by-nc", "noncommercial", """This work is licensed under the Creative Commons Attribution-NonCommercial 4.0
+     International License. To view a copy of this license, visit http://creativecommons.org/licenses/by-nc/4.0/"""),
+    ("cc-by-sa", "sharealike", """This work is licensed under the Creative Commons Attribution-ShareAlike 4.0
+     International License. To view a copy of this license, visit http://creativecommons.org/licenses/by-sa/4.0/"""),
+    ("gpl", "gnu", """This program is free software: you can redistribute it and/or modify it under the terms of the GNU
+     General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your
+     option) any later version. This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY;
+     without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU General Public
+     License for more details. You should have received a copy of the GNU General Public License along with this program.
+     If not, see https://www.gnu.org/licenses/"""),
+    ("mit", "sublicense", """Permission is hereby granted, free of charge, to any person obtaining a copy of this software
+     and associated documentation files (the "Software"), to deal in the Software without restriction, including without
+     limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the
+     Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:
+     The above copyright notice and this permission notice shall be included in all copies or substantial portions of the
+     Software. THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT
+     LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL
+     THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF
+     CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN
+     THE SOFTWARE."""),
+    ("bsd", "redistributions", """Redistribution and use in source and binary forms, with or without modification, are
+     permitted provided that the following conditions are met: 1. Redistributions of source code must retain the above
+     copyright notice, this list of conditions and the following disclaimer. 2. Redistributions in binary form must
+     reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation
+     and/or other materials provided with the distribution. THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND
+     CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF
+     MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR
+     CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING,
+     BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS
+     INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING
+     NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF
+     SUCH DAMAGE."""),
+    ("mpl", "mozilla", """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of
+     the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."""),
+    ("cc0", "waived", """To the extent possible under law, the person who associated CC0 with this work has waived all
+     copyright and related or neighboring rights to this work."""),
+]
+NOTICES = [(label, "", text) for label, text in TEMPLATES] + FULL_NOTICES
+
+# How short statements ("released under the ...") name each licence.
+NAMES = {
+    "apache": ["apache license", "apache licence", "apache 2"],
+    "bsd": ["bsd license", "bsd licence", "bsd 2 clause", "bsd 3 clause"],
+    "cc-by-nc": ["cc by nc", "creative commons attribution noncommercial"],
+    "cc-by-sa": ["cc by sa", "cc by nc sa", "creative commons attribution sharealike",
+                 "creative commons attribution noncommercial sharealike"],
+    "cc0": ["cc0"],
+    "gpl": ["gnu general public license", "gnu general public licence", "gpl", "gplv2", "gplv3"],
+    "mit": ["mit license", "mit licence"],
+    "mpl": ["mozilla public license", "mozilla public licence", "mpl"],
+}
+
 
 def words_of(text: Column) -> Column:
     return F.regexp_extract_all(F.translate(text, CAPITALS, SMALL), F.lit(WORD + "+"), F.lit(0))
@@ -56,7 +116,17 @@ def _any_of(words: list[str]) -> str:
 def template_words() -> dict[str, set[str]]:
     """Distinct words of each template, by its text."""
     small = str.maketrans({c: " " for c in map(chr, range(128)) if not c.isalnum()})
-    return {text: set(text.lower().translate(small).split()) for _, text in TEMPLATES}
+    return {text: set(text.lower().translate(small).split()) for _, _, text in NOTICES}
+
+
+def stated_licenses(text: Column) -> Column:
+    """Labels of the licences that a text says it is under, within a few words and over any line breaks."""
+    def stated(names: list[str]) -> Column:
+        return text.rlike(rf"(?i)(?<!{WORD})under{OTHER}+(?:{WORD}+{OTHER}+){{0,6}}?" + _any_of(names)[4:])
+
+    every = [name for names in NAMES.values() for name in names]
+    return F.when(text.rlike(_any_of(every)), F.array_compact(F.array(
+        *[F.when(stated(names), F.lit(label)) for label, names in NAMES.items()])))
 
 
 def word_order(texts: DataFrame) -> list[str]:
@@ -68,7 +138,7 @@ def word_order(texts: DataFrame) -> list[str]:
 
 
 def wrapped_lines(words: int) -> int:
-    """Neighbouring lines that a notice of so many distinct words may touch."""
+    """Neighbouring lines that a notice of so many words may touch."""
     return 1 + math.ceil(words / WORDS_A_LINE)
 
 
@@ -79,15 +149,15 @@ def similar_notices(rows: DataFrame, order: list[str]) -> DataFrame:
     """
     spark, rank = rows.sparkSession, {w: i for i, w in enumerate(order)}
     index, first_words, least = [], set(), {}
-    for (label, text), words in zip(TEMPLATES, template_words().values()):
-        ranks, span = sorted(rank[w] for w in words), wrapped_lines(len(words))
+    for (label, named, text), words in zip(NOTICES, template_words().values()):
+        ranks, span = sorted(rank[w] for w in words), wrapped_lines(len(text.split()))
         need = math.ceil(CONTAINMENT * len(ranks) - 1e-9)
         least[span] = min(need, least.get(span, need))
         for place, r in enumerate(ranks[:len(ranks) - need + 1]):
-            index.append((label, ranks, need, place, r, span))
+            index.append((label, ranks, need, place, r, span, rank.get(named)))
             first_words.add(order[r])
     prefixes = F.broadcast(spark.createDataFrame(  # as small as the list of templates
-        index, "label string, template array<int>, need int, place int, word int, span int"))
+        index, "label string, template array<int>, need int, place int, word int, span int, named int"))
     known = F.array(*[F.lit(w) for w in order])
     # Words of no template can't be shared, so a line keeps the others.
     lines = rows.where(F.col("text").rlike(_any_of(sorted(first_words)))) \
@@ -109,7 +179,8 @@ def similar_notices(rows: DataFrame, order: list[str]) -> DataFrame:
         .select("key", "run.span", "run.ranks")
     pairs = ranked.select("key", "span", "ranks", F.posexplode("ranks").alias("at", "word")) \
         .join(prefixes, ["word", "span"]) \
-        .where("size(ranks) >= need AND size(ranks) - at >= need AND size(template) - place >= need")
+        .where("size(ranks) >= need AND size(ranks) - at >= need AND size(template) - place >= need") \
+        .where(F.col("named").isNull() | F.array_contains("ranks", F.col("named")))
     share = F.size(F.array_intersect("ranks", "template"))
     return pairs.where(share >= F.col("need")).groupBy("key").agg(
         F.collect_set("label").alias("labels"), F.max(share / F.size("template")).alias("score"))
@@ -134,14 +205,15 @@ def license_notices(docs: DataFrame) -> DataFrame:
         .withColumn("key", F.xxhash64("doc_id", "text"))
     # Only texts with a phrase need their words one by one.
     base = rows.select("doc_id", "key", F.regexp_count("text", F.lit(WORD + "+")).cast("long").alias("n_words"),
-                       F.when(F.col("text").rlike(_any_of(list(PHRASES.values()))), words_of(F.col("text"))).alias("w"))
+                       F.when(F.col("text").rlike(_any_of(list(PHRASES.values()))), words_of(F.col("text"))).alias("w"),
+                       stated_licenses(F.col("text")).alias("stated"))
     places = {label: F.coalesce(phrase_places(F.col("w"), phrase), F.array().cast("array<int>"))
               for label, phrase in PHRASES.items()}
-    base = base.select("doc_id", "key", "n_words", F.when(F.col("w").isNotNull(), F.struct(
+    base = base.select("doc_id", "key", "n_words", "stated", F.when(F.col("w").isNotNull(), F.struct(
         *[p.alias(label) for label, p in places.items()])).alias("p"))
     every = F.concat(*[F.col("p")[label] for label in PHRASES])
     base = base.select(
-        "doc_id", "key", "n_words", every.alias("places"),
+        "doc_id", "key", "n_words", "stated", every.alias("places"),
         F.array_compact(F.array(*[F.when(F.size(F.col("p")[label]) > 0, F.lit(label)) for label in PHRASES]))
         .alias("base"))
     found = similar_notices(rows.select("key", "text"), word_order(rows))
@@ -151,8 +223,9 @@ def license_notices(docs: DataFrame) -> DataFrame:
         "doc_id", "n_words", n_base.cast("long").alias("n_base"),
         F.array_min("places").cast("long").alias("first_word"), F.array_max("places").cast("long").alias("last_word"),
         F.array_join(F.sort_array("base"), ",").alias("base_labels"),
-        F.array_join(F.sort_array(F.array_union("base", F.coalesce("labels", nothing))), ",").alias("labels"),
-        F.when(n_base > 0, 1.0).otherwise(F.coalesce("score", F.lit(0.0))).alias("score"))
+        F.array_join(F.sort_array(F.array_union(F.array_union("base", F.coalesce("stated", nothing)),
+                                                F.coalesce("labels", nothing))), ",").alias("labels"),
+        F.when((n_base > 0) | (F.size(F.coalesce("stated", nothing)) > 0), 1.0).otherwise(F.coalesce("score", F.lit(0.0))).alias("score"))
 
 
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:

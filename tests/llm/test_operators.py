@@ -168,6 +168,15 @@ def test_licence_notice_wrapped_over_lines(spark):
     assert rows == {0: "bsd", 1: ""}
 
 
+def test_short_licence_statements_and_full_notices(spark):
+    full = {label: text for label, _, text in licenses.FULL_NOTICES}
+    texts = {"Released under the MIT License.": "mit", "available under the terms of the\nBSD 3-Clause licence": "bsd",
+             "She studied at MIT under a license": "", full["mit"].replace("Permission is hereby granted", ""): "mit",
+             full["cc-by-nc"].split("To view")[1]: "", full["mpl"]: "mpl"}
+    rows = {r.doc_id: r.labels for r in licenses.license_notices(documents(spark, texts)).collect()}
+    assert [rows[i] for i in range(len(texts))] == list(texts.values())
+
+
 def test_misspelled_terms_match():
     matcher = toxicity.Matcher.of([toxicity.Term("blorfy", True), toxicity.Term("zann", False)])
     data = {"blorfy": 2, "blorfi": 1, "blrfy": 1, "bloorfy": 1, "blarfi": 0, "blorfyer": 0, "zannish": 2, "zan": 0}
