@@ -52,7 +52,8 @@ def learn_terms(labelled: DataFrame) -> list[Term]:
 
     Words are counted once a text. A beginning of words adds up the counts of its
     words, so a stem is found even if each of its forms is rare. Of beginnings that
-    extend each other the shortest precise one is kept.
+    extend each other the shortest precise one is kept. Whole words stay beside their
+    beginnings, since only they are also found with an error.
     """
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0)))
     counted = labelled.select("toxic", F.explode(words).alias("word")).groupBy("word").agg(
@@ -70,8 +71,7 @@ def learn_terms(labelled: DataFrame) -> list[Term]:
         .where(sure & (F.col("forms") >= 4)).orderBy(*order).limit(MOST_TERMS).collect()
     begins = {r["word"] for r in stems}
     shortest = sorted(s for s in begins if not any(s[:n] in begins for n in range(1, len(s))))
-    terms = [Term(r["word"], True) for r in whole if not any(r["word"].startswith(s) for s in shortest)]
-    return terms + [Term(s, False) for s in shortest]
+    return [Term(r["word"], True) for r in whole] + [Term(s, False) for s in shortest]
 
 
 @dataclass

@@ -185,6 +185,15 @@ def test_misspelled_terms_match():
         assert matcher.match(letters, np.array([0]), np.array([len(word)]))[0] == expected
 
 
+def test_misspelled_words_match_beside_a_stem(spark):
+    forms = ["blorfy", "blorfyer", "blorfyish", "blorfyness", "blorfying"]  # made up for the test
+    texts = [(f"{form} {prose(i, 5)}", 1) for i in range(6) for form in forms] + [(prose(50 + i), 0) for i in range(6)]
+    terms = toxicity.learn_terms(spark.createDataFrame(texts, "text string, toxic int"))
+    assert any("blorfy".startswith(t.text) for t in terms if not t.whole)
+    word = np.frombuffer(b"blxrfy", np.uint8)
+    assert toxicity.Matcher.of(terms).match(word, np.array([0]), np.array([6]))[0] == 1
+
+
 def test_language_model_prefers_known_prose(spark):
     docs = documents(spark, [prose(i) for i in range(30)])
     model = language_model.train(docs)
