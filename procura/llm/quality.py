@@ -49,7 +49,7 @@ def with_measures(held: DataFrame, text: str = "row.text") -> DataFrame:
     5-word windows that occur twice or more, the first occurrence included),
     n_lines, n_distinct (distinct words), n_upper (pairs of capitals), n_marked
     (doubled marks and lone bars) and n_flow (steps from one word in small
-    letters to the next).
+    letters, or in letters without case, to the next).
     """
     t = F.coalesce(F.col(text), F.lit(""))
     trimmed = F.btrim(t, F.lit(BLANKS))
@@ -82,7 +82,7 @@ def with_measures(held: DataFrame, text: str = "row.text") -> DataFrame:
         F.size(F.array_distinct("words")).cast("long").alias("n_distinct"),
         count(r"\p{Lu}\p{Lu}").alias("n_upper"),
         count(r"[!?#*$%&|<>]{2}|\x20\|").alias("n_marked"),
-        count(r"\p{Ll}[.,;:]?\x20\p{Ll}").alias("n_flow"),
+        count(r"[\p{Ll}\p{Lo}\p{M}][.,;:\u060C\u061B]?\x20[\p{Ll}\p{Lo}]").alias("n_flow"),
     )).drop("words", "lines", "windows", "sorted", "places")
 
 

@@ -70,6 +70,13 @@ def test_quality_measures_match_brute_force(spark):
         assert (m.n_words, m.n_repeat_words, m.n_dup_lines) == (len(words), len(covered), 1)
 
 
+def test_quality_keeps_scripts_without_small_letters(spark):
+    rng = random.Random(6)
+    scripts = ["ابتدرسلمن", "אבגדהלמנ", ["का", "मि", "ल", "ने", "सु"], "가나다라마바사"]  # made-up words
+    texts = [" ".join("".join(rng.choices(letters, k=rng.randint(2, 5))) for _ in range(60)) for letters in scripts]
+    assert quality.keep_good(documents(spark, texts)).count() == len(texts)
+
+
 def test_near_duplicates_by_group(spark):
     base = prose(7, 200).split()
     near = base[:100] + ["changed"] + base[101:]
