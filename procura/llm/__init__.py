@@ -14,4 +14,7 @@ toxicity         abusive terms, also misspelled, weighed by their context
 packing          documents packed into sequences of a fixed token count
 quality          rules that vote, weighed by how well they agree
 near_duplicates  classes of documents with nearly the same text
+manifest         a tree of digests that proves any one record
+conversation_tree  the tree of beginnings that conversations share
+chat             conversations as training texts, by a template
 """
