@@ -44,7 +44,7 @@ INSTRUCTION_FORMAT = """
 _MARK = re.compile(r"(\[/?(?:INST|ROLE)|</s)(\\*)([]>])")
 _PLAIN_MARK = re.compile(r"(\[/?(?:INST|ROLE)\]|</s>)")
 
-PART_CHARS = 1_000_000
+BATCH_CHARS = 1_000_000
 FORMATTED = "conv_id long, part int, text string, generated array<struct<start: int, end: int>>"
 READ_BACK = ("conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, "
              "formatted_chars long")
@@ -64,23 +64,23 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
 
 
 def _batches(rows: Iterator[tuple], names: list[str], weight: Callable[[tuple], int]) -> Iterator[pa.RecordBatch]:
-    """Rows as batches that are sent once their weights add up to PART_CHARS."""
+    """Rows as batches that are sent once their weights add up to BATCH_CHARS."""
     held, total = [], 0
     for row in rows:
         held.append(row)
         total += weight(row)
-        if total >= PART_CHARS:
+        if total >= BATCH_CHARS:
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*held)], names)
             held, total = [], 0
     if held:
         yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*held)], names)
 
 
-def _parts(conv_id: int, pieces: Iterator[tuple[str, bool]]) -> Iterator[tuple]:
-    """Pieces joined to texts of about PART_CHARS, with the places that the model writes."""
+def _parts(conv_id: int, pieces: Iterator[tuple[str, bool]], part_chars: int) -> Iterator[tuple]:
+    """Pieces joined to texts of about `part_chars` characters, with the places that the model writes."""
     part, texts, length, generated = 0, [], 0, []
     for text, by_model in pieces:
-        if length >= PART_CHARS:
+        if length >= part_chars:
             yield conv_id, part, "".join(texts), generated
             part, texts, length, generated = part + 1, [], 0, []
         if by_model and text:
@@ -90,10 +90,11 @@ def _parts(conv_id: int, pieces: Iterator[tuple[str, bool]]) -> Iterator[tuple]:
     yield conv_id, part, "".join(texts), generated
 
 
-def format_conversations(conversations: DataFrame, template: str = INSTRUCTION_FORMAT) -> DataFrame:
+def format_conversations(conversations: DataFrame, template: str = INSTRUCTION_FORMAT,
+                         part_chars: int = 1_000_000) -> DataFrame:
     """The text of each conversation, and the places in it that the model writes, in characters.
 
-    The rows of a conversation follow one another in the order of `part`. A
+    The rows of a conversation follow one another in the order of `part`; a new one starts after `part_chars`. A
     template loops over `turns` once; each has a `role` and a `text`.
     """
     compile_template(template)  # a faulty template fails here, not in a task
@@ -104,7 +105,7 @@ def format_conversations(conversations: DataFrame, template: str = INSTRUCTION_F
         def texts() -> Iterator[tuple]:
             for conv_id, rows in groupby(_rows(batches), key=lambda row: row[0]):
                 turns = ({"role": escape(role), "text": escape(text)} for _, role, text in rows)
-                yield from _parts(conv_id, write({"turns": turns}))
+                yield from _parts(conv_id, write({"turns": turns}), part_chars)
         schema = pa.schema([("conv_id", pa.int64()), ("part", pa.int32()), ("text", pa.string()), ("generated", pa.list_(
             pa.struct([("start", pa.int32()), ("end", pa.int32())])))])
         for batch in _batches(texts(), schema.names, lambda row: len(row[2])):
