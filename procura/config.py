@@ -28,6 +28,7 @@ class QuotationRules:
 class InventoryRules:
     usage_days: int = 30      # issued quantity is spread over this many days
     alert_days: int = 7       # a cover below this raises a replenishment alert
+    reorder_days: int = 14    # proposals fill the stock up to this cover
     # Stock-health bands on days of cover: (upper bound inclusive, label).
     health_bands: tuple[tuple[int, str], ...] = ((3, "Critical"), (7, "Low"), (14, "Adequate"))
     health_above: str = "Surplus"
@@ -54,6 +55,12 @@ class ValueBands:
     medium_from: Decimal = Decimal("100000")
 
 
+@dataclass(frozen=True)
+class LatenessRules:
+    # A vendor with this many past deliveries is judged by them and by its category in equal parts.
+    prior_orders: int = 5
+
+
 @dataclass(frozen=True)
 class Rules:
     as_of: dt.date = DEFAULT_AS_OF
@@ -61,6 +68,7 @@ class Rules:
     inventory: InventoryRules = field(default_factory=InventoryRules)
     scoring: ScoringRules = field(default_factory=ScoringRules)
     value_bands: ValueBands = field(default_factory=ValueBands)
+    lateness: LatenessRules = field(default_factory=LatenessRules)
 
 
 DEFAULT_RULES = Rules()

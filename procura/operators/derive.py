@@ -112,11 +112,11 @@ def quarantine_po_feed(po_feed: DataFrame) -> DataFrame:
 
 
 def evaluate_quotations(quotations: DataFrame, vendors: DataFrame, benchmarks: DataFrame,
-                        rules: QuotationRules = DEFAULT_RULES.quotations) -> DataFrame:
-    """One row per quote_id: payment terms, tax compliance, benchmark saving, selection."""
+                        rules: QuotationRules = DEFAULT_RULES.quotations, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row per quote_id: payment terms, tax compliance, benchmark saving, selection, and the columns in `keep`."""
     # Rows sharing a quote_id are identical copies: keying the shuffle by quote_id
     # alone keeps one, hashing one column instead of whole rows.
-    quotes = quotations.drop("quoted_on").dropDuplicates(["quote_id"])
+    quotes = quotations.dropDuplicates(["quote_id"])
     certified = vendors.select("vendor_id", F.col("certified").alias("_certified"))
     bench = F.broadcast(benchmarks)  # one row per category, a fixed list
     price = F.col("quoted_price_inr")
@@ -135,6 +135,7 @@ def evaluate_quotations(quotations: DataFrame, vendors: DataFrame, benchmarks: D
                         numer_scale=2, denom_scale=2, precision=9).alias("saving_vs_avg_pct"),
             F.when((F.col("gst_compliant") == 1) & (price <= limit), 1).otherwise(0)
             .alias("selected"),
+            *keep,
         )
     )
 
@@ -147,6 +148,13 @@ def current_stock_counts(stock_counts: DataFrame) -> DataFrame:
                           [F.col("counted_at").desc(), F.col("count_id").desc()])
 
 
+def daily_usage(rules: InventoryRules = DEFAULT_RULES.inventory) -> Column:
+    """Units used per day: the issued quantity spread over the usage period, at least 1."""
+    dec = T.DecimalType(20, 0)
+    issued = F.col("issued_qty").cast(dec)
+    return F.greatest(F.lit(1).cast(dec), F.bround(issued / F.lit(rules.usage_days), 0).cast(dec))
+
+
 def inventory_columns(receipts: DataFrame,
                       rules: InventoryRules = DEFAULT_RULES.inventory) -> DataFrame:
     """Stock position of closed orders already joined to their current count.
@@ -158,8 +166,7 @@ def inventory_columns(receipts: DataFrame,
             "system_qty", "issued_qty", "count_id", "counted_at"}
     extra = [c for c in receipts.columns if c not in base]
     dec = T.DecimalType(20, 0)
-    issued = F.col("issued_qty").cast(dec)
-    usage = F.greatest(F.lit(1).cast(dec), F.bround(issued / F.lit(rules.usage_days), 0).cast(dec))
+    usage = daily_usage(rules)
     raw_balance = F.col("system_qty") - F.col("issued_qty")
     raw_cover = F.bround(raw_balance.cast(dec) / usage, 0).cast("long")
     return receipts.select(

@@ -1,6 +1,6 @@
 """Reference SQL of the batch reports, for checking them with an independent engine.
 
-Each statement is self-contained DuckDB SQL over the eight raw tables
+Each statement is self-contained DuckDB SQL over the raw tables
 registered as views under their own names: the derived model tables come first
 as common table expressions, then the report's own query.
 """
@@ -8,14 +8,18 @@ as common table expressions, then the report's own query.
 from __future__ import annotations
 
 from procura.operators import (
+    audits,
     dashboards,
     extracts,
     inventory,
+    invoices,
     kpis,
     orders,
     planning,
     pricing,
     quality,
+    sourcing,
+    suppliers,
     vendors,
 )
 from procura.operators.derive import with_model_sql
@@ -66,6 +70,11 @@ _REPORTS = {
     "extract_inventory_flow": f"SELECT * EXCLUDE (project_id, cat_id) FROM ({extracts.EXTRACT_INVENTORY_FLOW_SQL})",
     "extract_price_benchmarking": extracts.EXTRACT_PRICE_BENCHMARKING_SQL,
     "extract_monthly_trend": extracts.EXTRACT_MONTHLY_TREND_SQL,
+    "reconcile_invoices": invoices.RECONCILE_INVOICES_SQL,
+    "schedule_payments": invoices.SCHEDULE_PAYMENTS_SQL,
+    "audit_order_prices": audits.AUDIT_ORDER_PRICES_SQL,
+    "consolidate_vendors": suppliers.CONSOLIDATE_VENDORS_SQL,
+    "propose_reorders": sourcing.PROPOSE_REORDERS_SQL,
     "saving_bands": dashboards.SAVING_BANDS_SQL,
     "accuracy_bands": dashboards.ACCURACY_BANDS_SQL,
     "delivery_status_by_category": dashboards.DELIVERY_STATUS_BY_CATEGORY_SQL,

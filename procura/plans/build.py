@@ -1,6 +1,6 @@
 """Full refresh of the procurement model.
 
-Reads the eight raw feeds with their declared schemas, keeps the newest
+Reads the raw feeds with their declared schemas, keeps the newest
 version of each order, quarantines invalid orders with their reasons, derives
 orders, quotations, inventory and scorecards, checks keys and references, and
 writes the model tables.

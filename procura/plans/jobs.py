@@ -12,15 +12,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from procura.config import DEFAULT_RULES, Rules
 from procura.operators import (
+    audits,
     dashboards,
     derive,
     extracts,
     inventory,
+    invoices,
     kpis,
+    lateness,
     orders,
     planning,
     pricing,
     quality,
+    sourcing,
+    suppliers,
     vendors,
 )
 from procura.plans.model import ProcurementModel
@@ -117,6 +122,11 @@ def order_change_history(spark: SparkSession, folder: str, rules: Rules = DEFAUL
     return orders.order_change_history(_model(spark, folder, rules).raw.po_feed)
 
 
+def predict_late_deliveries(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    return lateness.predict_late_deliveries(_model(spark, folder, rules).purchase_orders, rules.as_of, materialize,
+                                            rules.lateness)
+
+
 # Price benchmarking -----------------------------------------------------------
 
 def price_spread_by_category(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -158,6 +168,11 @@ def saving_by_vendor(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RU
     return pricing.saving_by_vendor(m.price_quotes, m.vendors)
 
 
+def audit_order_prices(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    m = _shared_orders_model(spark, folder, rules)
+    return audits.audit_order_prices(m.purchase_orders, m.raw.quotations)
+
+
 # Purchase-order management ----------------------------------------------------
 
 def po_summary(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -178,6 +193,19 @@ def amendments_by_category(spark: SparkSession, folder: str, rules: Rules = DEFA
     return orders.amendments_by_category(m.purchase_orders, m.categories)
 
 
+def reconcile_invoices(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    m = _model(spark, folder, rules)
+    return invoices.reconcile_invoices(m.purchase_orders, m.raw.stock_counts, m.raw.invoice_lines)
+
+
+def schedule_payments(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    m = _shared_orders_model(spark, folder, rules)
+    matched = invoices.reconcile_invoices(m.purchase_orders, m.raw.stock_counts, m.raw.invoice_lines)
+    payable = materialize(m.purchase_orders.join(matched.where("result = 'Pass'").select("po_id"), "po_id", "semi")
+                          .select("po_id", "vendor_id", "order_date"))
+    return invoices.schedule_payments(payable, m.raw.invoice_lines, m.dated_quotations)
+
+
 # Inventory --------------------------------------------------------------------
 
 def inventory_accuracy(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -200,6 +228,11 @@ def replenishment_alerts(spark: SparkSession, folder: str, rules: Rules = DEFAUL
     return inventory.replenishment_alerts(m.inventory, m.projects, m.categories)
 
 
+def propose_reorders(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    m = _shared_orders_model(spark, folder, rules)
+    return sourcing.propose_reorders(m.inventory, m.scorecards, m.dated_quotations, rules.inventory)
+
+
 # Vendor scorecards ------------------------------------------------------------
 
 def vendor_scorecard(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -238,6 +271,11 @@ def vendor_profile(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULE
     return vendors.vendor_profile(m.scorecards, m.quotations, m.purchase_orders)
 
 
+def consolidate_vendors(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    m = _model(spark, folder, rules)
+    return suppliers.consolidate_vendors(m.vendors, m.purchase_orders, materialize)
+
+
 # Executive KPIs ---------------------------------------------------------------
 
 def kpi_metrics(m: ProcurementModel) -> DataFrame:
@@ -347,5 +385,5 @@ def project_procurement_summary(spark: SparkSession, folder: str,
 
 __all__ = [name for name in dir() if not name.startswith("_") and name not in {
     "DataFrame", "SparkSession", "Rules", "DEFAULT_RULES", "ProcurementModel", "annotations",
-    "dashboards", "derive", "extracts", "inventory", "kpis", "orders", "planning", "pricing",
-    "quality", "vendors", "kpi_metrics", "materialize"}]
+    "audits", "dashboards", "derive", "extracts", "inventory", "invoices", "kpis", "lateness", "orders", "planning",
+    "pricing", "quality", "sourcing", "suppliers", "vendors", "kpi_metrics", "materialize"}]

@@ -57,6 +57,12 @@ class ProcurementModel:
         return derive.evaluate_quotations(self.raw.quotations, self.vendors,
                                           self.raw.price_benchmarks, self.rules.quotations)
 
+    @cached_property
+    def dated_quotations(self) -> DataFrame:
+        """Evaluated quotations with the day they were made."""
+        return derive.evaluate_quotations(self.raw.quotations, self.vendors, self.raw.price_benchmarks,
+                                          self.rules.quotations, keep=("quoted_on",))
+
     @cached_property
     def inventory(self) -> DataFrame:
         return derive.derive_inventory(self.purchase_orders, self.raw.stock_counts,

@@ -60,6 +60,9 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
         "quote_id string, vendor_id string, cat_id string, quoted_on date, "
         "quoted_price_inr decimal(18,2), delivery_days int, payment_terms string, "
         "quality_score decimal(4,2), gst_declared int"),
+    "invoice_lines": _struct(
+        "invoice_no bigint, line_no int, po_id string, invoiced_on date, quantity bigint, "
+        "amount_inr decimal(18,2)"),
 }
 
 RAW_TABLES = tuple(RAW_SCHEMAS)

@@ -25,7 +25,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class RawTables:
-    """The eight raw tables of one source folder, as lazy DataFrames."""
+    """The raw tables of one source folder, as lazy DataFrames."""
 
     material_categories: DataFrame
     price_benchmarks: DataFrame
@@ -35,6 +35,7 @@ class RawTables:
     po_feed: DataFrame
     stock_counts: DataFrame
     quotations: DataFrame
+    invoice_lines: DataFrame
 
     def as_dict(self) -> dict[str, DataFrame]:
         return {name: getattr(self, name) for name in RAW_SCHEMAS}

@@ -54,6 +54,13 @@ def rating(vendor_id: str, rated_on=dt.date(2024, 6, 1), price=D("8.00"), qualit
                 prior_delivery_score=prior_delivery)
 
 
+def invoice(invoice_no: int, po_id: str, quantity, amount, **kw) -> dict:
+    row = dict(invoice_no=invoice_no, line_no=1, po_id=po_id, invoiced_on=dt.date(2024, 2, 1), quantity=quantity,
+               amount_inr=amount)
+    row.update(kw)
+    return row
+
+
 def frame(spark: SparkSession, name: str, rows: list) -> DataFrame:
     schema = RAW_SCHEMAS[name]
     if rows and isinstance(rows[0], dict):
@@ -61,7 +68,7 @@ def frame(spark: SparkSession, name: str, rows: list) -> DataFrame:
     return spark.createDataFrame(rows, schema)
 
 
-def raw(spark: SparkSession, *, po_feed=(), stock_counts=(), quotations=(), vendor_ratings=(),
+def raw(spark: SparkSession, *, po_feed=(), stock_counts=(), quotations=(), vendor_ratings=(), invoice_lines=(),
         categories=CATEGORIES, benchmarks=BENCHMARKS, projects=PROJECTS, vendors=VENDORS) -> RawTables:
     return RawTables(
         material_categories=frame(spark, "material_categories", list(categories)),
@@ -72,4 +79,5 @@ def raw(spark: SparkSession, *, po_feed=(), stock_counts=(), quotations=(), vend
         po_feed=frame(spark, "po_feed", list(po_feed)),
         stock_counts=frame(spark, "stock_counts", list(stock_counts)),
         quotations=frame(spark, "quotations", list(quotations)),
+        invoice_lines=frame(spark, "invoice_lines", list(invoice_lines)),
     )
