@@ -55,6 +55,15 @@ class ValueBands:
     medium_from: Decimal = Decimal("100000")
 
 
+@dataclass(frozen=True)
+class DuplicateRules:
+    """How much two orders for one site, vendor and category may differ to count as one order entered twice."""
+
+    days: int = 7
+    quantity: Decimal = Decimal("0.05")  # share of the larger quantity
+    price: Decimal = Decimal("0.01")     # share of the larger price
+
+
 @dataclass(frozen=True)
 class LatenessRules:
     # A vendor with this many past deliveries is judged by them and by its category in equal parts.
@@ -64,10 +73,13 @@ class LatenessRules:
 @dataclass(frozen=True)
 class Rules:
     as_of: dt.date = DEFAULT_AS_OF
+    fiscal_year_start: dt.date = dt.date(2024, 4, 1)  # of the year that spend is explained for
+    demand_until: dt.date = dt.date(2025, 1, 31)      # demand is forecast for the months after this day
     quotations: QuotationRules = field(default_factory=QuotationRules)
     inventory: InventoryRules = field(default_factory=InventoryRules)
     scoring: ScoringRules = field(default_factory=ScoringRules)
     value_bands: ValueBands = field(default_factory=ValueBands)
+    duplicates: DuplicateRules = field(default_factory=DuplicateRules)
     lateness: LatenessRules = field(default_factory=LatenessRules)
 
 

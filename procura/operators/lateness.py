@@ -1,4 +1,4 @@
-"""How likely open orders are to arrive late, learned from past deliveries.
+"""How long deliveries take, and how likely open orders are to arrive late, learned from past deliveries.
 
 Vendors differ in how often they are late, far more than sites, seasons or order
 sizes do. An order's chance to be late is its vendor's late share, drawn towards
@@ -16,7 +16,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from procura.config import DEFAULT_RULES, LatenessRules
@@ -79,3 +79,51 @@ def predict_late_deliveries(purchase_orders: DataFrame, as_of: dt.date, store: C
         .withColumn("late_share", late) \
         .select("po_id", "vendor_id", "promised_date",
                 F.when(days_left <= 0, 1.0).otherwise(F.col("late_share") / still_open).alias("late_probability"))
+
+
+def delivery_time_curves(purchase_orders: DataFrame, as_of: dt.date) -> DataFrame:
+    """For each vendor and number of days, the share of orders still undelivered then (Kaplan-Meier estimate).
+
+    Orders still open at `as_of` count as undelivered for as long as they have waited.
+    """
+    day = F.lit(as_of)
+    known = F.col("actual_date") <= day
+    waits = purchase_orders.where(F.col("order_date") <= day).select(
+        "vendor_id", F.date_diff(F.when(known, F.col("actual_date")).otherwise(day), "order_date").alias("days"),
+        F.when(known, 1).otherwise(0).alias("received")) \
+        .groupBy("vendor_id", "days").agg(F.count(F.lit(1)).alias("orders"), F.sum("received").alias("received"))
+    # Now a vendor has one row for each number of days at most.
+    by_days = Window.partitionBy("vendor_id").orderBy("days")
+    longer = by_days.rowsBetween(0, Window.unboundedFollowing)
+    return waits.withColumn("at_risk", F.sum("orders").over(longer)).where("received > 0").select(
+        "vendor_id", "days", "at_risk", "received",
+        F.product(1 - F.col("received") / F.col("at_risk")).over(by_days).alias("open_share"))
+
+
+def overdue_orders(purchase_orders: DataFrame, today: dt.date) -> DataFrame:
+    """Orders whose promised date passed before `today` without a receipt, those received late included."""
+    actual, promised = F.col("actual_date"), F.col("promised_date")
+    return purchase_orders.where((promised < F.lit(today)) & (actual.isNull() | (actual > promised))).select(
+        "po_id", "vendor_id", "promised_date", "actual_date",
+        F.date_diff(F.coalesce(actual, F.lit(today)), promised).alias("days_late"))
+
+
+# Reference SQL (DuckDB dialect) over the raw tables and the model tables.
+DELIVERY_TIME_CURVES_SQL = """
+WITH waits AS (
+  SELECT vendor_id, CAST(least(coalesce(actual_date, DATE '2025-04-30'), DATE '2025-04-30') - order_date AS INTEGER) AS days,
+    actual_date IS NOT NULL AND actual_date <= DATE '2025-04-30' AS known
+  FROM purchase_orders WHERE order_date <= DATE '2025-04-30'),
+steps AS (
+  SELECT vendor_id, days, count(*) FILTER (known) AS received,
+    (SELECT count(*) FROM waits w WHERE w.vendor_id = s.vendor_id AND w.days >= s.days) AS at_risk
+  FROM waits s GROUP BY vendor_id, days)
+SELECT vendor_id, days, at_risk, received,
+  product(1 - received / at_risk) OVER (PARTITION BY vendor_id ORDER BY days) AS open_share
+FROM steps WHERE received > 0"""
+
+OVERDUE_ORDERS_SQL = """
+SELECT po_id, vendor_id, promised_date, actual_date,
+  CAST(coalesce(actual_date, today) - promised_date AS INTEGER) AS days_late
+FROM purchase_orders, (SELECT CAST(max(loaded_at) AS DATE) AS today FROM po_feed)
+WHERE promised_date < today AND (actual_date IS NULL OR actual_date > promised_date)"""

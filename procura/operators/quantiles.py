@@ -24,9 +24,10 @@ def value_bin(value: Column) -> Column:
 
 
 def exact_quartiles(df: DataFrame, key: str, value: str, probs=(0.25, 0.5, 0.75),
-                    names=("q1", "median", "q3")) -> DataFrame:
+                    names=("q1", "median", "q3"), interpolate: bool = True) -> DataFrame:
     """Per key: count `n`, minimum `lo`, maximum `hi`, exact sum `total` and the
     linear-interpolation quantiles at 0-based position p * (n - 1), as doubles.
+    Without `interpolate` they are the values at or right before that position.
 
     `df` must hold non-null values. One output row per key.
     """
@@ -59,7 +60,7 @@ def exact_quartiles(df: DataFrame, key: str, value: str, probs=(0.25, 0.5, 0.75)
     per_target = located.groupBy("k", "i", "pos").agg(
         F.min_by("v", "r").alias("v_lo"), F.max_by("v", "r").alias("v_hi"))
     frac = F.col("pos") - F.floor("pos")
-    quantile = F.col("v_lo") + frac * (F.col("v_hi") - F.col("v_lo"))
+    quantile = F.col("v_lo") + frac * (F.col("v_hi") - F.col("v_lo")) if interpolate else F.col("v_lo")
     quantiles = per_target.groupBy("k").agg(*[
         F.max(F.when(F.col("i") == i, quantile)).alias(name) for i, name in enumerate(names)])
     return stats.join(quantiles, "k").withColumnRenamed("k", key)

@@ -10,15 +10,18 @@ from __future__ import annotations
 from procura.operators import (
     audits,
     dashboards,
+    demand,
     extracts,
     inventory,
     invoices,
     kpis,
+    lateness,
     orders,
     planning,
     pricing,
     quality,
     sourcing,
+    spend,
     suppliers,
     vendors,
 )
@@ -72,6 +75,11 @@ _REPORTS = {
     "extract_monthly_trend": extracts.EXTRACT_MONTHLY_TREND_SQL,
     "reconcile_invoices": invoices.RECONCILE_INVOICES_SQL,
     "schedule_payments": invoices.SCHEDULE_PAYMENTS_SQL,
+    "delivery_time_curves": f"FROM ({lateness.DELIVERY_TIME_CURVES_SQL})",
+    "forecast_category_demand": f"FROM ({demand.FORECAST_CATEGORY_DEMAND_SQL})",
+    "explain_spend_change": spend.EXPLAIN_SPEND_CHANGE_SQL,
+    "correct_mistyped_prices": f"FROM ({audits.CORRECT_MISTYPED_PRICES_SQL})",
+    "flag_duplicate_orders": audits.FLAG_DUPLICATE_ORDERS_SQL,
     "audit_order_prices": audits.AUDIT_ORDER_PRICES_SQL,
     "consolidate_vendors": suppliers.CONSOLIDATE_VENDORS_SQL,
     "propose_reorders": sourcing.PROPOSE_REORDERS_SQL,

@@ -14,6 +14,7 @@ from procura.config import DEFAULT_RULES, Rules
 from procura.operators import (
     audits,
     dashboards,
+    demand,
     derive,
     extracts,
     inventory,
@@ -25,6 +26,7 @@ from procura.operators import (
     pricing,
     quality,
     sourcing,
+    spend,
     suppliers,
     vendors,
 )
@@ -127,6 +129,18 @@ def predict_late_deliveries(spark: SparkSession, folder: str, rules: Rules = DEF
                                             rules.lateness)
 
 
+def delivery_time_curves(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    return lateness.delivery_time_curves(_model(spark, folder, rules).purchase_orders, rules.as_of)
+
+
+def forecast_category_demand(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    return demand.forecast_category_demand(_model(spark, folder, rules).purchase_orders, rules.demand_until, materialize)
+
+
+def explain_spend_change(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    return spend.explain_spend_change(_model(spark, folder, rules).purchase_orders, rules.fiscal_year_start)
+
+
 # Price benchmarking -----------------------------------------------------------
 
 def price_spread_by_category(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -173,6 +187,11 @@ def audit_order_prices(spark: SparkSession, folder: str, rules: Rules = DEFAULT_
     return audits.audit_order_prices(m.purchase_orders, m.raw.quotations)
 
 
+def correct_mistyped_prices(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    m = _shared_orders_model(spark, folder, rules)
+    return audits.correct_mistyped_prices(m.purchase_orders, m.raw.quotations, m.vendors)
+
+
 # Purchase-order management ----------------------------------------------------
 
 def po_summary(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -193,6 +212,10 @@ def amendments_by_category(spark: SparkSession, folder: str, rules: Rules = DEFA
     return orders.amendments_by_category(m.purchase_orders, m.categories)
 
 
+def flag_duplicate_orders(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    return audits.flag_duplicate_orders(_shared_orders_model(spark, folder, rules).purchase_orders, rules.duplicates)
+
+
 def reconcile_invoices(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     m = _model(spark, folder, rules)
     return invoices.reconcile_invoices(m.purchase_orders, m.raw.stock_counts, m.raw.invoice_lines)
@@ -385,5 +408,5 @@ def project_procurement_summary(spark: SparkSession, folder: str,
 
 __all__ = [name for name in dir() if not name.startswith("_") and name not in {
     "DataFrame", "SparkSession", "Rules", "DEFAULT_RULES", "ProcurementModel", "annotations",
-    "audits", "dashboards", "derive", "extracts", "inventory", "invoices", "kpis", "lateness", "orders", "planning",
-    "pricing", "quality", "sourcing", "suppliers", "vendors", "kpi_metrics", "materialize"}]
+    "audits", "dashboards", "demand", "derive", "extracts", "inventory", "invoices", "kpis", "lateness", "orders", "planning",
+    "pricing", "quality", "sourcing", "spend", "suppliers", "vendors", "kpi_metrics", "materialize"}]

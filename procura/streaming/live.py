@@ -8,6 +8,8 @@ Each job is a Structured Streaming query:
 * aggregate reports add the signed contributions of the orders a micro-batch
   changes to running sums over a small key space (categories, months, one
   summary row, vendors) and write the finished report after every trigger;
+* overdue orders are listed anew after every trigger, by the stored order
+  versions and the latest day the feed has reached;
 * the quotation price spread deduplicates quote ids in Spark's streaming state
   and aggregates in complete mode.
 
@@ -22,6 +24,7 @@ processed and return the refreshed result.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 from collections.abc import Callable
 
@@ -31,7 +34,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from procura.config import DEFAULT_RULES, Rules
-from procura.operators import derive, planning, pricing
+from procura.operators import derive, lateness, planning, pricing
 from procura.functions.rounding import pct
 from procura.operators.derive import is_valid_order, order_columns
 from procura.operators.inventory import replenishment_alerts
@@ -111,6 +114,9 @@ CURRENT_COUNTS = T.StructType([
 RECEIPTS = T.StructType(INVENTORY.fields + [
     T.StructField("batch", T.LongType()), T.StructField("valid", T.IntegerType())])
 
+# The latest arrival time that a feed has reached.
+CLOCK = T.StructType([T.StructField("feed", T.StringType()), T.StructField("reached", T.TimestampType())])
+
 
 def newest_order() -> list:
     return [F.col("feed_seq").desc()]
@@ -375,6 +381,43 @@ def incremental_po_upsert(spark: SparkSession, folder: str, rules: Rules = DEFAU
     return read_upserted_orders(spark, state)
 
 
+def start_overdue_orders(spark: SparkSession, folder: str, state: str, rules: Rules = DEFAULT_RULES,
+                         trigger: Trigger | None = None, max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """List the overdue orders after every micro-batch, as of the latest day that the feed has reached.
+
+    An order becomes overdue as other orders' rows move that day on, without a row of its own. Its newest version
+    alone counts, so the alert goes when a newer or late row shows that the order was received in time.
+    """
+    feed = read_feed_stream(spark, folder, "po_feed", max_files_per_trigger)
+    categories = read_table(spark, folder, "material_categories")
+    orders = orders_table(spark, state)
+    clock = KeyedTable(spark, f"{state}/clock", CLOCK, "feed", lambda: [F.col("reached").desc()])
+    write = _result_writer(spark, state)
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            orders.append(order_versions(batch, categories, rules), batch_id)
+            clock.append(batch.groupBy(F.lit("po_feed").alias("feed")).agg(F.max("loaded_at").alias("reached")), batch_id)
+        finally:
+            batch.unpersist()
+        reached = clock.current().select(F.unix_seconds("reached")).first()  # one row, whatever the feed's size
+        if reached:
+            today = dt.datetime.fromtimestamp(reached[0], dt.timezone.utc).date()
+            write(lateness.overdue_orders(orders.current().where("valid = 1"), today), batch_id)
+        for table in (orders, clock):
+            table.compact(batch_id)
+    return _start(feed.select(*derive.ORDER_FEED_COLUMNS, "loaded_at"), "append", on_batch, state, trigger,
+                  "stream_overdue_orders")
+
+
+def stream_overdue_orders(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Orders whose promised date has passed without a receipt, after the feed available now is read."""
+    state = job_folder(spark, "stream_overdue_orders", folder, rules)
+    _run(start_overdue_orders(spark, folder, state, rules))
+    return read_result(spark, state)
+
+
 def start_inventory_upsert(spark: SparkSession, folder: str, state: str,
                            rules: Rules = DEFAULT_RULES, trigger: Trigger | None = None,
                            max_files_per_trigger: int | None = None) -> StreamingQuery:

@@ -15,7 +15,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from procura.operators import inventory as inventory_reports
-from procura.operators import planning
+from procura.operators import lateness, planning
 from procura.operators.orders import po_summary
 from procura.plans.model import ProcurementModel
 from procura.schemas import RAW_TABLES
@@ -227,3 +227,34 @@ def test_feed_without_rows_equals_batch(spark, tmp_path, files):
                              (live.VENDOR_SCORECARDS, model.scorecards)]:
         got = report.run(spark, str(folder), state=str(tmp_path / report.name))
         assert normalised(got.collect()) == normalised(expected.collect())
+
+
+def test_overdue_orders_equal_batch(spark, feed_folder, tmp_path):
+    state = str(tmp_path / "overdue")
+    _run_in_steps(live.start_overdue_orders, spark, feed_folder, state)
+    today = max(row["loaded_at"] for row in pq.read_table(f"{feed_folder}/po_feed.parquet", columns=["loaded_at"]).to_pylist())
+    expected = lateness.overdue_orders(ProcurementModel.load(spark, feed_folder).purchase_orders, today.date())
+    assert expected.count() > 0
+    assert normalised(live.read_result(spark, state).collect()) == normalised(expected.collect())
+
+
+def test_alerts_come_with_time_and_go_with_late_receipts(spark, tmp_path):
+    """Orders made up for the test: all are promised for 11 January."""
+    folder, state = tmp_path / "feed", str(tmp_path / "state")
+    frame(spark, "material_categories", CATEGORIES).write.parquet(str(folder / "material_categories.parquet"))
+
+    def arrive(day: int, *rows: dict) -> dict[str, int]:
+        at = dt.datetime(2024, 1, day, 23, 59)
+        frame(spark, "po_feed", [{**row, "loaded_at": at} for row in rows]).coalesce(1) \
+            .write.mode("append").parquet(str(folder / "po_feed.parquet"))
+        live.start_overdue_orders(spark, str(folder), state).awaitTermination()
+        return {r.po_id: r.days_late for r in live.read_result(spark, state).collect()}
+
+    placed = [order(name, seq, actual_date=None) for seq, name in enumerate("abc", 1)]
+    assert arrive(2, *placed) == {}
+    assert arrive(11, order("d", 10, order_date=dt.date(2024, 1, 10), actual_date=None)) == {}
+    assert arrive(13, order("d", 11, order_date=dt.date(2024, 1, 10), actual_date=None)) == {"a": 2, "b": 2, "c": 2}
+    # One was received in time after all, one late; an old version of the first arrives again.
+    assert arrive(14, order("a", 12, actual_date=dt.date(2024, 1, 11)), order("b", 13, actual_date=dt.date(2024, 1, 12)),
+                  placed[0]) == {"b": 1, "c": 3}
+    assert arrive(12, placed[0], placed[1]) == {"b": 1, "c": 3}
