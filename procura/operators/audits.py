@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,20 +31,22 @@ def audit_order_prices(purchase_orders: DataFrame, quotations: DataFrame) -> Dat
         .withColumn("overcharge_inr", overcharge.cast(SUM_MONEY)).drop("quantity")
 
 
-def correct_mistyped_prices(purchase_orders: DataFrame, quotations: DataFrame, vendors: DataFrame) -> DataFrame:
+def correct_mistyped_prices(purchase_orders: DataFrame, quotations: DataFrame, vendors: DataFrame,
+                            store: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Prices whose decimal point is misplaced against the median order price of their category.
 
-    Only rows in their vendor's own category count, since others may be another kind of goods.
+    Only rows in their vendor's own category count, since others may be another kind of goods. `store` writes the
+    order prices, which are read several times.
     """
     own = vendors.select("vendor_id", "cat_id").where("cat_id IS NOT NULL")
 
     def prices(source: str, rows: DataFrame, key: str, price: str) -> DataFrame:
         return rows.select(F.lit(source).alias("source"), F.col(key).alias("id"), "vendor_id", "cat_id",
                            F.col(price).alias("price_inr")).where("price_inr > 0").join(own, ["vendor_id", "cat_id"], "semi")
-    orders = prices("order", purchase_orders, "po_id", "unit_price_inr")
+    orders = store(prices("order", purchase_orders, "po_id", "unit_price_inr"))
     quotes = prices("quotation", quotations.dropDuplicates(["quote_id"]), "quote_id", "quoted_price_inr")
-    typical = exact_quartiles(orders, "cat_id", "price_inr", (0.5,), ("typical",), interpolate=False) \
-        .select("cat_id", F.col("typical").cast(MONEY).alias("typical_price_inr"))  # one row per category
+    typical = store(exact_quartiles(orders, "cat_id", "price_inr", (0.5,), ("typical",), interpolate=False)
+                    .select("cat_id", F.col("typical").cast(MONEY).alias("typical_price_inr")))  # one row per category
     shift, price = F.col("shift"), F.col("price_inr")
     power = F.pow(F.lit(10.0), F.abs(shift)).cast("decimal(20,0)")
     corrected = F.when(shift > 0, price * power).otherwise(round_ratio(price, power, 2, numer_scale=2))

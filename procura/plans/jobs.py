@@ -188,8 +188,8 @@ def audit_order_prices(spark: SparkSession, folder: str, rules: Rules = DEFAULT_
 
 
 def correct_mistyped_prices(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    m = _shared_orders_model(spark, folder, rules)
-    return audits.correct_mistyped_prices(m.purchase_orders, m.raw.quotations, m.vendors)
+    m = _model(spark, folder, rules)
+    return audits.correct_mistyped_prices(m.purchase_orders, m.raw.quotations, m.vendors, materialize)
 
 
 # Purchase-order management ----------------------------------------------------

@@ -9,6 +9,7 @@ from decimal import Decimal as D
 
 from procura.operators import audits
 from procura.plans.model import ProcurementModel
+from procura.plans.storage import materialize
 
 from .tables import order, quote, raw
 
@@ -48,7 +49,7 @@ def test_misplaced_decimal_points_are_found_and_moved_back(spark):
               quote("near", "V1", "MC01", D("55000.00")), quote("far", "V1", "MC01", D("56000.00")),
               quote("no orders", "V2", "MC02", D("1.00"))]
     m = ProcurementModel(raw(spark, po_feed=orders, quotations=quotes))
-    found = audits.correct_mistyped_prices(m.purchase_orders, m.raw.quotations, m.vendors).collect()
+    found = audits.correct_mistyped_prices(m.purchase_orders, m.raw.quotations, m.vendors, materialize).collect()
     typical = prices["middle"]
     assert sorted(map(tuple, found)) == [
         ("order", "dear", "MC01", D("1800000.00"), typical, -2, D("18000.00")),
