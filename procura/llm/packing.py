@@ -19,8 +19,10 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import zlib
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
@@ -28,12 +30,14 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from procura.llm.frames import materialize, read_table
 from procura.llm.numbering import numbered
 
 CAPACITY = 2048
 SEPARATOR = 0
+LONG_BLANKS = 10_000
 # How the vocabulary's tokenizer splits text before it merges bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -42,11 +46,26 @@ def default_vocabulary() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+@dataclass(frozen=True)
+class Encoder:
+    """The tokenizer of a file, and a faster one that gives the same ids for all but unusual texts."""
+
+    tokenizer: Tokenizer
+    fast: tiktoken.Encoding
+    unusual: re.Pattern
+
+    def ids(self, text: str) -> list[int]:
+        if self.unusual.search(text):
+            return self.tokenizer.encode(text, add_special_tokens=False).ids
+        return self.fast.encode_ordinary(text)
+
+
 @lru_cache(maxsize=2)
-def encoder(vocabulary: str) -> tiktoken.Encoding:
+def encoder(vocabulary: str) -> Encoder:
     """The byte-level BPE of a tokenizer JSON file whose ids follow the order of its merges.
 
-    Such files write each byte as a printable character: itself where it is
+    Unusual are texts with a token that was added to the vocabulary, which stays whole, and very long runs of white
+    space, for which the faster one lacks the memory. Such files write each byte as a printable character: itself where it is
     printable, else the next free code point from 256 upwards.
     """
     with open(vocabulary, encoding="utf-8") as f:
@@ -57,7 +76,10 @@ def encoder(vocabulary: str) -> tiktoken.Encoding:
     special = {t["content"] for t in spec["added_tokens"]}
     ranks = {bytes(byte[c] for c in token): rank
              for token, rank in spec["model"]["vocab"].items() if token not in special}
-    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    unusual = "|".join([*map(re.escape, sorted(special)), rf"(?<!\s)\s{{{LONG_BLANKS}}}"])
+    return Encoder(Tokenizer.from_file(vocabulary),
+                   tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}),
+                   re.compile(unusual))
 
 
 def piece_lengths(tokens: int, capacity: int = CAPACITY) -> list[int]:
@@ -74,7 +96,7 @@ def pieces(docs: DataFrame, vocabulary: str, capacity: int = CAPACITY) -> DataFr
         for batch in batches:
             rows = []
             for at, text in enumerate(batch.column("text")):
-                ids = bpe.encode_ordinary(text.as_py() or "")
+                ids = bpe.ids(text.as_py() or "")
                 ids.append(SEPARATOR)
                 data = np.array(ids, "<u4")
                 start = 0
@@ -165,7 +187,7 @@ def pack(cut: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 def pack_documents(docs: DataFrame, vocabulary: str | None = None, capacity: int = CAPACITY) -> DataFrame:
     """Pack the documents of any frame with `doc_id` and `text`; one row for each piece."""
     cut = pieces(docs, vocabulary or default_vocabulary(), capacity)
-    return pack(materialize(cut.withColumn("part", F.spark_partition_id() % 16)), capacity)
+    return pack(materialize(cut.withColumn("part", F.spark_partition_id())), capacity)
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
