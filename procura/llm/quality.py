@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 
 from procura.llm.frames import hold_row, materialize, read_table
 
+# Letters of scripts that put no spaces between words.
+UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
 SPACE = r"[\x20\x09-\x0D]"
 BLANKS = " \t\n\x0b\x0c\r"
 WINDOW = 5  # words in a repeated window
@@ -41,6 +43,11 @@ class QualityRules:
 DEFAULT = QualityRules()
 
 
+def with_spaces(text: Column) -> Column:
+    """The text with a space after every three letters of a script that has none, so that it can be judged by words."""
+    return F.when(text.rlike(f"[{UNSPACED}]"), F.regexp_replace(text, f"([{UNSPACED}]{{3}})", "$1 ")).otherwise(text)
+
+
 def with_measures(held: DataFrame, text: str = "row.text") -> DataFrame:
     """Add the struct `m` of text measures to a frame whose `text` column may be null.
 
@@ -174,10 +181,11 @@ def judge(measured: DataFrame, rules: QualityRules = DEFAULT) -> DataFrame:
 def keep_good(docs: DataFrame, rules: QualityRules = DEFAULT) -> DataFrame:
     """The documents worth keeping, with their columns unchanged.
 
-    The measured documents are written once: the votes of all of them are
-    needed before the first can be judged.
+    Scripts without spaces are judged like others. The measured documents are written once: the votes of all of them
+    are needed before the first can be judged.
     """
-    return judge(materialize(with_measures(hold_row(docs))), rules).where("kept").select("row.*")
+    held = hold_row(docs).withColumn("spaced", with_spaces(F.col("row.text")))
+    return judge(materialize(with_measures(held, "spaced").drop("spaced")), rules).where("kept").select("row.*")
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
