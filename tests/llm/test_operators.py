@@ -186,12 +186,21 @@ def test_short_licence_statements_and_full_notices(spark):
 
 def test_misspelled_terms_match():
     matcher = toxicity.Matcher.of([toxicity.Term("blorfy", True), toxicity.Term("zann", False)])
-    data = {"blorfy": 2, "blorfi": 1, "blrfy": 1, "bloorfy": 1, "blarfi": 0, "blorfyer": 0, "zannish": 2, "zan": 0}
+    data = {"blorfy": 2, "blorfi": 1, "blrfy": 1, "bloorfy": 1, "blarfi": 0, "blorfyer": 0, "zannish": 2, "zan": 0,
+            "blürfy": 1, "xlorfy": 1, "lorfy": 1, "xblorfy": 1, "xlürfy": 0}
     for word, expected in data.items():
-        letters = np.frombuffer(word.encode(), np.uint8)
+        letters = np.array([ord(c) for c in word])
         assert matcher.match(letters, np.array([0]), np.array([len(word)]))[0] == expected
 
 
+def test_a_large_lexicon_is_used_whole():
+    terms = list(dict.fromkeys(prose(7, 3000).split()))[:1000]  # made up for the test
+    matcher = toxicity.Matcher.of([toxicity.Term(term, True) for term in terms])
+    letters = np.array([ord(c) for c in "".join(terms)])
+    ends = np.cumsum([len(term) for term in terms])
+    assert len(terms) == 1000 and set(matcher.match(letters, ends - [len(term) for term in terms], ends)) == {2}
+
+
 def test_misspelled_words_match_beside_a_stem(spark):
     forms = ["blorfy", "blorfyer", "blorfyish", "blorfyness", "blorfying"]  # made up for the test
     texts = [(f"{form} {prose(i, 5)}", 1) for i in range(6) for form in forms] + [(prose(50 + i), 0) for i in range(6)]
