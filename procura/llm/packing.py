@@ -38,6 +38,7 @@ from procura.llm.numbering import numbered
 CAPACITY = 2048
 SEPARATOR = 0
 LONG_BLANKS = 10_000
+MANY_BLANKS = re.compile(rf"(?<!\s)\s{{{LONG_BLANKS}}}")
 # How the vocabulary's tokenizer splits text before it merges bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -52,10 +53,10 @@ class Encoder:
 
     tokenizer: Tokenizer
     fast: tiktoken.Encoding
-    unusual: re.Pattern
+    added: tuple[str, ...]
 
     def ids(self, text: str) -> list[int]:
-        if self.unusual.search(text):
+        if any(token in text for token in self.added) or (len(text) >= LONG_BLANKS and MANY_BLANKS.search(text)):
             return self.tokenizer.encode(text, add_special_tokens=False).ids
         return self.fast.encode_ordinary(text)
 
@@ -76,10 +77,9 @@ def encoder(vocabulary: str) -> Encoder:
     special = {t["content"] for t in spec["added_tokens"]}
     ranks = {bytes(byte[c] for c in token): rank
              for token, rank in spec["model"]["vocab"].items() if token not in special}
-    unusual = "|".join([*map(re.escape, sorted(special)), rf"(?<!\s)\s{{{LONG_BLANKS}}}"])
     return Encoder(Tokenizer.from_file(vocabulary),
                    tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}),
-                   re.compile(unusual))
+                   tuple(sorted(special)))
 
 
 def piece_lengths(tokens: int, capacity: int = CAPACITY) -> list[int]:
