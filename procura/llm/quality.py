@@ -44,8 +44,12 @@ DEFAULT = QualityRules()
 
 
 def with_spaces(text: Column) -> Column:
-    """The text with a space after every three letters of a script that has none, so that it can be judged by words."""
-    return F.when(text.rlike(f"[{UNSPACED}]"), F.regexp_replace(text, f"([{UNSPACED}]{{3}})", "$1 ")).otherwise(text)
+    """The text with a space after every three letters of a script that has none, so that it can be judged by words.
+
+    Such letters take three bytes each. Texts with at most 1.5 bytes a letter have few of them and stay as they are.
+    """
+    many_bytes = 2 * F.octet_length(text) > 3 * F.char_length(text)
+    return F.when(many_bytes, F.regexp_replace(text, f"([{UNSPACED}]{{3}})", "$1 ")).otherwise(text)
 
 
 def with_measures(held: DataFrame, text: str = "row.text") -> DataFrame:
