@@ -24,7 +24,6 @@ from procura.functions.rounding import (
     sql_round_ratio,
 )
 from procura.operators.pricing import category_price_stats
-from procura.operators.vendors import order_activity_by_vendor
 
 
 def known_orders(purchase_orders: DataFrame, projects: DataFrame, vendors: DataFrame,
@@ -64,10 +63,8 @@ def extract_procurement_status(purchase_orders: DataFrame, projects: DataFrame,
     )
 
 
-def extract_vendor_performance(scorecards: DataFrame, categories: DataFrame,
-                               purchase_orders: DataFrame) -> DataFrame:
+def extract_vendor_performance(scorecards: DataFrame, categories: DataFrame, activity: DataFrame) -> DataFrame:
     """Vendor scorecards with actual spend and order count, zero for vendors without orders."""
-    activity = order_activity_by_vendor(purchase_orders)
     return (
         scorecards.join(F.broadcast(categories.select("cat_id", F.col("name").alias("category"))),
                         "cat_id")

@@ -1,81 +1,72 @@
 """Data-quality checks: key uniqueness and references across the raw feeds.
 
 Parquet enforces no keys, so this job counts what a database would have
-refused. All order references are checked in one pass over the orders, and
-each constraint becomes one (constraint, table, violations) row.
+refused. All constraints of a table are counted in one pass over it, and each
+becomes one (constraint, table, violations) row.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from procura.sources.tables import RawTables
 
 
-def _one(constraint: str, table: str, counted: DataFrame, col: str = "violations") -> DataFrame:
-    return counted.select(F.lit(constraint).alias("constraint_name"), F.lit(table).alias("table_name"),
-                          F.col(col).cast("long").alias("violations"))
+def _report(counted: DataFrame, table: str, constraints: dict[str, Column]) -> DataFrame:
+    """One row per constraint of a table, from one aggregate over it."""
+    counts = counted.agg(*[violations.cast("long").alias(name) for name, violations in constraints.items()])
+    return counts.select(F.explode(F.array(*[
+        F.struct(F.lit(name).alias("constraint_name"), F.lit(table).alias("table_name"), F.col(name).alias("violations"))
+        for name in constraints])).alias("row")).select("row.*")
 
 
-def _key_violations(df: DataFrame, key: str) -> DataFrame:
-    """Rows minus distinct key values, after dropping exact repeated rows."""
-    return df.distinct().agg((F.count(F.lit(1)) - F.count_distinct(key)).alias("violations"))
+def _by_key(df: DataFrame, key: str) -> DataFrame:
+    """One row per key with the number of different rows that share it, `_n`; exact copies count once."""
+    return df.repartition(key).distinct().groupBy(key).agg(
+        F.count(F.lit(1)).alias("_n"), *[F.min(c).alias(c) for c in df.columns if c != key])
 
 
-def _orphans(child: DataFrame, fk: str, parent: DataFrame, pk: str) -> DataFrame:
-    """Child rows whose non-null reference matches no parent row."""
-    return (child.filter(F.col(fk).isNotNull())
-            .join(parent.select(F.col(pk).alias(fk)).distinct(), fk, "left_anti")
-            .agg(F.count(F.lit(1)).alias("violations")))
+def _known(df: DataFrame, parent: DataFrame, column: str, mark: str, *more: Column) -> DataFrame:
+    """Mark the rows whose `column` is found in its parent table."""
+    return df.join(parent.select(column, *more, F.lit(True).alias(mark)).dropDuplicates([column]), column, "left")
+
+
+def _repeated() -> Column:
+    """Rows beyond the first of each key."""
+    return F.coalesce(F.sum(F.col("_n") - 1), F.lit(0))
+
+
+def _orphans(column: str, mark: str) -> Column:
+    """Rows whose reference matches no parent row; null references nothing."""
+    return F.count_if(F.col(column).isNotNull() & F.col(mark).isNull())
 
 
 def check_constraints(raw: RawTables, purchase_orders: DataFrame) -> DataFrame:
     """One row per key or reference constraint with its number of offending rows."""
     cats, projects, vendors = raw.material_categories, raw.projects, raw.vendor_master
-    checks = [
-        _one("projects_pk", "projects", _key_violations(projects, "project_id")),
-        _one("categories_pk", "material_categories", _key_violations(cats, "cat_id")),
-        _one("vendors_pk", "vendor_master", _key_violations(vendors, "vendor_id")),
-        _one("quotations_pk", "quotations", _key_violations(raw.quotations, "quote_id")),
-        _one("stock_counts_pk", "stock_counts", _key_violations(raw.stock_counts, "count_id")),
-    ]
-    orders = (
-        purchase_orders.select("po_id", "project_id", "vendor_id", "cat_id")
-        .join(projects.select("project_id", F.lit(1).alias("_p")).dropDuplicates(["project_id"]),
-              "project_id", "left")
-        .join(vendors.select("vendor_id", F.col("cat_id").alias("_vcat"), F.lit(1).alias("_v"))
-              .dropDuplicates(["vendor_id"]), "vendor_id", "left")
-        .join(F.broadcast(cats.select("cat_id", F.lit(1).alias("_c")).dropDuplicates(["cat_id"])),
-              "cat_id", "left")
-        .agg(
-            F.count_if(F.col("project_id").isNotNull() & F.col("_p").isNull()).alias("project"),
-            F.count_if(F.col("vendor_id").isNotNull() & F.col("_v").isNull()).alias("vendor"),
-            F.count_if(F.col("cat_id").isNotNull() & F.col("_c").isNull()).alias("category"),
-            F.count_if(F.col("_vcat").isNotNull() & (F.col("cat_id") != F.col("_vcat"))).alias("mixed"),
-        )
-    )
-    checks += [
-        _one("orders_project_fk", "purchase_orders", orders, "project"),
-        _one("orders_vendor_fk", "purchase_orders", orders, "vendor"),
-        _one("orders_category_fk", "purchase_orders", orders, "category"),
-        _one("orders_vendor_category", "purchase_orders", orders, "mixed"),
-        _one("vendors_category_fk", "vendor_master", _orphans(vendors, "cat_id", cats, "cat_id")),
-    ]
-    quotes = raw.quotations.select("quote_id", "vendor_id", "cat_id").dropDuplicates(["quote_id"])
-    checks += [
-        _one("quotations_vendor_fk", "quotations", _orphans(quotes, "vendor_id", vendors, "vendor_id")),
-        _one("quotations_category_fk", "quotations", _orphans(quotes, "cat_id", cats, "cat_id")),
-        _one("ratings_vendor_fk", "vendor_ratings",
-             _orphans(raw.vendor_ratings.select("vendor_id", "rated_on").distinct(), "vendor_id",
-                      vendors, "vendor_id")),
-        _one("stock_counts_order_fk", "stock_counts",
-             _orphans(raw.stock_counts.select("count_id", "po_id").dropDuplicates(["count_id"]),
-                      "po_id", raw.po_feed, "po_id")),
+    orders = _known(_known(_known(purchase_orders.select("project_id", "vendor_id", "cat_id"), projects, "project_id", "_p"),
+                           vendors, "vendor_id", "_v", F.col("cat_id").alias("_own")), cats, "cat_id", "_c")
+    quotes = _known(_known(_by_key(raw.quotations, "quote_id"), vendors, "vendor_id", "_v"), cats, "cat_id", "_c")
+    counts = _known(_by_key(raw.stock_counts, "count_id"), raw.po_feed, "po_id", "_o")
+    ratings = _known(raw.vendor_ratings.select("vendor_id", "rated_on").distinct(), vendors, "vendor_id", "_v")
+    reports = [
+        _report(_by_key(projects, "project_id"), "projects", {"projects_pk": _repeated()}),
+        _report(_by_key(cats, "cat_id"), "material_categories", {"categories_pk": _repeated()}),
+        _report(_known(_by_key(vendors, "vendor_id"), cats, "cat_id", "_c"), "vendor_master",
+                {"vendors_pk": _repeated(), "vendors_category_fk": _orphans("cat_id", "_c")}),
+        _report(orders, "purchase_orders", {
+            "orders_project_fk": _orphans("project_id", "_p"), "orders_vendor_fk": _orphans("vendor_id", "_v"),
+            "orders_category_fk": _orphans("cat_id", "_c"),
+            "orders_vendor_category": F.count_if(F.col("cat_id") != F.col("_own"))}),
+        _report(quotes, "quotations", {"quotations_pk": _repeated(), "quotations_vendor_fk": _orphans("vendor_id", "_v"),
+                                       "quotations_category_fk": _orphans("cat_id", "_c")}),
+        _report(counts, "stock_counts", {"stock_counts_pk": _repeated(), "stock_counts_order_fk": _orphans("po_id", "_o")}),
+        _report(ratings, "vendor_ratings", {"ratings_vendor_fk": _orphans("vendor_id", "_v")}),
     ]
-    out = checks[0]
-    for c in checks[1:]:
-        out = out.unionByName(c)
+    out = reports[0]
+    for more in reports[1:]:
+        out = out.union(more)
     return out
 
 

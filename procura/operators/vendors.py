@@ -55,10 +55,8 @@ def top_vendor_per_category(scorecards: DataFrame, categories: DataFrame) -> Dat
     )
 
 
-def vendor_performance_vs_spend(scorecards: DataFrame, categories: DataFrame,
-                                purchase_orders: DataFrame) -> DataFrame:
+def vendor_performance_vs_spend(scorecards: DataFrame, categories: DataFrame, activity: DataFrame) -> DataFrame:
     """Vendor score and status beside its actual orders, spend and on-time percentage."""
-    activity = order_activity_by_vendor(purchase_orders)
     return (
         scorecards.join(_category_names(categories), "cat_id")
         .join(activity, "vendor_id")
@@ -74,12 +72,10 @@ def vendor_status_distribution(scorecards: DataFrame) -> DataFrame:
     return scorecards.groupBy("status").agg(F.count(F.lit(1)).alias("count"))
 
 
-def vendor_profile(scorecards: DataFrame, quotes: DataFrame,
-                   purchase_orders: DataFrame) -> DataFrame:
+def vendor_profile(scorecards: DataFrame, quotes: DataFrame, activity: DataFrame) -> DataFrame:
     """One row per vendor: scorecard, quotation activity and order activity."""
     quoting = quotes.groupBy("vendor_id").agg(
         F.count(F.lit(1)).alias("_quotes"), F.sum("selected").alias("_selected"))
-    activity = order_activity_by_vendor(purchase_orders)
     zero = F.lit(0).cast(T.DecimalType(38, 2))
     return (
         scorecards.join(quoting, "vendor_id", "left").join(activity, "vendor_id", "left")

@@ -40,8 +40,7 @@ def bi_extracts(model: ProcurementModel) -> dict[str, DataFrame]:
     return {
         "procurement_status": extracts.extract_procurement_status(
             m.purchase_orders, m.projects, m.vendors, m.categories, m.rules.value_bands),
-        "vendor_performance": extracts.extract_vendor_performance(m.scorecards, m.categories,
-                                                                  m.purchase_orders),
+        "vendor_performance": extracts.extract_vendor_performance(m.scorecards, m.categories, m.vendor_activity),
         "inventory_flow": extracts.extract_inventory_flow(m.inventory, m.projects, m.categories,
                                                           m.rules.inventory),
         "price_benchmarking": extracts.extract_price_benchmarking(m.quotations, m.vendors, m.categories),

@@ -50,6 +50,13 @@ def _shared_orders_model(spark: SparkSession, folder: str, rules: Rules) -> Proc
     return m
 
 
+def _shared_activity_model(spark: SparkSession, folder: str, rules: Rules) -> ProcurementModel:
+    """A model whose order sums per vendor are computed once, for reports that show them beside the scorecards."""
+    m = _model(spark, folder, rules)
+    m.__dict__["vendor_activity"] = materialize(m.vendor_activity)
+    return m
+
+
 # Derived model tables --------------------------------------------------------
 
 def derive_purchase_orders(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -77,7 +84,7 @@ def quarantine_po_feed(spark: SparkSession, folder: str, rules: Rules = DEFAULT_
 
 
 def check_constraints(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    m = _shared_orders_model(spark, folder, rules)
+    m = _model(spark, folder, rules)
     return quality.check_constraints(m.raw, m.purchase_orders)
 
 
@@ -275,8 +282,8 @@ def top_vendor_per_category(spark: SparkSession, folder: str, rules: Rules = DEF
 
 def vendor_performance_vs_spend(spark: SparkSession, folder: str,
                                 rules: Rules = DEFAULT_RULES) -> DataFrame:
-    m = _shared_orders_model(spark, folder, rules)
-    return vendors.vendor_performance_vs_spend(m.scorecards, m.categories, m.purchase_orders)
+    m = _shared_activity_model(spark, folder, rules)
+    return vendors.vendor_performance_vs_spend(m.scorecards, m.categories, m.vendor_activity)
 
 
 def vendor_spend_concentration(spark: SparkSession, folder: str,
@@ -290,8 +297,8 @@ def vendor_status_distribution(spark: SparkSession, folder: str,
 
 
 def vendor_profile(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    m = _shared_orders_model(spark, folder, rules)
-    return vendors.vendor_profile(m.scorecards, m.quotations, m.purchase_orders)
+    m = _shared_activity_model(spark, folder, rules)
+    return vendors.vendor_profile(m.scorecards, m.quotations, m.vendor_activity)
 
 
 def consolidate_vendors(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -336,8 +343,8 @@ def extract_procurement_status(spark: SparkSession, folder: str,
 
 def extract_vendor_performance(spark: SparkSession, folder: str,
                                rules: Rules = DEFAULT_RULES) -> DataFrame:
-    m = _shared_orders_model(spark, folder, rules)
-    return extracts.extract_vendor_performance(m.scorecards, m.categories, m.purchase_orders)
+    m = _shared_activity_model(spark, folder, rules)
+    return extracts.extract_vendor_performance(m.scorecards, m.categories, m.vendor_activity)
 
 
 def extract_inventory_flow(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -348,7 +355,7 @@ def extract_inventory_flow(spark: SparkSession, folder: str, rules: Rules = DEFA
 def extract_price_benchmarking(spark: SparkSession, folder: str,
                                rules: Rules = DEFAULT_RULES) -> DataFrame:
     m = _model(spark, folder, rules)
-    return extracts.extract_price_benchmarking(m.quotations, m.vendors, m.categories)
+    return extracts.extract_price_benchmarking(materialize(m.quotations), m.vendors, m.categories)
 
 
 def extract_monthly_trend(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -377,9 +384,9 @@ def delay_timeline(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULE
 
 
 def vendor_score_matrix(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    m = _model(spark, folder, rules)
+    m = _shared_activity_model(spark, folder, rules)
     return dashboards.vendor_score_matrix(
-        extracts.extract_vendor_performance(m.scorecards, m.categories, m.purchase_orders))
+        extracts.extract_vendor_performance(m.scorecards, m.categories, m.vendor_activity))
 
 
 def stock_flow_by_project(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -394,9 +401,9 @@ def category_performance(spark: SparkSession, folder: str, rules: Rules = DEFAUL
     m = _shared_orders_model(spark, folder, rules)
     return dashboards.category_performance(
         m.categories,
-        planning.category_order_sums(m.purchase_orders),
+        materialize(planning.category_order_sums(m.purchase_orders)),
         inventory.inventory_accuracy_by_category(m.inventory, m.categories),
-        pricing.category_price_stats(m.quotations),
+        materialize(pricing.category_price_stats(m.quotations)),
     )
 
 

@@ -11,9 +11,10 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from procura.config import DEFAULT_RULES, Rules
-from procura.operators import derive, extracts, pricing
+from procura.operators import derive, extracts, pricing, vendors
 from procura.sources.tables import RawTables, load_raw_tables
 
 
@@ -72,10 +73,15 @@ class ProcurementModel:
     def ratings(self) -> DataFrame:
         return derive.current_ratings(self.raw.vendor_ratings)
 
+    @cached_property
+    def vendor_activity(self) -> DataFrame:
+        """Orders, spend and on-time orders per vendor: one small row each, for scorecards and reports beside them."""
+        return vendors.order_activity_by_vendor(self.purchase_orders)
+
     @cached_property
     def delivery_stats(self) -> DataFrame:
-        return derive.delivery_stats(self.vendors, derive.order_counts_by_vendor(self.purchase_orders),
-                                     self.ratings)
+        counts = self.vendor_activity.select("vendor_id", F.col("po_count").alias("_orders"), "_on_time")
+        return derive.delivery_stats(self.vendors, counts, self.ratings)
 
     @cached_property
     def scorecards(self) -> DataFrame:
