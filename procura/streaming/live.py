@@ -415,7 +415,9 @@ def stream_overdue_orders(spark: SparkSession, folder: str, rules: Rules = DEFAU
     """Orders whose promised date has passed without a receipt, after the feed available now is read."""
     state = job_folder(spark, "stream_overdue_orders", folder, rules)
     _run(start_overdue_orders(spark, folder, state, rules))
-    return read_result(spark, state)
+    if exists(spark, f"{state}/results"):
+        return read_result(spark, state)
+    return lateness.overdue_orders(spark.createDataFrame([], PURCHASE_ORDERS), rules.as_of)  # nothing has arrived yet
 
 
 def start_inventory_upsert(spark: SparkSession, folder: str, state: str,

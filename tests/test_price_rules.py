@@ -81,3 +81,11 @@ def test_extreme_price_leaves_the_others_in_many_bins(spark):
     prices = spark.createDataFrame([(D(n),) for n in (*range(1000, 2000), 10**15)], "v decimal(18,2)")
     bins = prices.groupBy(value_bin(F.col("v"))).count()
     assert bins.count() > 500 and bins.agg(F.max("count")).first()[0] <= 2
+
+
+def test_approximate_quartiles_of_few_prices_are_actual_prices(spark):
+    """With fewer prices than the accuracy, each quartile is the price at its rank."""
+    prices = [D("5.00"), D("1.00"), D("4.00"), D("2.00"), D("3.00"), None]
+    m = ProcurementModel(raw(spark, quotations=[quote(f"Q{i}", "V1", "MC01", p) for i, p in enumerate(prices)]))
+    row, = pricing.price_distribution_approx(m.price_quotes, m.categories).collect()
+    assert tuple(row) == ("MC01", "Panels & Mounts", 5, D("1.00"), 2.0, 3.0, 4.0, D("5.00"), 3.0)
