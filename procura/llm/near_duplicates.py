@@ -17,7 +17,8 @@ many texts is cut into blocks, and each two blocks are a task of their own, so n
 task holds more than a fixed amount of text and no link is lost.
 
 Defined results: equal texts, also null or empty ones, always share a class. A
-row without an id takes part through its text, under an id from 2^62 upwards.
+row without an id takes part through its text, under an id from 2^62 upwards. Ids
+name documents: of two different texts that share one, only one is kept.
 """
 
 from __future__ import annotations
