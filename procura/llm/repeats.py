@@ -113,14 +113,30 @@ def _chunks(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
 
 
 def _anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """All anchors; `again` marks those whose surroundings stand earlier in the same batch."""
     for batch in batches:
+        found = []
+        ids = batch.column("id").to_numpy()
         for row, data, offsets in _chunks(batch.column("text")):
             text, key, at, first, last, covered = anchors(data, offsets)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(key.view(np.int64)), pa.array(covered.view(np.int64)),
-                 batch.column("id").take(pa.array(text + row)),
-                 *(pa.array(x.astype(np.int32)) for x in (at, first, last + LENGTH))],
-                ["anchor", "hash", "id", "at", "start", "end"])
+            found.append((key.view(np.int64), covered.view(np.int64), ids[text + row],
+                          *(x.astype(np.int32) for x in (at, first, last + LENGTH))))
+        if found:
+            columns = [np.concatenate(parts) for parts in zip(*found)]
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (*columns, seen_before(*columns[:4]))],
+                                             ["anchor", "hash", "id", "at", "start", "end", "again"])
+
+
+def seen_before(anchor: np.ndarray, covered: np.ndarray, doc: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Whether an equal (anchor, covered) has a smaller (doc, at)."""
+    order = np.lexsort((at, doc, covered, anchor))
+    anchor, covered, doc, at = (x[order] for x in (anchor, covered, doc, at))
+    new = np.ones(len(order), bool)
+    new[1:] = (anchor[1:] != anchor[:-1]) | (covered[1:] != covered[:-1])
+    first = np.flatnonzero(new)[np.cumsum(new) - 1]
+    out = np.empty(len(order), bool)
+    out[order] = (doc != doc[first]) | (at != at[first])
+    return out
 
 
 def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -241,11 +257,14 @@ def _compare_strings(pieces: DataFrame) -> DataFrame:
 
 def repeated_ranges(docs: DataFrame) -> DataFrame:
     """(id, start, end) of byte ranges to remove from rows (id, text); ranges may overlap."""
-    # One shuffle of anchors without text tells equal pieces, and which others need a comparison.
-    equal = Window.partitionBy("anchor", "hash").orderBy("id", "at")
-    seen = docs.mapInArrow(_anchor_rows, "anchor long, hash long, id long, at int, start int, end int") \
-        .repartition("anchor").withColumn("copy", F.rank().over(equal) > 1) \
-        .withColumn("kinds", F.count_if(~F.col("copy")).over(Window.partitionBy("anchor"))).where("copy OR kinds > 1")
+    # One shuffle of anchors without text tells equal pieces, and which others need a comparison. Places that are
+    # known as copies where they are read need neither, so they are spread over all tasks.
+    equal = Window.partitionBy("anchor", "spread", "hash").orderBy("id", "at")
+    seen = docs.mapInArrow(_anchor_rows, "anchor long, hash long, id long, at int, start int, end int, again boolean") \
+        .withColumn("spread", F.when(F.col("again"), F.col("id"))).repartition("anchor", "spread") \
+        .withColumn("copy", F.col("again") | (F.rank().over(equal) > 1)) \
+        .withColumn("kinds", F.count_if(~F.col("copy")).over(Window.partitionBy("anchor", "spread"))) \
+        .where("copy OR kinds > 1")
     seen = materialize(seen.select("id", "at", "start", "end", "copy", "kinds"))
     # Of equal pieces the earliest stays and all others go, without a look at their suffixes.
     copies = seen.where("copy").select("id", F.col("start").cast("long"), F.col("end").cast("long"))
