@@ -12,9 +12,12 @@ passed over before fingerprints are made, which loses nothing and leaves little
 compare. The benchmark is handled in blocks of bounded size, one pass over the
 documents each, so it may grow as well.
 
-Defined results: null and empty texts contain nothing. Items of fewer than five
-words have no shingle and are never found, since ordinary text is full of them.
-Repeated items are each reported.
+Items of fewer than five words have no shingle. Those with at least `least_words`
+words are found where exactly their words stand one after another. The default is
+five, which leaves them all out, since ordinary text is full of such phrases.
+
+Defined results: null and empty texts contain nothing. Repeated items are each
+reported.
 """
 
 from __future__ import annotations
@@ -30,7 +33,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from procura.llm.frames import hold_row, read_table
-from procura.llm.words import SHINGLE, counted_cells, hashed_words, shingles
+from procura.llm.words import SHINGLE, Words, counted_cells, hashed_words, mix, shingles
 
 SIMILARITY = 0.8
 RADIUS = 19
@@ -53,6 +56,15 @@ def fingerprints(sums: np.ndarray) -> np.ndarray:
     return np.packbits(sums > 0, axis=1, bitorder="little").view(np.uint64).ravel()
 
 
+def phrase_hashes(words: Words, size: int) -> np.ndarray:
+    """One hash for the `size` words from each word on, whichever texts they belong to."""
+    count = max(0, len(words.hashes) - size + 1)
+    out = np.zeros(count, np.uint64)
+    for k in range(size):
+        out = mix(out + words.hashes[k:k + count])
+    return out
+
+
 @dataclass
 class ItemIndex:
     """One block of benchmark items: counted shingles, fingerprints and the blocks that find them."""
@@ -65,10 +77,11 @@ class ItemIndex:
     maybe: np.ndarray         # whether any shingle ends in these bits
     begins: np.ndarray        # for each part and value, where its items begin in `found`
     found: np.ndarray
+    short: dict[int, tuple[np.ndarray, np.ndarray]]  # by number of words: sorted hashes, and the item of each
 
     @classmethod
-    def of(cls, item: list, texts: list[str]) -> ItemIndex:
-        ids, sizes, cells, prints, known = [], [], [], [], []
+    def of(cls, item: list, texts: list[str], least_words: int = SHINGLE) -> ItemIndex:
+        ids, sizes, cells, prints, known, phrases = [], [], [], [], [], []
         for words in hashed_words(pa.array(texts, pa.string())):
             shingle, text = shingles(words)
             cell, owner = counted_cells(shingle, text)
@@ -80,10 +93,16 @@ class ItemIndex:
                     cells.append(cell[owner == i])
                     known.append(shingle[text == i])
                     prints.append(fingerprints(signs(known[-1]).sum(axis=0, keepdims=True))[0])
+                elif size >= max(1, least_words):
+                    phrases.append((size, phrase_hashes(words, size)[words.begins[i]], item[words.first_row + i]))
         every = np.unique(np.concatenate(known)) if known else np.zeros(0, np.uint64)
         maybe = np.zeros(1 << HIT_BITS, bool)
         maybe[(every & np.uint64((1 << HIT_BITS) - 1)).astype(np.int64)] = True
         prints = np.array(prints, np.uint64)
+        short = {}
+        for size in {p[0] for p in phrases}:
+            same = sorted((h, len(ids) + n) for n, (words, h, _) in enumerate(phrases) if words == size)
+            short[size] = np.array([h for h, _ in same], np.uint64), np.array([n for _, n in same])
         begins, found, at = [], [], 0
         for part in range(PARTS):
             value = (prints >> np.uint64(part * PART_BITS)) & np.uint64((1 << PART_BITS) - 1)
@@ -92,8 +111,21 @@ class ItemIndex:
             begins.append(at + np.searchsorted(near[order], np.arange((1 << PART_BITS) + 1)))
             found.append(order // len(NEIGHBOURS))
             at += len(order)
-        return cls(ids, np.array(sizes, np.int64), cells, prints, every, maybe,
-                   np.array(begins), np.concatenate(found).astype(np.int32))
+        return cls(ids + [p[2] for p in phrases], np.array(sizes + [p[0] for p in phrases], np.int64), cells, prints,
+                   every, maybe, np.array(begins), np.concatenate(found).astype(np.int32), short)
+
+    def phrases(self, words: Words) -> Iterator[tuple[int, int, int]]:
+        """(text, item, first word) for the first place of each short item in each text."""
+        for size, (hashes, items) in self.short.items():
+            here = phrase_hashes(words, size)
+            low, high = np.searchsorted(hashes, here, "left"), np.searchsorted(hashes, here, "right")
+            seen = set()
+            for at in np.flatnonzero((high > low) & (words.text[:len(here)] == words.text[size - 1:])):
+                text = int(words.text[at])
+                for item in items[low[at]:high[at]].tolist():
+                    if (text, item) not in seen:
+                        seen.add((text, item))
+                        yield text, item, int(at - words.begins[text])
 
     def within_radius(self, prints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All (row, item) whose fingerprints differ in at most RADIUS bits."""
@@ -122,7 +154,7 @@ class ItemIndex:
             low, high = max(0, int(near[0]) - reach), min(len(shingle), int(near[-1]) + reach)
             sums = np.zeros((high - low + 1, 64), np.int32)
             np.cumsum(signs(shingle[low:high]), axis=0, out=sums[1:])
-            for size in np.unique(self.words):
+            for size in np.unique(self.words[:len(self.cells)]):  # the others are short
                 width = min(int(size) - SHINGLE + 1, high - low)  # a shorter text is one window
                 prints = fingerprints(sums[width:] - sums[:-width])
                 for row, item in zip(*self.within_radius(prints)):
@@ -148,6 +180,13 @@ def _matches(docs: DataFrame, index: ItemIndex, item_type: str, least: float) ->
         for batch in batches:
             rows, items, scores, starts = [], [], [], []
             for words in hashed_words(batch.column("text")):
+                for at, item, start in own.phrases(words):
+                    rows.append(words.first_row + at)
+                    items.append(item)
+                    scores.append(1.0)
+                    starts.append(start)
+                if not len(own.cells):
+                    continue
                 shingle, text = shingles(words)
                 maybe = np.flatnonzero(own.maybe[(shingle & low_bits).astype(np.int64)])
                 hits = maybe[np.isin(shingle[maybe], own.known)]
@@ -176,15 +215,16 @@ def _matches(docs: DataFrame, index: ItemIndex, item_type: str, least: float) ->
     return found.join(F.broadcast(names), "item").drop("item")
 
 
-def benchmark_matches(docs: DataFrame, benchmark: DataFrame, least: float = SIMILARITY) -> DataFrame:
-    """All benchmark items (item_id, text) found in rows (key, text)."""
+def benchmark_matches(docs: DataFrame, benchmark: DataFrame, least: float = SIMILARITY,
+                      least_words: int = SHINGLE) -> DataFrame:
+    """All benchmark items (item_id, text) of at least `least_words` words found in rows (key, text)."""
     item_type = benchmark.schema["item_id"].dataType.simpleString()
     benchmark = benchmark.where("text IS NOT NULL")
     passes = -(-benchmark.count() // ITEMS_A_PASS)
     out = []
     for n in range(passes):
         block = benchmark.where(F.pmod(F.xxhash64("text"), F.lit(passes)) == n).select("item_id", "text").collect()
-        index = ItemIndex.of([r["item_id"] for r in block], [r["text"] for r in block])
+        index = ItemIndex.of([r["item_id"] for r in block], [r["text"] for r in block], least_words)
         if index.item:
             out.append(_matches(docs, index, item_type, least))
     if not out:
@@ -194,10 +234,11 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, least: float = SIMI
     return reduce(DataFrame.union, out)
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, least: float = SIMILARITY) -> DataFrame:
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, least: float = SIMILARITY,
+                      least_words: int = SHINGLE) -> DataFrame:
     """The documents in which no benchmark item is found, with their columns unchanged."""
     held = hold_row(docs).withColumn("key", F.xxhash64("row.doc_id", "row.text"))
-    found = benchmark_matches(held.select("key", F.col("row.text").alias("text")), benchmark, least)
+    found = benchmark_matches(held.select("key", F.col("row.text").alias("text")), benchmark, least, least_words)
     # What is found grows with the corpus, so it is never broadcast.
     return held.join(found.select("key").distinct().hint("merge"), "key", "left_anti").select("row.*")
 
