@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from procura.plans.storage import materialize
 
-__all__ = ["materialize", "read_table", "hold_row", "hashed_share"]
+__all__ = ["materialize", "read_table", "hold_row", "hashed_share", "shuffles_released"]
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -22,3 +25,15 @@ def hold_row(docs: DataFrame) -> DataFrame:
 def hashed_share(doc_id: Column, parts: int) -> Column:
     """crc32 of the id written as text, modulo `parts`: a stable split of documents into folds."""
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit("")).cast("binary")) % parts
+
+
+@contextmanager
+def shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """Let Spark delete the shuffle files of each query as soon as it has ended, not when they are collected as garbage."""
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name, "false")
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)

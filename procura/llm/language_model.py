@@ -6,15 +6,16 @@ context. A new table in the last of them orders a word from a model of spelling.
 words outside the training texts are one unknown word, whose probability is what the
 model leaves to spellings it has not seen. Spelling has a restaurant for every context
 of up to three letters. How customers sit is sampled: Gibbs sweeps seat the customers
-of each dish anew, given how all restaurants were seated before, and the seatings of
-the last sweeps are averaged.
+of each dish anew, given how all restaurants were seated before. For words in context the
+probabilities after the last sweeps are averaged; without context the last seating counts.
 
-Runs of two and three words are counted in Spark tables that grow with the corpus and are
-never collected. A run seen once has one customer at one table whatever is sampled,
-so sweeps only read runs seen more often. The log probability of a text is a sum of one
-value for each of its words and runs, so texts are scored by a join on them. The spelling
-model has a fixed largest size, whatever the corpus. The most frequent words (a fixed
-number) are looked up where a text is read.
+Runs of three words are dealt out by their middle word, packed in columns, so all restaurants
+that a run needs are seated in one task, except that without context. Its customers are
+gathered from all tasks, and it is seated before texts are scored. A middle word with more than
+`BUCKET` tokens would be too much for a task: it has a restaurant for each of several shares of
+the words before it. Both words of one context always stay in one task. The spelling model has a
+fixed largest size, whatever the corpus. The most frequent words (a fixed number) are looked up
+where a text is read.
 
 Words are what stands between ASCII white space, with A-Z as a-z, and each text ends
 with one more token, which also stands before the first word. Defined results: a null or
@@ -24,17 +25,19 @@ empty text is that one token. Repeated rows and rows with null ids are scored on
 from __future__ import annotations
 
 import hashlib
+import itertools
 import math
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from procura.llm.frames import hashed_share, materialize, read_table
+from procura.llm.frames import hashed_share, materialize, read_table, shuffles_released
 from procura.llm.words import mix
 
 FOLDS, HELD_OUT = 7, 2
@@ -43,9 +46,9 @@ DISCOUNT, STRENGTH = 0.5, 1.0
 CONTEXT_DISCOUNT = 0.8        # of restaurants whose context has words
 SWEEPS, KEPT_SWEEPS = 8, 4
 WORD_SWEEPS, KEPT_WORD_SWEEPS = 4, 2
-TURN = 21                     # bits by which the first id of a pair is turned
-FLUSH = 500_000               # distinct words counted in memory at a time
-END = b""                     # the token that ends a text; no word is empty
+BUCKET = 1_000_000            # tokens whose contexts are seated together
+PART_ROWS, PART_BYTES = 5000, 16_000_000
+FLUSH = 500_000               # ids of rarer words remembered at a time
 LETTERS = 64
 
 
@@ -66,10 +69,26 @@ CLASS = _letter_classes()     # 0 is the end of a word
 MEMBERS = np.maximum(1, np.bincount(CLASS, minlength=LETTERS))
 
 
-def tokens(text: str | None) -> list[bytes]:
-    out = (text or "").encode().lower().split()  # bytes: only A-Z and ASCII white space count
-    out.append(END)
-    return out
+def coded(texts: pa.Array) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+    """The distinct words of some texts, all their tokens as numbers of these, and how many each text has.
+
+    The end (number 0) stands twice before each text as well, which `sizes` doesn't count.
+    """
+    lists = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
+    every = pa.concat_arrays([pa.array([""], lists.type.value_type), lists.flatten()]).dictionary_encode()
+    code = every.indices.to_numpy()[1:]
+    text = np.repeat(np.arange(len(texts)), pc.list_value_length(lists).to_numpy())[code > 0]
+    code = code[code > 0]  # blanks around a text give empty words
+    sizes = np.bincount(text, minlength=len(texts)) + 1
+    out = np.zeros(len(code) + 3 * len(texts), np.int64)
+    out[np.arange(len(code)) + 3 * text + 2] = code
+    return every.dictionary.cast(pa.binary()).to_pylist(), out, sizes
+
+
+def token_places(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The text of each token, and where it stands in what `coded` returns."""
+    text = np.repeat(np.arange(len(sizes)), sizes)
+    return text, np.arange(len(text)) + 2 * (text + 1)
 
 
 def seat(customers: np.ndarray, new_table: np.ndarray, rng: np.random.Generator,
@@ -164,143 +183,210 @@ def word_counts(texts: DataFrame) -> DataFrame:
     """(word, n) over all texts, counted where they are read and then added up."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: Counter[bytes] = Counter()
-        for batch in batches:
-            for text in batch.column("text"):
-                found.update(tokens(text.as_py()))
-                if len(found) > FLUSH:
-                    yield _counted(found)
-                    found.clear()
-        yield _counted(found)
+        for part in (p for batch in batches for p in parts(batch)):
+            words, every, _ = coded(part.column("text"))
+            n = np.bincount(every, minlength=len(words))
+            n[0] = part.num_rows
+            yield pa.RecordBatch.from_arrays([pa.array(words, pa.binary()), pa.array(n)], ["word", "n"])
 
     return texts.select("text").mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def _counted(found: Counter[bytes]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(list(found), pa.binary()), pa.array(list(found.values()), pa.int64())],
-                                      ["word", "n"])
+@dataclass
+class Buckets:
+    """How runs of words are dealt out: by their middle word, so that all its contexts meet.
 
+    `place` ranks the most frequent words; all others have negative ids of 62 bits (48 in runs). A word with
+    more than `BUCKET` tokens goes to several buckets, by the word before it (`spread`).
+    """
 
-class WordIds(dict):
-    """64-bit ids of words, remembered up to a bounded number."""
+    place: dict[bytes, int]
+    spread: np.ndarray
+    number: int
 
-    def __missing__(self, word: bytes) -> int:
-        if len(self) > FLUSH:
-            self.clear()
-        self[word] = out = int.from_bytes(hashlib.blake2b(word, digest_size=8).digest(), "little", signed=True)
-        return out
+    @classmethod
+    def of(cls, words: list[bytes], counts: np.ndarray, tokens: int) -> Buckets:
+        number = 1 + tokens // BUCKET
+        return cls({w: i for i, w in enumerate(words)}, np.minimum(number, 1 + counts // BUCKET).astype(np.uint64), number)
 
+    def deal(self, ids: np.ndarray, before: np.ndarray, word: np.ndarray) -> np.ndarray:
+        """The bucket of each word after the one before; both are numbers in `ids`."""
+        spread = np.ones(len(ids), np.uint64)
+        spread[ids >= 0] = self.spread[ids[ids >= 0]]
+        mixed, number = mix(ids.view(np.uint64) + np.uint64(1)), np.uint64(self.number)
+        out = (mixed % number)[word]
+        wide = np.flatnonzero((spread > 1)[word])
+        out[wide] = (out[wide] + mix(mixed[before[wide]]) % spread[word[wide]]) % number
+        return out.astype(np.int64)
 
-def pair_ids(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    bits = first.view(np.uint64)
-    return (bits << np.uint64(TURN) | bits >> np.uint64(64 - TURN)).view(np.int64) ^ second
 
+class WordIds(dict):
+    """Ids of words, those of rarer words remembered up to a bounded number."""
 
-def pair_id(first: str, second: str) -> Column:
-    """The same as `pair_ids`, of two columns."""
-    return F.shiftleft(first, TURN).bitwiseOR(F.shiftrightunsigned(first, 64 - TURN)).bitwiseXOR(F.col(second))
+    def __init__(self, place: dict[bytes, int]):
+        super().__init__(place)
+        self.place = place
 
+    def __missing__(self, word: bytes) -> int:
+        if len(self) > len(self.place) + FLUSH:
+            self.clear()
+            self.update(self.place)
+        self[word] = out = -1 - (int.from_bytes(hashlib.blake2b(word, digest_size=8).digest(), "little") >> 2)
+        return out
 
-END_ID = WordIds()[END]
-START = int(pair_ids(np.array([END_ID]), np.array([END_ID]))[0])  # the context of a text's first word
 
+def run_ids(ids: np.ndarray) -> np.ndarray:
+    """Shorter ids of words without a rank, for telling contexts apart."""
+    return np.where(ids < 0, ids >> 14, ids)
 
-def word_runs(texts: list[list[bytes]], ids: WordIds) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(text, first, second) for the pair and then the triple that each token ends.
 
-    A pair is given by its two words, a triple by the ids of its two pairs.
-    """
-    sizes = np.array([len(t) + 2 for t in texts], np.int64)
-    every = np.fromiter((ids[w] for t in texts for w in (END, END, *t)), np.int64, sizes.sum())
-    text = np.repeat(np.arange(len(texts)), sizes)
-    at = np.flatnonzero(np.arange(len(every)) - np.repeat(np.cumsum(sizes) - sizes, sizes) >= 2)
-    pairs = np.concatenate([[0], pair_ids(every[:-1], every[1:])])
-    return np.tile(text[at], 2), np.concatenate([every[at - 1], pairs[at - 1]]), np.concatenate([every[at], pairs[at]])
+def packed(*columns: np.ndarray) -> bytes:
+    """64-bit columns of one length, compressed byte by byte: most values are small."""
+    return pa.compress(np.stack(columns).view(np.uint8).reshape(-1, 8).T.tobytes(), "zstd", asbytes=True)
 
 
-def distinct_runs(text: np.ndarray, first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where each distinct (text, first, second) stands, and how often."""
-    with np.errstate(over="ignore"):
-        key = mix(mix(first.view(np.uint64)) + second.view(np.uint64)) + mix(text.astype(np.uint64))
-    return np.unique(key, return_index=True, return_counts=True)[1:]
+def unpacked(data: bytes, columns: int, size: int) -> np.ndarray:
+    flat = np.frombuffer(pa.decompress(data, columns * size * 8, "zstd"), np.uint8)
+    return np.ascontiguousarray(flat.reshape(8, -1).T).view(np.int64).reshape(columns, size)
 
 
-def run_counts(texts: DataFrame) -> DataFrame:
-    """(words, first, second, n) for all runs of two and three words."""
+def all_unpacked(table: pa.Table, columns: int) -> np.ndarray:
+    return np.concatenate([unpacked(d.as_buffer(), columns, n) for d, n in zip(
+        table["data"], table["size"].to_pylist(), strict=True)], axis=1)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids = WordIds()
-        for batch in batches:
-            for begin in range(0, batch.num_rows, 2000):
-                text, first, second = word_runs([tokens(t.as_py()) for t in batch.column("text")[begin:begin + 2000]], ids)
-                words = np.repeat([2, 3], len(text) // 2)
-                place, n = distinct_runs(words, first, second)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(x) for x in (words[place], first[place], second[place], n)],
-                    ["words", "first", "second", "n"])
 
-    return texts.select("text").mapInArrow(count, "words long, first long, second long, n long") \
-        .groupBy("words", "first", "second").agg(F.sum("n").alias("n"))
+def parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Slices of a batch with a bounded number of rows and, but for single long texts, of bytes."""
+    sizes = np.array([len(t.as_buffer() or b"") if t.is_valid else 0 for t in batch.column("text")], np.int64)
+    begin = 0
+    while begin < batch.num_rows:
+        n = max(1, int(np.searchsorted(np.cumsum(sizes[begin:begin + PART_ROWS]), PART_BYTES, "right")))
+        yield batch.slice(begin, n)
+        begin += n
 
 
-def seated(rows: DataFrame, sweep: int, discount: float) -> DataFrame:
-    """Sample `tables` for rows with `customers` and the `weight` of a new table; `kept` adds up the last sweeps."""
-    names = [c for c in rows.columns if c not in ("weight", "tables", "kept")]
-    keep = sweep >= WORD_SWEEPS - KEPT_WORD_SWEEPS
+def word_runs(texts: DataFrame, buckets: Broadcast) -> DataFrame:
+    """Each token with the two before it, packed by bucket and part of the input.
 
-    def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rng = np.random.default_rng([sweep, batch.num_rows])
-            tables = seat(batch.column("customers").to_numpy().astype(np.int64), batch.column("weight").to_numpy(),
-                          rng, discount)
+    If `texts` has a column `who`, each token has its value too.
+    """
+    known = "who" in texts.columns
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids = WordIds(buckets.value.place)
+        for part in (p for batch in batches for p in parts(batch)):
+            words, every, sizes = coded(part.column("text"))
+            words = run_ids(np.fromiter(map(ids.__getitem__, words), np.int64, len(words)))
+            text, at = token_places(sizes)
+            bucket = buckets.value.deal(words, every[at - 2], every[at - 1])
+            # Equal middle words together take less room.
+            order = np.sort((bucket * len(words) + every[at - 1]) * len(at) + np.arange(len(at))) % len(at)
+            at, bucket = at[order], bucket[order]
+            columns, first = [words[every[at - back]] for back in (2, 1, 0)], 0
+            if known:
+                who = part.column("who").to_numpy()
+                first = int(who.min()) & ~1
+                columns.append((who - first)[text[order]])
+            cuts = np.array([0, *(np.flatnonzero(np.diff(bucket)) + 1), len(bucket)])
+            data = [packed(*(c[begin:end] for c in columns)) for begin, end in itertools.pairwise(cuts)]
             yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in names), pa.array(tables.astype(float)),
-                 pa.array(batch.column("kept").to_numpy() + keep * tables / KEPT_WORD_SWEEPS)],
-                [*names, "tables", "kept"])
-
-    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.schema if f.name in names)
-    return materialize(rows.mapInArrow(sample, f"{schema}, tables double, kept double"))
-
-
-def added(rows: DataFrame, tables: DataFrame, key: str, **sums: Column) -> DataFrame:
-    """`rows` with sums over the rows of `tables` whose `key` is their id."""
-    total = tables.groupBy(F.col(key).alias("id")).agg(*[F.sum(c).cast("double").alias(k) for k, c in sums.items()])
-    rest = [c for c in rows.columns if c not in sums]
-    return rows.select(*rest).join(total, "id", "left").select(*rest, *[F.coalesce(k, F.lit(0.0)).alias(k) for k in sums])
-
-
-def free(tables: str) -> Column:
-    """Mass that a restaurant whose context has words leaves to the shorter context."""
-    return STRENGTH + CONTEXT_DISCOUNT * F.col(tables)
-
-
-def own(customers: str = "customers", tables: str = "tables") -> Column:
-    return F.col(customers) - CONTEXT_DISCOUNT * F.col(tables)
+                [pa.array(bucket[cuts[:-1]].astype(np.int32)), pa.array(np.full(len(data), first)), pa.array(np.diff(cuts)),
+                 pa.array(data, pa.binary())], ["bucket", "part", "size", "data"])
+
+    return texts.select("text", *["who"] * known).mapInArrow(deal, "bucket int, part long, size long, data binary")
+
+
+def numbered(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The number of each value among the distinct ones, and one place of each of them."""
+    every = pa.array(keys).dictionary_encode()
+    number = every.indices.to_numpy()
+    place = np.zeros(len(every.dictionary), np.int64)
+    place[number] = np.arange(len(keys))
+    return number, place
+
+
+class Restaurants:
+    """All restaurants of one bucket: for contexts of two words, and for the last of them alone."""
+
+    def __init__(self, first: np.ndarray, second: np.ndarray, third: np.ndarray, count: np.ndarray | None = None):
+        a, b, c = (x.view(np.uint64) for x in (first, second, third))
+        with np.errstate(over="ignore"):
+            pair, context = mix(mix(b) + c), mix(mix(b) + ~a)
+            self.run, place = numbered(mix(context) + c)
+        self.customers = np.bincount(self.run, count, len(place)).astype(np.int64)
+        self.pair, pair_place = numbered(pair[place])
+        self.context = numbered(context[place])[0]
+        self.word = third[place][pair_place]
+        self.before = numbered(second[place][pair_place])[0]
+
+    def seat(self, p: np.ndarray, seed: int) -> tuple[np.ndarray, np.ndarray]:
+        """Seat all customers in several sweeps, given the probability of each pair's word without context.
+
+        Returns the tables of each pair and the probability of each run, averaged over the last sweeps.
+        """
+        rng = np.random.default_rng(seed)
+        tables, chance = np.minimum(self.customers, 1), 0.0
+        pair_tables = np.minimum(np.bincount(self.pair, tables), 1)
+        size = STRENGTH + np.bincount(self.context, self.customers)
+        for sweep in range(WORD_SWEEPS):
+            customers = np.bincount(self.pair, tables).astype(np.int64)
+            weight = free(np.bincount(self.before, pair_tables))[self.before] * p
+            pair_tables = seat(customers, weight, rng, CONTEXT_DISCOUNT)
+            shorter = customers - CONTEXT_DISCOUNT * pair_tables + free(np.bincount(self.before, pair_tables))[self.before] * p
+            shorter = (shorter / (STRENGTH + np.bincount(self.before, customers))[self.before])[self.pair]
+            tables = seat(self.customers, free(np.bincount(self.context, tables))[self.context] * shorter, rng, CONTEXT_DISCOUNT)
+            if sweep >= WORD_SWEEPS - KEPT_WORD_SWEEPS:
+                own = self.customers - CONTEXT_DISCOUNT * tables
+                left = free(np.bincount(self.context, tables))
+                chance = chance + (own + left[self.context] * shorter) / size[self.context] / KEPT_WORD_SWEEPS
+        return pair_tables, chance
+
+
+def free(tables: np.ndarray) -> np.ndarray:
+    """Mass that restaurants whose context has words leave to the shorter context."""
+    return STRENGTH + CONTEXT_DISCOUNT * tables
+
+
+def root_customers(texts: DataFrame, buckets: Broadcast, shares: Broadcast, rare: float) -> DataFrame:
+    """(bucket, id, customers): tables that the restaurants of each bucket order from that without context."""
+
+    def ordered(table: pa.Table) -> pa.Table:
+        found = Restaurants(*all_unpacked(table, 3))
+        p = np.where(found.word >= 0, shares.value[np.maximum(found.word, 0)], rare)
+        tables = found.seat(p, 1)[0]
+        word, place = numbered(found.word)
+        return pa.table({"bucket": pa.array(np.full(len(place), table["bucket"][0].as_py(), np.int32)),
+                         "id": found.word[place], "customers": np.bincount(word, tables).astype(np.int64)})
+
+    return word_runs(texts, buckets).select("bucket", "size", "data").groupBy("bucket") \
+        .applyInArrow(ordered, "bucket int, id long, customers long")
 
 
 @dataclass
 class LanguageModel:
-    """`words` has (word, n, score, after) for every word of the training texts.
+    """`words` has (id, n, score) for every word of the training texts.
 
-    `score` is the log10 probability of the word without context, and `after` the log10
-    share that its own restaurant leaves to that of no context. `runs` has (run, value): what
-    a run of two or three words adds to the log10 probability of a text.
+    `score` is the log10 probability of the word without context, and `ranked` has n and score of
+    the words with a rank. `rare` has (bucket, id, p): the
+    same probability where restaurants of a bucket need that of a word without a rank.
     """
 
     words: DataFrame
-    runs: DataFrame
+    ranked: tuple[np.ndarray, np.ndarray]
+    rare: DataFrame
+    texts: DataFrame
+    buckets: Broadcast
     tokens: int
     types: int
     left: float   # probability of the unknown word without context
-    start: float  # log10 share that the context of first words leaves to the shorter one
 
     def base(self, n):
         """log10 of the smoothed share of a word seen n times, as a plain comparison."""
         return F.log10((n + 1) / F.lit(float(self.tokens + self.types + 1)))
 
     def scored(self) -> DataFrame:
-        """(word, n, base, score, after) with the log10 probability of each word without context."""
-        return self.words.select("word", "n", self.base(F.col("n")).alias("base"), "score", "after")
+        """(id, n, base, score) with the log10 probability of each word without context."""
+        return self.words.select("id", "n", self.base(F.col("n")).alias("base"), "score")
 
     def unknown(self) -> float:
         """log10 probability of the unknown word."""
@@ -323,179 +409,152 @@ def train(texts: DataFrame) -> LanguageModel:
     letters = counts.select("word").mapInArrow(runs, "code long, n long").groupBy("code").agg(F.sum("n").alias("n")) \
         .toArrow()
     spelling = Spelling.fit(letters["code"].to_numpy(), letters["n"].to_numpy())
-    shared = texts.sparkSession.sparkContext.broadcast(spelling)
+    context = texts.sparkSession.sparkContext
+    shared = context.broadcast(spelling)
+    frequent = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).toArrow()
+    often = frequent["n"].to_numpy().astype(np.int64)
+    buckets = context.broadcast(Buckets.of(frequent["word"].to_pylist(), often, n))
+    # The first seating takes plain shares, and one share for all words without a rank.
+    shares = context.broadcast(np.append(often, 0) / max(1, n))
+    asked = materialize(root_customers(texts, buckets, shares, (n - often.sum()) / max(1, types - len(often)) / max(1, n)))
 
     def spelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids = WordIds()
+        ids = WordIds(buckets.value.place)
         for batch in batches:
             words = batch.column("word").to_pylist()
             yield pa.RecordBatch.from_arrays(
-                [batch.column("word"), batch.column("n"), pa.array([ids[w] for w in words], pa.int64()),
-                 pa.array(10.0 ** shared.value.score(words))], ["word", "n", "id", "spelled"])
-
-    words = counts.mapInArrow(spelled, "word binary, n long, id long, spelled double")
-    return seat_words(words, materialize(run_counts(texts)), n, types)
-
-
-def seat_words(words: DataFrame, counted: DataFrame, n: int, types: int) -> LanguageModel:
-    """Seat the customers of all word restaurants, from the longest context to none."""
-    one = F.lit(1.0)
-    pairs = counted.where("words = 2").select(pair_id("first", "second").alias("id"), "first", "second", "n")
-    triples = counted.where("words = 3").select("first", "second", "n")
-    # The first words' context is a restaurant even if no text is empty.
-    start = words.sparkSession.createDataFrame([(START, END_ID, END_ID, 0)], "id long, first long, second long, n long")
-    pairs = pairs.where(F.col("id") != START).union(
-        pairs.where(F.col("id") == START).union(start).groupBy("id", "first", "second").agg(F.sum("n").alias("n")))
-    once = (F.col("n") == 1) & (F.col("id") != START)
-    single, single_triples = pairs.where(once), triples.where("n = 1")
-    # Of what is seen once, only the sums are needed: one customer at one table.
-    words = added(added(words, single, "second", ones=one), single, "first", next_ones=one)
-    words = materialize(words.withColumns({c: F.lit(0.0) for c in ("next_customers", "next_tables", "kept")}))
-    often = added(added(pairs.where(~once), single_triples, "second", ones=one), single_triples, "first", next_ones=one)
-    often = added(often, triples, "first", next_customers=F.col("n")).withColumns(
-        {c: F.lit(0.0) for c in ("next_tables", "customers", "tables", "kept")})
-    often = materialize(often)
-    repeated = triples.where("n > 1").select("first", "second", F.col("n").cast("double").alias("customers"),
-                                             F.lit(0.0).alias("kept"))
-
-    def pairs_given(rows: DataFrame, tables: str) -> DataFrame:
-        """Customers of pairs are the tables of triples."""
-        rows = added(added(rows, repeated, "second", customers=F.col(tables)), repeated, "first", next_tables=F.col(tables))
-        return rows.withColumns({"customers": F.col("customers") + F.col("ones"),
-                                 "next_tables": F.col("next_tables") + F.col("next_ones")})
-
-    def words_given(rows: DataFrame, tables: str) -> DataFrame:
-        rows = added(rows, often, "second", customers=F.col(tables))
-        rows = added(rows, often, "first", next_customers=F.col("customers"), next_tables=F.col(tables))
-        return rows.withColumns({"customers": F.col("customers") + F.col("ones"), **{
-            c: F.col(c) + F.col("next_ones") for c in ("next_customers", "next_tables")}})
-
-    def with_words(rows: DataFrame) -> DataFrame:
-        """Pairs with `below`, what the restaurant of the first word leaves to the second, and its `size`."""
-        first = words.select(F.col("id").alias("first"), free("next_tables").alias("left"),
-                             (STRENGTH + F.col("next_customers")).alias("size"))
-        return rows.join(first, "first").join(words.select(F.col("id").alias("second"), "p"), "second") \
-            .withColumn("below", F.col("left") * F.col("p")).drop("left", "p")
-
-    def word_probability(rows: DataFrame, tables: str) -> tuple[DataFrame, float]:
-        """Add `p` without context; also the share left to spellings."""
-        sums = rows.agg(F.sum("customers"), F.sum(tables)).first()
-        size, left = STRENGTH + (sums[0] or 0), STRENGTH + DISCOUNT * (sums[1] or 0)
-        return rows.withColumn("p", (F.col("customers") - DISCOUNT * F.col(tables) + left * F.col("spelled")) / size), \
-            left / size
-
-    open_tables = types
+                [pa.array([ids[w] for w in words], pa.int64()), batch.column("n"),
+                 pa.array(10.0 ** shared.value.score(words))], ["id", "n", "spelled"])
+
+    words = counts.mapInArrow(spelled, "id long, n long, spelled double").withColumn("run_id", run_id("id"))
+    words = materialize(words.join(
+        asked.groupBy(F.col("id").alias("run_id")).agg(F.sum("customers").alias("customers")), "run_id").drop("run_id"))
+    sums = words.agg(F.sum("customers"), F.sum("spelled")).first()
+    size, seen, tables = STRENGTH + (sums[0] or 0), sums[1] or 0.0, types
     for sweep in range(WORD_SWEEPS):
-        if sweep:
-            known = with_words(often).select("id", "next_tables", ((own() + F.col("below")) / F.col("size")).alias("p"))
-            weighed = repeated.join(known.select(F.col("id").alias("first"), "next_tables"), "first") \
-                .join(known.select(F.col("id").alias("second"), "p"), "second") \
-                .withColumn("weight", free("next_tables") * F.col("p")).drop("next_tables", "p")
-        else:  # begin with one table for each dish
-            weighed = repeated.withColumn("weight", F.lit(0.0))
-        repeated = seated(weighed, sweep, CONTEXT_DISCOUNT)
-        often = pairs_given(often, "tables")
-        often = seated(with_words(often).withColumnRenamed("below", "weight").drop("size") if sweep
-                       else often.withColumn("weight", F.lit(0.0)), sweep, CONTEXT_DISCOUNT)
-        words = words_given(words, "tables").withColumn(
-            "weight", (STRENGTH + DISCOUNT * F.lit(float(open_tables))) * F.col("spelled"))
-        words = seated(words.drop("p"), sweep, DISCOUNT)
-        open_tables = words.agg(F.sum("tables")).first()[0] or 0
-        words, _ = word_probability(words, "tables")
-
-    # The averages of the kept sweeps, added up in the same way.
-    often = materialize(pairs_given(often, "kept").withColumn("tables", F.col("kept")))
-    words = materialize(words_given(words.drop("p"), "kept"))
-    words, left = word_probability(words, "kept")
-    last = F.col("second") == END_ID
-    alone = single.select(*single.columns, *[one.alias(c) for c in ("customers", "tables")], *[
-        F.when(last, 0.0).otherwise(1.0).alias(c) for c in ("next_customers", "next_tables")])
-    columns = ["id", "first", "second", "customers", "tables", "next_customers", "next_tables"]
-    after = F.log10(free("next_tables") / (STRENGTH + F.col("next_customers")))
-    every = materialize(with_words(often.select(columns).union(alone.select(columns))).select(
-        "id", F.xxhash64("first", "second").alias("run"), free("next_tables").alias("left"),
-        ((own() + F.col("below")) / F.col("size")).alias("p"), after.alias("after"),
-        F.log10(1 + own() / F.col("below")).alias("gain")))
-    begin = every.where(F.col("id") == START).select("after").first()
-    tables = repeated.select("first", "second", "customers", F.col("kept").alias("tables")).union(
-        single_triples.select("first", "second", one, one))
-    longest = tables.join(every.select(F.col("id").alias("first"), "left"), "first") \
-        .join(every.select(F.col("id").alias("second"), "p"), "second") \
-        .select(F.xxhash64("first", "second").alias("run"), F.log10(1 + own() / (F.col("left") * F.col("p"))).alias("value"))
-    # The context of first words is counted once a text, not with the pair of an empty text.
-    shorter = every.select("run", (F.col("gain") + F.when(F.col("id") == START, 0.0).otherwise(F.col("after"))).alias("value"))
-    seen = words.agg(F.sum("spelled")).first()[0] or 0.0
-    return LanguageModel(words.select("word", "n", F.log10("p").alias("score"), after.alias("after")),
-                         shorter.union(longest), n, types, left * max(1e-9, 1 - seen), begin[0] if begin else 0.0)
-
-
-def run_scores(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """(row, score): what the runs of two and three words add to each text, in parts."""
-
-    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids = WordIds()
+        left = STRENGTH + DISCOUNT * tables
+        tables = root_tables(words, left, sweep).agg(F.sum("tables")).first()[0] or 0
+    # Tables were drawn with the mass left by those before; the same draw is repeated here.
+    own = F.col("customers") - DISCOUNT * F.col("tables")
+    words = root_tables(words, left, sweep)
+    left = STRENGTH + DISCOUNT * tables
+    words = words.select("id", "n", F.log10((own + left * F.col("spelled")) / size).alias("score"))
+    ranked = words.where("id >= 0").toArrow().sort_by("id")
+    rare = asked.where("id < 0").select("bucket", "id").join(
+        words.where("id < 0").select(run_id("id").alias("id"), F.pow(F.lit(10.0), "score").alias("p")), "id")
+    return LanguageModel(words, (ranked["n"].to_numpy(), ranked["score"].to_numpy()), rare, texts, buckets, n, types,
+                         left / size * max(1e-9, 1 - seen))
+
+
+def run_id(name: str) -> Column:
+    """The same as `run_ids`, of a column."""
+    return F.when(F.col(name) < 0, F.shiftright(name, 14)).otherwise(F.col(name))
+
+
+def root_tables(words: DataFrame, left: float, sweep: int) -> DataFrame:
+    """Add the sampled `tables` of each word in the restaurant without context."""
+
+    def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for begin in range(0, batch.num_rows, 500):
-                part = batch.slice(begin, 500)
-                text, first, second = word_runs([tokens(t.as_py()) for t in part.column("text")], ids)
-                place, times = distinct_runs(text, first, second)
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("row").take(pa.array(text[place])), pa.array(first[place]), pa.array(second[place]),
-                     pa.array(times)], ["row", "first", "second", "times"])
-
-    runs = docs.select("row", "text").mapInArrow(found, "row long, first long, second long, times long")
-    return runs.select("row", F.xxhash64("first", "second").alias("run"), "times").join(model.runs, "run") \
-        .select("row", (F.col("times") * F.col("value")).alias("score"))
-
-
-def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """n_tokens, n_known, base_score and score for each row (row, doc_id, text)."""
-    words = model.scored().withColumn("score", F.col("score") + F.col("after")).drop("after")
-    frequent = words.orderBy(F.desc("n"), "word").limit(FREQUENT).toArrow()
-    place = {w: i for i, w in enumerate(frequent["word"].to_pylist())}
+            customers, spelled = (batch.column(c).to_numpy() for c in ("customers", "spelled"))
+            rng = np.random.default_rng([sweep, batch.num_rows, int(customers.sum())])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(seat(customers, left * spelled, rng))],
+                                             [*batch.schema.names, "tables"])
+
+    return words.select("id", "n", "customers", "spelled").mapInArrow(
+        sample, "id long, n long, customers long, spelled double, tables long")
+
+
+def context_scores(texts: DataFrame, model: LanguageModel) -> DataFrame:
+    """(row, score): what the words before each token add to the log10 probability of a text.
+
+    `texts` has (who, text); `who` is twice the row, plus 1 if the text is one the model learns
+    from, and -1 for one that it learns from without a score.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast(np.append(10.0 ** model.ranked[1], 1))
+
+    def gains(runs: pa.Table, rare: pa.Table) -> pa.Table:
+        out = []
+        if runs.num_rows:
+            first, second, third, who = all_unpacked(runs, 4)
+            found = Restaurants(first, second, third, who & 1)
+            # Where a word was never seen after the one before, its own probability cancels out.
+            p = np.where(found.word >= 0, shared.value[np.maximum(found.word, 0)], 1e-9)
+            if rare.num_rows:
+                ids = rare["id"].to_numpy()
+                order = np.argsort(ids)
+                at = order[np.minimum(np.searchsorted(ids, found.word, sorter=order), len(ids) - 1)]
+                p = np.where(ids[at] == found.word, rare["p"].to_numpy()[at], p)
+            gain = np.log10(found.seat(p, 2)[1] / p[found.pair])[found.run]
+            end = 0
+            for part, n in zip(runs["part"].to_pylist(), runs["size"].to_pylist(), strict=True):
+                rows = who[end:end + n] >> 1
+                number, place = numbered(rows)
+                sums = np.bincount(number, gain[end:end + n]).astype(np.float32)
+                scored = rows[place] + part // 2 >= 0
+                rows, sums = rows[place][scored], sums[scored]
+                if len(rows):
+                    out.append((part, len(rows), packed(rows, sums.view(np.int32).astype(np.int64))))
+                end += n
+        return pa.table([pa.array([x[i] for x in out], kind) for i, kind in enumerate((pa.int64(), pa.int64(), pa.binary()))],
+                        ["part", "size", "data"])
+
+    def summed(table: pa.Table) -> pa.Table:
+        rows, sums = all_unpacked(table, 2)
+        number, place = numbered(rows)
+        sums = sums.astype(np.int32).view(np.float32)
+        return pa.table({"row": rows[place] + table["part"][0].as_py() // 2, "score": np.bincount(number, sums)})
+
+    return word_runs(texts, model.buckets).groupBy("bucket").cogroup(model.rare.groupBy("bucket")) \
+        .applyInArrow(gains, "part long, size long, data binary").groupBy("part").applyInArrow(summed, "row long, score double")
+
+
+def score_texts(docs: DataFrame, model: LanguageModel, learned: Column | None = None) -> DataFrame:
+    """n_tokens, n_known, base_score and score for each row (row, doc_id, text).
+
+    If the texts that the model learns from are all among them, `learned` tells which they are.
+    """
+    who = F.col("row") * 2
+    if learned is None:
+        runs = docs.select(who.alias("who"), "text").union(model.texts.select(F.lit(-1).cast("long"), "text"))
+    else:
+        runs = docs.select((who + learned.cast("long")).alias("who"), "text")
+    buckets, (n, score) = model.buckets, model.ranked
     shared = docs.sparkSession.sparkContext.broadcast(
-        (place, frequent["base"].to_numpy(), frequent["score"].to_numpy()))
+        (np.append(np.log10((n + 1) / (model.tokens + model.types + 1)), 0), np.append(score, 0)))
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """One row for each text with what is known here, and one for each of its other words."""
-        place, base, score = shared.value
-        names = ["row", "doc_id", "word", "times", "known", "sum_base", "sum_score"]
-        for batch in batches:
-            for begin in range(0, batch.num_rows, 500):
-                part = batch.slice(begin, 500)
-                at, word, times = [], [], []
-                known, sums = np.zeros(part.num_rows, np.int64), np.zeros((2, part.num_rows))
-                for i, text in enumerate(part.column("text")):
-                    every = tokens(text.as_py())
-                    found = np.fromiter((place.get(w, -1) for w in every), np.int64, len(every))
-                    here = found[found >= 0]
-                    known[i], sums[0, i], sums[1, i] = len(here), base[here].sum(), score[here].sum()
-                    others = Counter(every[j] for j in np.flatnonzero(found < 0))
-                    at += [i] * len(others)
-                    word += others
-                    times += others.values()
-                ids = part.column("row").to_numpy()
-                alone = [b" %d" % r for r in ids]  # no word has a space, so these rows join nothing, anywhere
-                rows = pa.array(np.concatenate([np.arange(part.num_rows), np.array(at, np.int64)]))
-                rest = np.zeros(len(at))
-                yield pa.RecordBatch.from_arrays([
-                    part.column("row").take(rows), part.column("doc_id").take(rows), pa.array(alone + word, pa.binary()),
-                    pa.array(np.concatenate([np.zeros(part.num_rows, np.int64), np.array(times, np.int64)])),
-                    pa.array(np.concatenate([known, rest.astype(np.int64)])),
-                    pa.array(np.concatenate([sums[0], rest])), pa.array(np.concatenate([sums[1], rest]))], names)
-
-    looked = docs.mapInArrow(look_up, "row long, doc_id long, word binary, times long, known long, "
+        ids = WordIds(buckets.value.place)
+        names = ["row", "doc_id", "id", "times", "known", "sum_base", "sum_score"]
+        for part in (p for batch in batches for p in parts(batch)):
+            words, every, sizes = coded(part.column("text"))
+            words = np.fromiter(map(ids.__getitem__, words), np.int64, len(words))
+            text, at = token_places(sizes)
+            every = every[at]
+            here = words >= 0
+            base, score = (np.where(here, x[np.where(here, words, -1)], 0.0)[every] for x in shared.value)
+            other = np.flatnonzero(~here[every])
+            other, times = np.unique(text[other] * len(words) + every[other], return_counts=True)
+            rows = pa.array(np.concatenate([np.arange(part.num_rows), other // len(words)]))
+            rest = np.zeros(len(other), np.int64)
+            # Ids that are not negative join nothing; those of texts are spread out.
+            yield pa.RecordBatch.from_arrays([
+                part.column("row").take(rows), part.column("doc_id").take(rows),
+                pa.array(np.concatenate([np.abs(part.column("row").to_numpy()), words[other % len(words)]])),
+                pa.array(np.concatenate([np.zeros(part.num_rows, np.int64), times])),
+                pa.array(np.concatenate([np.bincount(text, here[every], part.num_rows).astype(np.int64), rest])),
+                *(pa.array(np.concatenate([np.bincount(text, x, part.num_rows), rest])) for x in (base, score))], names)
+
+    looked = docs.mapInArrow(look_up, "row long, doc_id long, id long, times long, known long, "
                                       "sum_base double, sum_score double")
     times, seen = F.col("times"), F.col("n").isNotNull()
-    joined = looked.join(words, "word", "left").select(
+    joined = looked.join(model.scored().where("id < 0"), "id", "left").select(
         "row", "doc_id", (F.col("known") + times).alias("n_tokens"),
         (F.col("known") + F.when(seen, times).otherwise(0)).alias("n_known"),
         (F.col("sum_base") + times * F.coalesce("base", model.base(F.lit(0)))).alias("base_score"),
-        (F.col("sum_score") + times * F.coalesce("score", F.lit(model.unknown()))).alias("score"),
-        (times == 0).alias("alone"))
-    # Each text has one row with `times` 0, which also holds the context of its first word.
-    joined = joined.withColumn("score", F.col("score") + F.when(F.col("alone"), model.start).otherwise(0.0)).drop("alone")
-    joined = joined.unionByName(run_scores(docs, model), allowMissingColumns=True)
+        (F.col("sum_score") + times * F.coalesce("score", F.lit(model.unknown()))).alias("score"))
+    joined = joined.unionByName(materialize(context_scores(runs, model)), allowMissingColumns=True)
     return joined.groupBy("row").agg(F.max("doc_id").alias("doc_id"), *[
         F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "score")])
 
@@ -504,7 +563,8 @@ def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
     """How probable each document's text is under a model of the documents outside the held-out fold."""
     docs = read_table(spark, folder, "documents").select(F.col("doc_id").cast("long"), "text")
     held_out = hashed_share(F.col("doc_id"), FOLDS) == HELD_OUT
-    model = train(docs.where(~held_out))
-    scored = score_texts(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text"), model)
+    with shuffles_released(spark):
+        model = train(docs.where(~held_out))
+        scored = score_texts(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text"), model, ~held_out)
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
                          F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")

@@ -240,3 +240,21 @@ def test_language_model_probabilities_of_all_texts_add_up(spark):
 def test_word_hashes_ignore_case_and_marks():
     a, b = (next(iter(hashed_words(pa.array([t])))) for t in ("Éa, b-C d e f", "éa b c D. e F"))
     assert list(shingles(a)[0]) == list(shingles(b)[0]) and len(a.hashes) == 6
+
+
+def test_runs_of_words_take_few_bytes_and_share_buckets(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "BUCKET", 400)
+    texts = [" ".join(f"the {w}" for w in prose(i % 20).split()) for i in range(40)]
+    docs = documents(spark, texts).coalesce(1)
+    model = language_model.train(docs)
+    runs = language_model.word_runs(docs.selectExpr("doc_id * 2 AS who", "text"), model.buckets).toArrow()
+    assert sum(runs["size"].to_pylist()) == model.tokens == 40 * 241
+    assert sum(map(len, runs["data"].to_pylist())) < 10 * model.tokens
+    # Half of all tokens follow "the", and no bucket has more than a small part of them.
+    assert max(Counter(dict(zip(runs["bucket"].to_pylist(), runs["size"].to_pylist()))).values()) < model.tokens / 4
+    contexts = {}
+    for bucket, size, data in zip(*(runs[c].to_pylist() for c in ("bucket", "size", "data"))):
+        for context in set(zip(*language_model.unpacked(data, 4, size)[:2].tolist())):
+            assert contexts.setdefault(context, bucket) == bucket
+    rows = language_model.score_texts(docs.selectExpr("doc_id AS row", "doc_id", "text"), model).collect()
+    assert len(rows) == 40 and all(r.n_known == 241 and r.base_score < r.score < 0 for r in rows)
