@@ -24,7 +24,6 @@ empty text is that one token. Repeated rows and rows with null ids are scored on
 
 from __future__ import annotations
 
-import hashlib
 import itertools
 import math
 from collections.abc import Iterator
@@ -38,7 +37,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from procura.llm.frames import hashed_share, materialize, read_table, shuffles_released
-from procura.llm.words import mix
+from procura.llm.words import located_words, mix
 
 FOLDS, HELD_OUT = 7, 2
 FREQUENT = 200_000            # words looked up without a join
@@ -47,8 +46,7 @@ CONTEXT_DISCOUNT = 0.8        # of restaurants whose context has words
 SWEEPS, KEPT_SWEEPS = 8, 4
 WORD_SWEEPS, KEPT_WORD_SWEEPS = 4, 2
 BUCKET = 1_000_000            # tokens whose contexts are seated together
-PART_ROWS, PART_BYTES = 5000, 16_000_000
-FLUSH = 500_000               # ids of rarer words remembered at a time
+PART_ROWS, PART_BYTES = 5000, 8_000_000
 LETTERS = 64
 
 
@@ -66,23 +64,28 @@ def _letter_classes() -> np.ndarray:
 
 
 CLASS = _letter_classes()     # 0 is the end of a word
+NOT_BLANK = ~np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 MEMBERS = np.maximum(1, np.bincount(CLASS, minlength=LETTERS))
 
 
-def coded(texts: pa.Array) -> tuple[list[bytes], np.ndarray, np.ndarray]:
-    """The distinct words of some texts, all their tokens as numbers of these, and how many each text has.
+def coded(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all tokens of some texts, and how many each text has.
 
-    The end (number 0) stands twice before each text as well, which `sizes` doesn't count.
+    The end (hash 0) stands twice before each text as well, which `sizes` doesn't count.
     """
-    lists = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
-    every = pa.concat_arrays([pa.array([""], lists.type.value_type), lists.flatten()]).dictionary_encode()
-    code = every.indices.to_numpy()[1:]
-    text = np.repeat(np.arange(len(texts)), pc.list_value_length(lists).to_numpy())[code > 0]
-    code = code[code > 0]  # blanks around a text give empty words
-    sizes = np.bincount(text, minlength=len(texts)) + 1
-    out = np.zeros(len(code) + 3 * len(texts), np.int64)
-    out[np.arange(len(code)) + 3 * text + 2] = code
-    return every.dictionary.cast(pa.binary()).to_pylist(), out, sizes
+    found = [words for words, *_ in located_words(texts, pc.ascii_lower, NOT_BLANK)]
+    if not found:
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    hashes, sizes = np.concatenate([w.hashes for w in found]), np.concatenate([np.diff(w.begins) for w in found])
+    out = np.zeros(len(hashes) + 3 * len(sizes), np.uint64)
+    out[np.arange(len(hashes)) + np.repeat(3 * np.arange(len(sizes)) + 2, sizes)] = hashes
+    return out, sizes + 1
+
+
+def word_hashes(words: pa.Array) -> np.ndarray:
+    """The hash that `coded` gives each of these words."""
+    hashes, sizes = coded(words.cast(pa.binary()).view(pa.string()))
+    return hashes[np.cumsum(sizes + 2) - sizes]
 
 
 def token_places(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -184,10 +187,20 @@ def word_counts(texts: DataFrame) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (p for batch in batches for p in parts(batch)):
-            words, every, _ = coded(part.column("text"))
-            n = np.bincount(every, minlength=len(words))
-            n[0] = part.num_rows
-            yield pa.RecordBatch.from_arrays([pa.array(words, pa.binary()), pa.array(n)], ["word", "n"])
+            found, shift = [], 0
+            for words, data, start, end in located_words(part.column("text"), pc.ascii_lower, NOT_BLANK):
+                found.append((words.hashes, data, start + shift, end - start))
+                shift += len(data)
+            hashes, data, start, size = (np.concatenate(x) for x in zip(*found, strict=True))
+            number, place = numbered(hashes)
+            start, size = start[place], size[place]
+            ends = np.cumsum(size)
+            letters = data[np.arange(size.sum()) + np.repeat(start - ends + size, size)]
+            # The last one is the end, which has no letters.
+            offsets = np.concatenate([[0], ends, ends[-1:] if len(ends) else [0]]).astype(np.int32)
+            word = pa.Array.from_buffers(pa.binary(), len(place) + 1, [None, pa.py_buffer(offsets), pa.py_buffer(letters)])
+            n = np.append(np.bincount(number, minlength=len(place)), part.num_rows)
+            yield pa.RecordBatch.from_arrays([word, pa.array(n)], ["word", "n"])
 
     return texts.select("text").mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
@@ -196,45 +209,34 @@ def word_counts(texts: DataFrame) -> DataFrame:
 class Buckets:
     """How runs of words are dealt out: by their middle word, so that all its contexts meet.
 
-    `place` ranks the most frequent words; all others have negative ids of 62 bits (48 in runs). A word with
-    more than `BUCKET` tokens goes to several buckets, by the word before it (`spread`).
+    `ranked` has the hashes of the most frequent words, whose ids are their places in it; all others have
+    negative ids of 62 bits. A word with more than `BUCKET` tokens goes to several buckets, by the word before
+    it (`spread`).
     """
 
-    place: dict[bytes, int]
+    ranked: np.ndarray
     spread: np.ndarray
     number: int
 
     @classmethod
-    def of(cls, words: list[bytes], counts: np.ndarray, tokens: int) -> Buckets:
+    def of(cls, hashes: np.ndarray, counts: np.ndarray, tokens: int) -> Buckets:
         number = 1 + tokens // BUCKET
-        return cls({w: i for i, w in enumerate(words)}, np.minimum(number, 1 + counts // BUCKET).astype(np.uint64), number)
-
-    def deal(self, ids: np.ndarray, before: np.ndarray, word: np.ndarray) -> np.ndarray:
-        """The bucket of each word after the one before; both are numbers in `ids`."""
-        spread = np.ones(len(ids), np.uint64)
-        spread[ids >= 0] = self.spread[ids[ids >= 0]]
-        mixed, number = mix(ids.view(np.uint64) + np.uint64(1)), np.uint64(self.number)
-        out = (mixed % number)[word]
-        wide = np.flatnonzero((spread > 1)[word])
-        out[wide] = (out[wide] + mix(mixed[before[wide]]) % spread[word[wide]]) % number
+        return cls(hashes, np.minimum(number, 1 + counts // BUCKET).astype(np.uint64), number)
+
+    def ids(self, hashes: np.ndarray) -> np.ndarray:
+        rank = pc.index_in(pa.array(hashes), value_set=pa.array(self.ranked)).fill_null(-1).to_numpy()
+        return np.where(rank < 0, -1 - (hashes >> np.uint64(2)).view(np.int64), rank)
+
+    def deal(self, before: np.ndarray, word: np.ndarray) -> np.ndarray:
+        """The bucket of each word after the one before. Words without a rank have one bucket each."""
+        number = np.uint64(self.number)
+        out = mix(word.view(np.uint64) + np.uint64(1)) % number
+        spread = np.append(self.spread, np.uint64(1))[np.maximum(word, -1)]
+        wide = np.flatnonzero(spread > 1)
+        out[wide] = (out[wide] + mix(mix(before[wide].view(np.uint64) + np.uint64(1))) % spread[wide]) % number
         return out.astype(np.int64)
 
 
-class WordIds(dict):
-    """Ids of words, those of rarer words remembered up to a bounded number."""
-
-    def __init__(self, place: dict[bytes, int]):
-        super().__init__(place)
-        self.place = place
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) > len(self.place) + FLUSH:
-            self.clear()
-            self.update(self.place)
-        self[word] = out = -1 - (int.from_bytes(hashlib.blake2b(word, digest_size=8).digest(), "little") >> 2)
-        return out
-
-
 def run_ids(ids: np.ndarray) -> np.ndarray:
     """Shorter ids of words without a rank, for telling contexts apart."""
     return np.where(ids < 0, ids >> 14, ids)
@@ -242,7 +244,7 @@ def run_ids(ids: np.ndarray) -> np.ndarray:
 
 def packed(*columns: np.ndarray) -> bytes:
     """64-bit columns of one length, compressed byte by byte: most values are small."""
-    return pa.compress(np.stack(columns).view(np.uint8).reshape(-1, 8).T.tobytes(), "zstd", asbytes=True)
+    return pa.compress(np.ascontiguousarray(np.stack(columns).view(np.uint8).reshape(-1, 8).T), "zstd", asbytes=True)
 
 
 def unpacked(data: bytes, columns: int, size: int) -> np.ndarray:
@@ -257,7 +259,7 @@ def all_unpacked(table: pa.Table, columns: int) -> np.ndarray:
 
 def parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """Slices of a batch with a bounded number of rows and, but for single long texts, of bytes."""
-    sizes = np.array([len(t.as_buffer() or b"") if t.is_valid else 0 for t in batch.column("text")], np.int64)
+    sizes = pc.binary_length(batch.column("text")).fill_null(0).to_numpy().astype(np.int64)
     begin = 0
     while begin < batch.num_rows:
         n = max(1, int(np.searchsorted(np.cumsum(sizes[begin:begin + PART_ROWS]), PART_BYTES, "right")))
@@ -268,21 +270,23 @@ def parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
 def word_runs(texts: DataFrame, buckets: Broadcast) -> DataFrame:
     """Each token with the two before it, packed by bucket and part of the input.
 
-    If `texts` has a column `who`, each token has its value too.
+    Only the middle word keeps its whole id. If `texts` has a column `who`, each token has its value too.
     """
     known = "who" in texts.columns
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids = WordIds(buckets.value.place)
         for part in (p for batch in batches for p in parts(batch)):
-            words, every, sizes = coded(part.column("text"))
-            words = run_ids(np.fromiter(map(ids.__getitem__, words), np.int64, len(words)))
+            hashes, sizes = coded(part.column("text"))
+            ids = buckets.value.ids(hashes)
             text, at = token_places(sizes)
-            bucket = buckets.value.deal(words, every[at - 2], every[at - 1])
+            bucket = buckets.value.deal(ids[at - 2], ids[at - 1])
             # Equal middle words together take less room.
-            order = np.sort((bucket * len(words) + every[at - 1]) * len(at) + np.arange(len(at))) % len(at)
+            low, high = len(at).bit_length(), buckets.value.number.bit_length()
+            order = np.sort((bucket.view(np.uint64) << np.uint64(64 - high))
+                            + (hashes[at - 1] >> np.uint64(high + low) << np.uint64(low)) + np.arange(len(at), dtype=np.uint64))
+            order = (order & np.uint64((1 << low) - 1)).view(np.int64)
             at, bucket = at[order], bucket[order]
-            columns, first = [words[every[at - back]] for back in (2, 1, 0)], 0
+            columns, first = [run_ids(ids[at - 2]), ids[at - 1], run_ids(ids[at])], 0
             if known:
                 who = part.column("who").to_numpy()
                 first = int(who.min()) & ~1
@@ -319,27 +323,43 @@ class Restaurants:
         self.word = third[place][pair_place]
         self.before = numbered(second[place][pair_place])[0]
 
-    def seat(self, p: np.ndarray, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    def seat(self, p: np.ndarray, seed: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Seat all customers in several sweeps, given the probability of each pair's word without context.
 
-        Returns the tables of each pair and the probability of each run, averaged over the last sweeps.
+        Gives, after each sweep, the tables of each pair and of each run, and the probability of each pair.
         """
         rng = np.random.default_rng(seed)
-        tables, chance = np.minimum(self.customers, 1), 0.0
-        pair_tables = np.minimum(np.bincount(self.pair, tables), 1)
-        size = STRENGTH + np.bincount(self.context, self.customers)
-        for sweep in range(WORD_SWEEPS):
-            customers = np.bincount(self.pair, tables).astype(np.int64)
+        # A lone customer always has one table, so only the others are drawn.
+        many = np.flatnonzero(self.customers > 1)
+        their_pair, their_context, they = self.pair[many], self.context[many], self.customers[many]
+        tables = np.minimum(self.customers, 1)
+        by_pair, by_context = np.bincount(self.pair, tables), np.bincount(self.context, tables)
+        pair_tables, more = np.minimum(by_pair, 1), np.zeros(len(many))
+        for _ in range(WORD_SWEEPS):
+            customers = (by_pair + np.bincount(their_pair, more, len(by_pair))).astype(np.int64)
             weight = free(np.bincount(self.before, pair_tables))[self.before] * p
             pair_tables = seat(customers, weight, rng, CONTEXT_DISCOUNT)
             shorter = customers - CONTEXT_DISCOUNT * pair_tables + free(np.bincount(self.before, pair_tables))[self.before] * p
-            shorter = (shorter / (STRENGTH + np.bincount(self.before, customers))[self.before])[self.pair]
-            tables = seat(self.customers, free(np.bincount(self.context, tables))[self.context] * shorter, rng, CONTEXT_DISCOUNT)
+            shorter /= (STRENGTH + np.bincount(self.before, customers))[self.before]
+            left = free(by_context + np.bincount(their_context, more, len(by_context)))
+            tables[many] = seat(they, left[their_context] * shorter[their_pair], rng, CONTEXT_DISCOUNT)
+            more = tables[many] - 1
+            yield pair_tables, tables, shorter
+
+    def ordered(self, p: np.ndarray) -> np.ndarray:
+        """The tables of each pair after the last sweep."""
+        for tables, _, _ in self.seat(p, 1):
+            pass
+        return tables
+
+    def chances(self, p: np.ndarray) -> np.ndarray:
+        """The probability of each run, averaged over the last sweeps."""
+        own, size = 0.0, STRENGTH + np.bincount(self.context, self.customers)
+        for sweep, (_, tables, shorter) in enumerate(self.seat(p, 2)):
             if sweep >= WORD_SWEEPS - KEPT_WORD_SWEEPS:
-                own = self.customers - CONTEXT_DISCOUNT * tables
                 left = free(np.bincount(self.context, tables))
-                chance = chance + (own + left[self.context] * shorter) / size[self.context] / KEPT_WORD_SWEEPS
-        return pair_tables, chance
+                own = own + self.customers - CONTEXT_DISCOUNT * tables + left[self.context] * shorter[self.pair]
+        return own / size[self.context] / KEPT_WORD_SWEEPS
 
 
 def free(tables: np.ndarray) -> np.ndarray:
@@ -353,7 +373,7 @@ def root_customers(texts: DataFrame, buckets: Broadcast, shares: Broadcast, rare
     def ordered(table: pa.Table) -> pa.Table:
         found = Restaurants(*all_unpacked(table, 3))
         p = np.where(found.word >= 0, shares.value[np.maximum(found.word, 0)], rare)
-        tables = found.seat(p, 1)[0]
+        tables = found.ordered(p)
         word, place = numbered(found.word)
         return pa.table({"bucket": pa.array(np.full(len(place), table["bucket"][0].as_py(), np.int32)),
                          "id": found.word[place], "customers": np.bincount(word, tables).astype(np.int64)})
@@ -367,8 +387,8 @@ class LanguageModel:
     """`words` has (id, n, score) for every word of the training texts.
 
     `score` is the log10 probability of the word without context, and `ranked` has n and score of
-    the words with a rank. `rare` has (bucket, id, p): the
-    same probability where restaurants of a bucket need that of a word without a rank.
+    the words with a rank. `rare` has (bucket, id, n, score) for words without a rank: once where
+    they are middle words, and with n = 0 where restaurants of a bucket need their probability.
     """
 
     words: DataFrame
@@ -413,20 +433,19 @@ def train(texts: DataFrame) -> LanguageModel:
     shared = context.broadcast(spelling)
     frequent = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).toArrow()
     often = frequent["n"].to_numpy().astype(np.int64)
-    buckets = context.broadcast(Buckets.of(frequent["word"].to_pylist(), often, n))
+    buckets = context.broadcast(Buckets.of(word_hashes(frequent["word"].combine_chunks()), often, n))
     # The first seating takes plain shares, and one share for all words without a rank.
     shares = context.broadcast(np.append(often, 0) / max(1, n))
     asked = materialize(root_customers(texts, buckets, shares, (n - often.sum()) / max(1, types - len(often)) / max(1, n)))
 
     def spelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids = WordIds(buckets.value.place)
         for batch in batches:
-            words = batch.column("word").to_pylist()
+            ids = buckets.value.ids(word_hashes(batch.column("word")))
             yield pa.RecordBatch.from_arrays(
-                [pa.array([ids[w] for w in words], pa.int64()), batch.column("n"),
-                 pa.array(10.0 ** shared.value.score(words))], ["id", "n", "spelled"])
+                [pa.array(ids), pa.array(buckets.value.deal(ids, ids).astype(np.int32)), batch.column("n"),
+                 pa.array(10.0 ** shared.value.score(batch.column("word").to_pylist()))], ["id", "bucket", "n", "spelled"])
 
-    words = counts.mapInArrow(spelled, "id long, n long, spelled double").withColumn("run_id", run_id("id"))
+    words = counts.mapInArrow(spelled, "id long, bucket int, n long, spelled double").withColumn("run_id", run_id("id"))
     words = materialize(words.join(
         asked.groupBy(F.col("id").alias("run_id")).agg(F.sum("customers").alias("customers")), "run_id").drop("run_id"))
     sums = words.agg(F.sum("customers"), F.sum("spelled")).first()
@@ -438,10 +457,11 @@ def train(texts: DataFrame) -> LanguageModel:
     own = F.col("customers") - DISCOUNT * F.col("tables")
     words = root_tables(words, left, sweep)
     left = STRENGTH + DISCOUNT * tables
-    words = words.select("id", "n", F.log10((own + left * F.col("spelled")) / size).alias("score"))
+    words = words.select("id", "bucket", "n", F.log10((own + left * F.col("spelled")) / size).alias("score"))
     ranked = words.where("id >= 0").toArrow().sort_by("id")
+    others = words.where("id < 0")
     rare = asked.where("id < 0").select("bucket", "id").join(
-        words.where("id < 0").select(run_id("id").alias("id"), F.pow(F.lit(10.0), "score").alias("p")), "id")
+        others.select(run_id("id").alias("id"), F.lit(0).cast("long").alias("n"), "score"), "id").unionByName(others)
     return LanguageModel(words, (ranked["n"].to_numpy(), ranked["score"].to_numpy()), rare, texts, buckets, n, types,
                          left / size * max(1e-9, 1 - seen))
 
@@ -461,52 +481,70 @@ def root_tables(words: DataFrame, left: float, sweep: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(seat(customers, left * spelled, rng))],
                                              [*batch.schema.names, "tables"])
 
-    return words.select("id", "n", "customers", "spelled").mapInArrow(
-        sample, "id long, n long, customers long, spelled double, tables long")
+    return words.select("id", "bucket", "n", "customers", "spelled").mapInArrow(
+        sample, "id long, bucket int, n long, customers long, spelled double, tables long")
+
+
+def found_in(keys: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """Where each id stands in `keys`, -1 if nowhere."""
+    return pc.index_in(pa.array(ids), value_set=pa.array(keys)).fill_null(-1).to_numpy()
 
 
 def context_scores(texts: DataFrame, model: LanguageModel) -> DataFrame:
-    """(row, score): what the words before each token add to the log10 probability of a text.
+    """(row, n_known, base_score, score): what the words before each token add to the log10 probability of a text.
 
+    Words without a rank are looked up here too, where they are the middle word, and counted in all three.
     `texts` has (who, text); `who` is twice the row, plus 1 if the text is one the model learns
     from, and -1 for one that it learns from without a score.
     """
     shared = texts.sparkSession.sparkContext.broadcast(np.append(10.0 ** model.ranked[1], 1))
+    unknown, smoothed = model.unknown(), model.tokens + model.types + 1
 
     def gains(runs: pa.Table, rare: pa.Table) -> pa.Table:
         out = []
         if runs.num_rows:
             first, second, third, who = all_unpacked(runs, 4)
             found = Restaurants(first, second, third, who & 1)
+            del first, third
+            ids, n, score = (rare[c].to_numpy() for c in ("id", "n", "score"))
             # Where a word was never seen after the one before, its own probability cancels out.
             p = np.where(found.word >= 0, shared.value[np.maximum(found.word, 0)], 1e-9)
-            if rare.num_rows:
-                ids = rare["id"].to_numpy()
-                order = np.argsort(ids)
-                at = order[np.minimum(np.searchsorted(ids, found.word, sorter=order), len(ids) - 1)]
-                p = np.where(ids[at] == found.word, rare["p"].to_numpy()[at], p)
-            gain = np.log10(found.seat(p, 2)[1] / p[found.pair])[found.run]
+            at = found_in(ids[n == 0], found.word)
+            p[at >= 0] = 10.0 ** score[n == 0][at[at >= 0]]
+            gain = np.log10(found.chances(p) / p[found.pair])[found.run]
+            other = np.flatnonzero(second < 0)
+            at = found_in(ids[n > 0], second[other])
+            times, own = np.append(n[n > 0], 0)[at], np.append(score[n > 0], unknown)[at]
+            gain[other] += own
             end = 0
-            for part, n in zip(runs["part"].to_pylist(), runs["size"].to_pylist(), strict=True):
-                rows = who[end:end + n] >> 1
+            for part, size in zip(runs["part"].to_pylist(), runs["size"].to_pylist(), strict=True):
+                rows, begin, end = who[end:end + size] >> 1, end, end + size
                 number, place = numbered(rows)
-                sums = np.bincount(number, gain[end:end + n]).astype(np.float32)
+                sums = np.bincount(number, gain[begin:end]).astype(np.float32)
                 scored = rows[place] + part // 2 >= 0
-                rows, sums = rows[place][scored], sums[scored]
-                if len(rows):
-                    out.append((part, len(rows), packed(rows, sums.view(np.int32).astype(np.int64))))
-                end += n
-        return pa.table([pa.array([x[i] for x in out], kind) for i, kind in enumerate((pa.int64(), pa.int64(), pa.binary()))],
-                        ["part", "size", "data"])
+                texts, sums = rows[place][scored], sums[scored]
+                if len(texts):
+                    here = slice(*np.searchsorted(other, [begin, end]))
+                    words = rows[other[here] - begin], times[here]
+                    words = [x[words[0] + part // 2 >= 0] for x in words]
+                    out.append((part, len(texts), packed(texts, sums.view(np.int32).astype(np.int64)),
+                                len(words[0]), packed(*words)))
+        kinds = {"part": pa.int64(), "size": pa.int64(), "data": pa.binary(), "words": pa.int64(), "counts": pa.binary()}
+        return pa.table([pa.array([x[i] for x in out], kind) for i, kind in enumerate(kinds.values())], [*kinds])
 
     def summed(table: pa.Table) -> pa.Table:
         rows, sums = all_unpacked(table, 2)
         number, place = numbered(rows)
-        sums = sums.astype(np.int32).view(np.float32)
-        return pa.table({"row": rows[place] + table["part"][0].as_py() // 2, "score": np.bincount(number, sums)})
+        sums = np.bincount(number, sums.astype(np.int32).view(np.float32))
+        texts, times = all_unpacked(table.select(["words", "counts"]).rename_columns(["size", "data"]), 2)
+        texts = found_in(rows[place], texts)
+        return pa.table({"row": rows[place] + table["part"][0].as_py() // 2,
+                         "n_known": np.bincount(texts[times > 0], minlength=len(place)),
+                         "base_score": np.bincount(texts, np.log10((times + 1) / smoothed), len(place)).astype(float), "score": sums})
 
     return word_runs(texts, model.buckets).groupBy("bucket").cogroup(model.rare.groupBy("bucket")) \
-        .applyInArrow(gains, "part long, size long, data binary").groupBy("part").applyInArrow(summed, "row long, score double")
+        .applyInArrow(gains, "part long, size long, data binary, words long, counts binary") \
+        .groupBy("part").applyInArrow(summed, "row long, n_known long, base_score double, score double")
 
 
 def score_texts(docs: DataFrame, model: LanguageModel, learned: Column | None = None) -> DataFrame:
@@ -524,38 +562,20 @@ def score_texts(docs: DataFrame, model: LanguageModel, learned: Column | None =
         (np.append(np.log10((n + 1) / (model.tokens + model.types + 1)), 0), np.append(score, 0)))
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """One row for each text with what is known here, and one for each of its other words."""
-        ids = WordIds(buckets.value.place)
-        names = ["row", "doc_id", "id", "times", "known", "sum_base", "sum_score"]
+        """What the words with a rank add to each text."""
         for part in (p for batch in batches for p in parts(batch)):
-            words, every, sizes = coded(part.column("text"))
-            words = np.fromiter(map(ids.__getitem__, words), np.int64, len(words))
+            hashes, sizes = coded(part.column("text"))
             text, at = token_places(sizes)
-            every = every[at]
-            here = words >= 0
-            base, score = (np.where(here, x[np.where(here, words, -1)], 0.0)[every] for x in shared.value)
-            other = np.flatnonzero(~here[every])
-            other, times = np.unique(text[other] * len(words) + every[other], return_counts=True)
-            rows = pa.array(np.concatenate([np.arange(part.num_rows), other // len(words)]))
-            rest = np.zeros(len(other), np.int64)
-            # Ids that are not negative join nothing; those of texts are spread out.
+            ids = np.maximum(buckets.value.ids(hashes[at]), -1)
             yield pa.RecordBatch.from_arrays([
-                part.column("row").take(rows), part.column("doc_id").take(rows),
-                pa.array(np.concatenate([np.abs(part.column("row").to_numpy()), words[other % len(words)]])),
-                pa.array(np.concatenate([np.zeros(part.num_rows, np.int64), times])),
-                pa.array(np.concatenate([np.bincount(text, here[every], part.num_rows).astype(np.int64), rest])),
-                *(pa.array(np.concatenate([np.bincount(text, x, part.num_rows), rest])) for x in (base, score))], names)
-
-    looked = docs.mapInArrow(look_up, "row long, doc_id long, id long, times long, known long, "
-                                      "sum_base double, sum_score double")
-    times, seen = F.col("times"), F.col("n").isNotNull()
-    joined = looked.join(model.scored().where("id < 0"), "id", "left").select(
-        "row", "doc_id", (F.col("known") + times).alias("n_tokens"),
-        (F.col("known") + F.when(seen, times).otherwise(0)).alias("n_known"),
-        (F.col("sum_base") + times * F.coalesce("base", model.base(F.lit(0)))).alias("base_score"),
-        (F.col("sum_score") + times * F.coalesce("score", F.lit(model.unknown()))).alias("score"))
-    joined = joined.unionByName(materialize(context_scores(runs, model)), allowMissingColumns=True)
-    return joined.groupBy("row").agg(F.max("doc_id").alias("doc_id"), *[
+                part.column("row"), part.column("doc_id"), pa.array(sizes),
+                pa.array(np.bincount(text[ids >= 0], minlength=part.num_rows)),
+                *(pa.array(np.bincount(text, x[ids], part.num_rows)) for x in shared.value)],
+                ["row", "doc_id", "n_tokens", "n_known", "base_score", "score"])
+
+    looked = docs.mapInArrow(look_up, "row long, doc_id long, n_tokens long, n_known long, base_score double, score double")
+    every = looked.unionByName(materialize(context_scores(runs, model)), allowMissingColumns=True)
+    return every.groupBy("row").agg(F.max("doc_id").alias("doc_id"), *[
         F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "score")])
 
 

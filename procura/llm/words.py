@@ -8,7 +8,7 @@ byte and no Python object is made per word.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -77,21 +77,25 @@ def hashed_words(column: pa.Array) -> Iterator[Words]:
         yield words
 
 
-def located_words(column: pa.Array) -> Iterator[tuple[Words, np.ndarray, np.ndarray, np.ndarray]]:
-    """The same, with each chunk's bytes in small letters and where every word begins and ends in them."""
-    data, offsets = text_bytes(pc.utf8_lower(column))
+def located_words(column: pa.Array, lower: Callable[[pa.Array], pa.Array] = pc.utf8_lower,
+                  is_word: np.ndarray = IS_WORD) -> Iterator[tuple[Words, np.ndarray, np.ndarray, np.ndarray]]:
+    """The same, with each chunk's bytes in small letters and where every word begins and ends in them.
+
+    `is_word` tells for each byte whether it can stand in a word.
+    """
+    data, offsets = text_bytes(lower(column))
     row = 0
     while row < len(offsets) - 1:
         end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + CHUNK_BYTES, "right")) - 1)
-        yield _chunk(data[offsets[row]:offsets[end]], offsets[row:end + 1] - offsets[row], row)
+        yield _chunk(data[offsets[row]:offsets[end]], offsets[row:end + 1] - offsets[row], row, is_word)
         row = end
 
 
-def _chunk(data: np.ndarray, offsets: np.ndarray,
-           first_row: int) -> tuple[Words, np.ndarray, np.ndarray, np.ndarray]:
+def _chunk(data: np.ndarray, offsets: np.ndarray, first_row: int,
+           is_word: np.ndarray) -> tuple[Words, np.ndarray, np.ndarray, np.ndarray]:
     texts = len(offsets) - 1
     inside = np.zeros(len(data) + 1, bool)
-    inside[:-1] = IS_WORD[data]
+    inside[:-1] = is_word[data]
     before = np.zeros(len(data) + 1, bool)
     before[1:] = inside[:-1]
     before[offsets] = False           # no word crosses from one text to the next

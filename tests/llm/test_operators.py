@@ -6,13 +6,17 @@ All texts, addresses and numbers here are made up for the tests.
 from __future__ import annotations
 
 import itertools
+import math
 import random
 import re
+import tracemalloc
 from collections import Counter
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from procura.llm import (decontamination, language_model, licenses, near_duplicates, packing, personal_data, quality,
                          repeats, sharding, toxicity)
@@ -258,3 +262,49 @@ def test_runs_of_words_take_few_bytes_and_share_buckets(spark, monkeypatch):
             assert contexts.setdefault(context, bucket) == bucket
     rows = language_model.score_texts(docs.selectExpr("doc_id AS row", "doc_id", "text"), model).collect()
     assert len(rows) == 40 and all(r.n_known == 241 and r.base_score < r.score < 0 for r in rows)
+
+
+def test_words_without_a_rank_are_counted_and_scored(spark, monkeypatch):
+    texts = [prose(i % 20) for i in range(30)] + [None, "", "unseen " + prose(3), "É é\x0bÉ"]
+    docs = documents(spark, texts)
+    learned = "doc_id < 30"
+    words = [(t or "").translate({c: c + 32 for c in range(65, 91)}).split() + [""] for t in texts]
+    count = Counter(w for every in words[:30] for w in every)
+    n = sum(count.values())
+    scores = []
+    for frequent in (10, 100_000):
+        monkeypatch.setattr(language_model, "FREQUENT", frequent)
+        model = language_model.train(docs.where(learned))
+        rows = language_model.score_texts(docs.selectExpr("doc_id AS row", "doc_id", "text"), model, F.expr(learned)).collect()
+        rows = {r.row: r for r in rows}
+        for i, every in enumerate(words):
+            assert (rows[i].doc_id, rows[i].n_tokens, rows[i].n_known) == (i, len(every), sum(w in count for w in every))
+            assert rows[i].base_score == pytest.approx(sum(math.log10((count[w] + 1) / (n + len(count) + 1)) for w in every))
+        scores.append([rows[i].score for i in range(len(texts))])
+    assert scores[0] == pytest.approx(scores[1], rel=0.1)
+
+
+def test_dealing_out_many_different_words_takes_little_memory():
+    class Texts:
+        """Hands out the function that a task would run."""
+        columns = ("text",)
+
+        def select(self, *_):
+            return self
+
+        def mapInArrow(self, task, _):
+            return task
+
+    @dataclass
+    class Shared:
+        value: object
+
+    none = np.zeros(0, np.int64)
+    task = language_model.word_runs(Texts(), Shared(language_model.Buckets.of(none.view(np.uint64), none, 2_000_000)))
+    batch = pa.RecordBatch.from_pydict({"text": [" ".join(map(str, range(i, i + 1000))) for i in range(0, 2_000_000, 1000)]})
+    tracemalloc.start()
+    try:
+        assert sum(sum(out["size"].to_pylist()) for out in task(iter([batch]))) == 2_002_000
+        assert tracemalloc.get_traced_memory()[1] < 200e6
+    finally:
+        tracemalloc.stop()
