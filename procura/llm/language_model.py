@@ -37,7 +37,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from procura.llm.frames import hashed_share, materialize, read_table, shuffles_released
-from procura.llm.words import located_words, mix
+from procura.llm.words import BASE, located_words, mix
 
 FOLDS, HELD_OUT = 7, 2
 FREQUENT = 200_000            # words looked up without a join
@@ -73,10 +73,10 @@ def coded(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
     The end (hash 0) stands twice before each text as well, which `sizes` doesn't count.
     """
-    found = [words for words, *_ in located_words(texts, pc.ascii_lower, NOT_BLANK)]
+    found = [(words.hashes, np.diff(words.begins)) for words, *_ in located_words(texts, pc.ascii_lower, NOT_BLANK)]
     if not found:
         return np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    hashes, sizes = np.concatenate([w.hashes for w in found]), np.concatenate([np.diff(w.begins) for w in found])
+    hashes, sizes = (np.concatenate(x) for x in zip(*found, strict=True))
     out = np.zeros(len(hashes) + 3 * len(sizes), np.uint64)
     out[np.arange(len(hashes)) + np.repeat(3 * np.arange(len(sizes)) + 2, sizes)] = hashes
     return out, sizes + 1
@@ -103,15 +103,20 @@ def seat(customers: np.ndarray, new_table: np.ndarray, rng: np.random.Generator,
     beyond 64 of a dish in groups of a twentieth of those seated.
     """
     tables = np.minimum(customers, 1).astype(np.int64)
-    seated = tables.copy()
-    open_ = np.flatnonzero(customers > seated)
+    open_ = np.flatnonzero(customers > 1)
+    all_, weight, own, seated = customers[open_], new_table[open_], np.ones(len(open_)), 1
     while len(open_):
-        n = seated[open_]
-        group = np.minimum(np.where(n < 64, 1, n // 20), customers[open_] - n)
-        chance = new_table[open_] / (n - discount * tables[open_] + new_table[open_])
-        tables[open_] += rng.binomial(group, np.clip(chance, 0, 1))
-        seated[open_] += group
-        open_ = open_[seated[open_] < customers[open_]]
+        chance = weight / (seated - discount * own + weight)
+        if seated < 64:
+            group, drawn = 1, rng.random(len(open_))
+            own += np.where(chance > 0.5, drawn <= chance, drawn > 1 - chance)  # as `binomial` draws one
+        else:
+            group = seated // 20
+            own += rng.binomial(np.minimum(group, all_ - seated), np.clip(chance, 0, 1))
+        seated += group
+        stay = all_ > seated
+        tables[open_[~stay]] = own[~stay]
+        open_, all_, weight, own = (x[stay] for x in (open_, all_, weight, own))
     return tables
 
 
@@ -252,9 +257,15 @@ def unpacked(data: bytes, columns: int, size: int) -> np.ndarray:
     return np.ascontiguousarray(flat.reshape(8, -1).T).view(np.int64).reshape(columns, size)
 
 
-def all_unpacked(table: pa.Table, columns: int) -> np.ndarray:
-    return np.concatenate([unpacked(d.as_buffer(), columns, n) for d, n in zip(
-        table["data"], table["size"].to_pylist(), strict=True)], axis=1)
+def all_unpacked(table: pa.Table, columns: int) -> list[np.ndarray]:
+    """The columns of all packs, each in an array of its own, so that it can be given up alone."""
+    sizes = table["size"].to_pylist()
+    out, end = [np.empty(sum(sizes), np.int64) for _ in range(columns)], 0
+    for data, size in zip(table["data"], sizes, strict=True):
+        begin, end = end, end + size
+        for column, values in zip(out, unpacked(data.as_buffer(), columns, size), strict=True):
+            column[begin:end] = values
+    return out
 
 
 def parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
@@ -282,31 +293,56 @@ def word_runs(texts: DataFrame, buckets: Broadcast) -> DataFrame:
             bucket = buckets.value.deal(ids[at - 2], ids[at - 1])
             # Equal middle words together take less room.
             low, high = len(at).bit_length(), buckets.value.number.bit_length()
-            order = np.sort((bucket.view(np.uint64) << np.uint64(64 - high))
-                            + (hashes[at - 1] >> np.uint64(high + low) << np.uint64(low)) + np.arange(len(at), dtype=np.uint64))
+            order = bucket.view(np.uint64) << np.uint64(64 - high)
+            order += hashes[at - 1] >> np.uint64(high + low) << np.uint64(low)
+            order += np.arange(len(at), dtype=np.uint64)
+            del hashes, at, bucket
+            order.sort()
+            bucket = (order >> np.uint64(64 - high)).view(np.int64)
+            cuts = np.array([0, *(np.flatnonzero(np.diff(bucket)) + 1), len(bucket)])
+            bucket = bucket[cuts[:-1]]
             order = (order & np.uint64((1 << low) - 1)).view(np.int64)
-            at, bucket = at[order], bucket[order]
-            columns, first = [run_ids(ids[at - 2]), ids[at - 1], run_ids(ids[at])], 0
+            text = text[order]
+            at, short = order + 2 * (text + 1), run_ids(ids)
+            columns, first = [short[at - 2], ids[at - 1], short[at]], 0
             if known:
                 who = part.column("who").to_numpy()
                 first = int(who.min()) & ~1
-                columns.append((who - first)[text[order]])
-            cuts = np.array([0, *(np.flatnonzero(np.diff(bucket)) + 1), len(bucket)])
+                columns.append((who - first)[text])
+            del ids, short, order, text, at
             data = [packed(*(c[begin:end] for c in columns)) for begin, end in itertools.pairwise(cuts)]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(bucket[cuts[:-1]].astype(np.int32)), pa.array(np.full(len(data), first)), pa.array(np.diff(cuts)),
+                [pa.array(bucket.astype(np.int32)), pa.array(np.full(len(data), first)), pa.array(np.diff(cuts)),
                  pa.array(data, pa.binary())], ["bucket", "part", "size", "data"])
 
     return texts.select("text", *["who"] * known).mapInArrow(deal, "bucket int, part long, size long, data binary")
 
 
 def numbered(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The number of each value among the distinct ones, and one place of each of them."""
-    every = pa.array(keys).dictionary_encode()
-    number = every.indices.to_numpy()
-    place = np.zeros(len(every.dictionary), np.int64)
-    place[number] = np.arange(len(keys))
-    return number, place
+    """The number of each 64-bit value among the distinct ones, as they appear, and the first place of each of them."""
+    size = len(keys)
+    low = np.uint64((1 << size.bit_length()) - 1)
+    keys = keys.view(np.uint64) * np.uint64(BASE)
+    # The upper bits of each value with its place below them: plain numbers are sorted fastest.
+    order = keys & ~low
+    order |= np.arange(size, dtype=np.uint64)
+    order.sort()
+    order &= low
+    found = keys[order.view(np.int64)]
+    change = found[1:] ^ found[:-1]
+    if ((change > 0) & (change <= low)).any():  # different values with the same upper bits
+        order = np.argsort(keys, kind="stable")
+        found = keys[order]
+        change = found[1:] ^ found[:-1]
+    del keys, found
+    order, begins = order.view(np.int64), np.flatnonzero(np.append(size > 0, change > 0))
+    del change
+    first = np.zeros(size, bool)
+    first[order[begins]] = True
+    number = np.cumsum(first, dtype=np.int32)
+    number -= 1
+    number[order] = np.repeat(number[order[begins]], np.diff(np.append(begins, size)))
+    return number, np.flatnonzero(first)
 
 
 class Restaurants:
@@ -314,11 +350,10 @@ class Restaurants:
 
     def __init__(self, first: np.ndarray, second: np.ndarray, third: np.ndarray, count: np.ndarray | None = None):
         a, b, c = (x.view(np.uint64) for x in (first, second, third))
-        with np.errstate(over="ignore"):
-            pair, context = mix(mix(b) + c), mix(mix(b) + ~a)
-            self.run, place = numbered(mix(context) + c)
+        context = mix(mix(b) + ~a)
+        self.run, place = numbered(mix(context) + c)
         self.customers = np.bincount(self.run, count, len(place)).astype(np.int64)
-        self.pair, pair_place = numbered(pair[place])
+        self.pair, pair_place = numbered(mix(mix(b[place]) + c[place]))
         self.context = numbered(context[place])[0]
         self.word = third[place][pair_place]
         self.before = numbered(second[place][pair_place])[0]
@@ -415,8 +450,11 @@ class LanguageModel:
 
 def train(texts: DataFrame) -> LanguageModel:
     counts = materialize(word_counts(texts))
-    total = counts.agg(F.sum("n"), F.count(F.lit(1))).first()
-    n, types = total[0] or 0, total[1]
+    # How many words are seen how often: few rows, as large counts are rare.
+    seen = counts.groupBy("n").count().toArrow().sort_by([("n", "descending")])
+    often, words = seen["n"].to_numpy(), seen["count"].to_numpy()
+    n, types = int((often * words).sum()), int(words.sum())
+    least = int(often[:1 + np.searchsorted(np.cumsum(words), FREQUENT)].min(initial=n))  # of the most frequent words
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -431,7 +469,7 @@ def train(texts: DataFrame) -> LanguageModel:
     spelling = Spelling.fit(letters["code"].to_numpy(), letters["n"].to_numpy())
     context = texts.sparkSession.sparkContext
     shared = context.broadcast(spelling)
-    frequent = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).toArrow()
+    frequent = counts.where(F.col("n") >= least).orderBy(F.desc("n"), "word").limit(FREQUENT).toArrow()
     often = frequent["n"].to_numpy().astype(np.int64)
     buckets = context.broadcast(Buckets.of(word_hashes(frequent["word"].combine_chunks()), often, n))
     # The first seating takes plain shares, and one share for all words without a rank.
@@ -509,9 +547,11 @@ def context_scores(texts: DataFrame, model: LanguageModel) -> DataFrame:
             ids, n, score = (rare[c].to_numpy() for c in ("id", "n", "score"))
             # Where a word was never seen after the one before, its own probability cancels out.
             p = np.where(found.word >= 0, shared.value[np.maximum(found.word, 0)], 1e-9)
-            at = found_in(ids[n == 0], found.word)
-            p[at >= 0] = 10.0 ** score[n == 0][at[at >= 0]]
+            others = np.flatnonzero(found.word < 0)
+            at = found_in(ids[n == 0], found.word[others])
+            p[others[at >= 0]] = 10.0 ** score[n == 0][at[at >= 0]]
             gain = np.log10(found.chances(p) / p[found.pair])[found.run]
+            del found, p
             other = np.flatnonzero(second < 0)
             at = found_in(ids[n > 0], second[other])
             times, own = np.append(n[n > 0], 0)[at], np.append(score[n > 0], unknown)[at]

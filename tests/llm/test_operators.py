@@ -7,8 +7,11 @@ from __future__ import annotations
 
 import itertools
 import math
+import os
 import random
 import re
+import subprocess
+import sys
 import tracemalloc
 from collections import Counter
 from dataclasses import dataclass
@@ -21,7 +24,7 @@ from pyspark.sql import functions as F
 from procura.llm import (decontamination, language_model, licenses, near_duplicates, packing, personal_data, quality,
                          repeats, sharding, toxicity)
 from procura.llm.graph import components
-from procura.llm.words import hashed_words, shingles
+from procura.llm.words import BASE, hashed_words, shingles
 
 SCHEMA = "doc_id long, text string, words string, row string, id long"  # extra columns clash on purpose
 
@@ -308,3 +311,31 @@ def test_dealing_out_many_different_words_takes_little_memory():
         assert tracemalloc.get_traced_memory()[1] < 200e6
     finally:
         tracemalloc.stop()
+
+
+def test_seating_many_customers_takes_little_memory():
+    # A process of its own, since Arrow's memory counts too and the peak of this one may be higher already.
+    code = """
+import resource
+import numpy as np
+from procura.llm.language_model import Restaurants
+peak = lambda: resource.getrusage(resource.RUSAGE_SELF).ru_maxrss / 1024
+runs = np.random.default_rng(1).zipf(1.3, (3, 2_000_000)) % 1_000_000
+before = peak()
+found = Restaurants(*runs)
+assert found.customers.sum() == 2_000_000
+print(peak() - before)
+"""
+    run = subprocess.run([sys.executable, "-c", code], env=os.environ | {"PYTHONPATH": os.pathsep.join(sys.path)},
+                         capture_output=True, text=True, check=True)
+    assert float(run.stdout) < 90  # MB
+
+
+def test_numbers_follow_the_order_of_appearance():
+    rng = np.random.default_rng(2)
+    # Multiples of the inverse of BASE have equal upper bits once they are spread.
+    close = (np.arange(50, dtype=np.uint64) * np.uint64(pow(BASE, -1, 1 << 64)))[rng.integers(0, 50, 1000)]
+    for keys in (np.zeros(0, np.int64), np.array([7, -1, 7]), rng.integers(-300, 300, 1000), close):
+        number, place = language_model.numbered(keys)
+        first = list(dict.fromkeys(keys.tolist()))
+        assert keys[place].tolist() == first and [first[i] for i in number] == keys.tolist()
